@@ -67,6 +67,10 @@ SELECT coalesce(l.id, w.id) AS id,
        CASE WHEN l.id IS NOT NULL THEN l.r.vc ELSE w.vc END AS vc
 FROM latest l FULL OUTER JOIN ws_rows w ON l.id = w.id
 """
+SENSOR_LINES_INGEST_SQL = f"""
+WITH v AS ({_VALID_LINE_SQL})
+SELECT file_name, line_no, id, ts, vc FROM v
+"""
 SENSOR_LINES_TO_TOPIC_SQL = f"""
 SELECT CAST(NULL AS BLOB) AS key, encode(value) AS value, '{LINES_TOPIC}' AS topic FROM sensor_lines
 """
