@@ -7,7 +7,7 @@ aggregates and count windows follow arrival order, which is ``seq``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators import running as run
@@ -148,11 +148,10 @@ FROM h
 """
 
 
-def sensor_daily_reduce(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per sensor and UTC day of the reading's own time: last-arrived ts, vc sum, rows."""
-    df = tables.readings(spark, data_dir).where(F.col("ts").isNotNull())
+def daily_reduce(df: DataFrame) -> DataFrame:
+    """Per sensor and UTC day of the reading's own ``ts``: last-arrived ts, vc sum, rows."""
     return win.time_windows(
-        df,
+        df.where(F.col("ts").isNotNull()),
         KEY,
         F.timestamp_millis("ts"),
         "1 day",
@@ -164,13 +163,13 @@ def sensor_daily_reduce(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def sensor_window_reduce(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per sensor and 5-second arrival window: the fold of last-arrived ts and summed vc."""
+def window_reduce(df: DataFrame, size: str = "5 seconds") -> DataFrame:
+    """Per sensor and arrival window: the fold of last-arrived ts and summed vc, with rows."""
     return win.time_windows(
-        tables.readings(spark, data_dir),
+        df,
         KEY,
         "arrived_at",
-        "5 seconds",
+        size,
         [
             win.last_by("ts", "seq").alias("ts"),
             win.sum_long("vc").alias("vc_sum"),
@@ -179,47 +178,47 @@ def sensor_window_reduce(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def sensor_window_sum(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Incremental vc sum per sensor and 5-second arrival window, as decimal text."""
+def window_sum_text(df: DataFrame, size: str = "5 seconds") -> DataFrame:
+    """Incremental vc sum per sensor and arrival window, as decimal text ("0" if all null)."""
     return win.time_windows(
-        tables.readings(spark, data_dir),
+        df,
         KEY,
         "arrived_at",
-        "5 seconds",
+        size,
         [F.coalesce(win.sum_long("vc"), F.lit(0).cast("bigint")).cast("string").alias("vc_sum")],
     )
 
 
-def sensor_window_contents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per sensor and 10-second arrival window: bounds, row count and all rows by seq."""
+def window_contents(df: DataFrame, size: str = "10 seconds") -> DataFrame:
+    """Per sensor and arrival window: bounds, row count and all rows sorted by seq."""
     return win.time_windows(
-        tables.readings(spark, data_dir),
+        df,
         KEY,
         "arrived_at",
-        "10 seconds",
+        size,
         [F.count(F.lit(1)).alias("row_count"), win.window_contents(["seq", "ts", "vc"], "seq").alias("readings")],
     )
 
 
-def sliding_window(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per sensor, 10-second arrival windows every 5 seconds: row count and vc sum."""
+def window_counts(df: DataFrame, size: str, slide: str | None = None, keys: list[str] = KEY) -> DataFrame:
+    """Per key (or over all rows when ``keys`` is empty) and arrival window: rows and vc sum."""
     return win.time_windows(
-        tables.readings(spark, data_dir),
-        KEY,
+        df,
+        keys,
         "arrived_at",
-        "10 seconds",
+        size,
         [F.count(F.lit(1)).alias("row_count"), win.sum_long("vc").alias("vc_sum")],
-        slide="5 seconds",
+        slide=slide,
     )
 
 
-def window_all(spark: SparkSession, data_dir: str) -> DataFrame:
-    """10-second arrival windows over all sensors together."""
+def all_sensor_windows(df: DataFrame, size: str = "10 seconds") -> DataFrame:
+    """Arrival windows over all sensors together: rows, distinct non-null ids, vc sum."""
     return win.time_windows(
-        tables.readings(spark, data_dir),
+        df,
         [],
         "arrived_at",
-        "10 seconds",
+        size,
         [
             F.count(F.lit(1)).alias("row_count"),
             F.count_distinct("id").alias("distinct_ids"),
@@ -228,23 +227,22 @@ def window_all(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def session_window(spark: SparkSession, data_dir: str, gap_seconds: int = 5) -> DataFrame:
+def gap_sessions(df: DataFrame, gap_seconds: int = 5, rows_per_chunk: int = run.DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
     """Per sensor, arrival sessions that close after ``gap_seconds`` without a reading."""
-    df = tables.readings(spark, data_dir).select("seq", "id", "vc", "arrived_at")
     out = win.sessions(
-        df,
+        df.select("seq", "id", "vc", "arrived_at"),
         KEY,
         "arrived_at",
         gap_seconds,
         [F.count(F.lit(1)).alias("row_count"), win.sum_long("vc").alias("vc_sum")],
         tiebreak=["seq"],
+        rows_per_chunk=rows_per_chunk,
     )
     return out.select("id", "session_start", "session_end", "row_count", "vc_sum")
 
 
-def dynamic_session_parts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Sessions whose gap is each reading's vc in seconds, and the rows without a valid gap."""
-    df = tables.readings(spark, data_dir)
+def vc_gap_sessions(df: DataFrame, rows_per_chunk: int = run.DEFAULT_ROWS_PER_CHUNK) -> tuple[DataFrame, DataFrame]:
+    """Sessions whose gap is each reading's vc in seconds, and the readings without a valid gap."""
     valid, rejects = win.split_by_gap(df, F.col("vc"))
     out = win.sessions(
         valid.select("seq", "id", "vc", "arrived_at"),
@@ -253,93 +251,181 @@ def dynamic_session_parts(spark: SparkSession, data_dir: str) -> tuple[DataFrame
         F.col("vc"),
         [F.count(F.lit(1)).alias("row_count"), win.sum_long("vc").alias("vc_sum")],
         tiebreak=["seq"],
+        rows_per_chunk=rows_per_chunk,
     )
     return out.select("id", "session_start", "session_end", "row_count", "vc_sum"), rejects
 
 
-def sensor_dynamic_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per sensor, arrival sessions with a per-reading gap of vc seconds."""
-    return dynamic_session_parts(spark, data_dir)[0]
-
-
-def sensor_dynamic_session_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Readings left out of dynamic sessions because vc is null, zero or negative."""
-    return dynamic_session_parts(spark, data_dir)[1]
-
-
-def count_window(spark: SparkSession, data_dir: str, size: int = 5) -> DataFrame:
+def reading_count_windows(df: DataFrame, size: int = 5, rows_per_chunk: int = run.DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
     """Per sensor, consecutive windows of ``size`` readings in arrival order."""
-    df = tables.readings(spark, data_dir).select("seq", "id", "vc")
-    out = win.count_windows(df, KEY, "seq", size, [win.sum_long("vc").alias("vc_sum")])
+    out = win.count_windows(
+        df.select("seq", "id", "vc"), KEY, "seq", size, [win.sum_long("vc").alias("vc_sum")], rows_per_chunk
+    )
     return out.select("id", "window_no", "first_seq", "last_seq", "vc_sum")
 
 
-def sensor_sliding_count_windows(spark: SparkSession, data_dir: str, size: int = 5, slide: int = 2) -> DataFrame:
+def reading_sliding_count_windows(
+    df: DataFrame, size: int = 5, slide: int = 2, rows_per_chunk: int = run.DEFAULT_ROWS_PER_CHUNK
+) -> DataFrame:
     """Per sensor, the last ``size`` readings, fired on every ``slide``-th reading."""
-    df = tables.readings(spark, data_dir).select("seq", "id", "vc")
-    out = win.sliding_count_windows(df, KEY, "seq", size, slide, [win.sum_long("vc").alias("vc_sum")])
+    out = win.sliding_count_windows(
+        df.select("seq", "id", "vc"), KEY, "seq", size, slide, [win.sum_long("vc").alias("vc_sum")], rows_per_chunk
+    )
     return out.select("id", "rn", "row_count", "vc_sum", "last_seq")
 
 
-def sensor_running_sum(spark: SparkSession, data_dir: str) -> DataFrame:
+def running_sum(df: DataFrame, rows_per_chunk: int = run.DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
     """Running vc sum per sensor; ts stays that of the sensor's first reading."""
-    df = tables.readings(spark, data_dir).select("seq", "id", "ts", "vc")
     out = run.running(
-        df, KEY, "seq", [run.key_first("first_ts", "ts"), run.run_sum("vc_sum", F.col("vc").cast("bigint"))]
+        df.select("seq", "id", "ts", "vc"), KEY, "seq",
+        [run.key_first("first_ts", "ts"), run.run_sum("vc_sum", F.col("vc").cast("bigint"))],
+        rows_per_chunk=rows_per_chunk,
     )
     return out.select("seq", "id", F.col("first_ts").alias("ts"), "vc_sum")
 
 
-def sensor_running_reduce(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Running fold per sensor: the row's own ts with the vc sum so far."""
-    df = tables.readings(spark, data_dir).select("seq", "id", "ts", "vc")
-    out = run.running(df, KEY, "seq", [run.run_sum("vc_sum", F.col("vc").cast("bigint"))])
+def running_reduce(df: DataFrame, rows_per_chunk: int = run.DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+    """Running fold per sensor: the row's own (last-arrived) ts with the vc sum so far."""
+    out = run.running(
+        df.select("seq", "id", "ts", "vc"), KEY, "seq",
+        [run.run_sum("vc_sum", F.col("vc").cast("bigint"))], rows_per_chunk=rows_per_chunk,
+    )
     return out.select("seq", "id", "ts", "vc_sum")
 
 
-def running_max(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Largest vc so far per sensor; ts stays that of the sensor's first reading."""
-    df = tables.readings(spark, data_dir).select("seq", "id", "ts", "vc")
-    out = run.running(df, KEY, "seq", [run.key_first("first_ts", "ts"), run.run_max("vc_max", "vc")])
-    return out.select("seq", "id", F.col("first_ts").alias("ts"), "vc_max")
-
-
-def running_min(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Smallest vc so far per sensor; ts stays that of the sensor's first reading."""
-    df = tables.readings(spark, data_dir).select("seq", "id", "ts", "vc")
-    out = run.running(df, KEY, "seq", [run.key_first("first_ts", "ts"), run.run_min("vc_min", "vc")])
-    return out.select("seq", "id", F.col("first_ts").alias("ts"), "vc_min")
+def running_extreme(df: DataFrame, kind: str, rows_per_chunk: int = run.DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+    """Largest (``kind="max"``) or smallest (``"min"``) vc so far per sensor; ts of the first reading."""
+    agg = run.run_max("vc_" + kind, "vc") if kind == "max" else run.run_min("vc_" + kind, "vc")
+    out = run.running(
+        df.select("seq", "id", "ts", "vc"), KEY, "seq", [run.key_first("first_ts", "ts"), agg],
+        rows_per_chunk=rows_per_chunk,
+    )
+    return out.select("seq", "id", F.col("first_ts").alias("ts"), "vc_" + kind)
 
 
-def running_max_by(spark: SparkSession, data_dir: str) -> DataFrame:
+def running_max_row(df: DataFrame, rows_per_chunk: int = run.DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
     """The whole reading holding the largest vc so far per sensor; the earliest wins a tie.
 
     The held row is the maximum of ``(vc, -seq)`` over rows with a vc; while every vc so
     far is null it is the sensor's first row.
     """
-    df = tables.readings(spark, data_dir).select("seq", "id", "ts", "vc")
     held = F.when(
         F.col("vc").isNotNull(),
         F.struct(F.col("vc"), (-F.col("seq")).alias("neg"), F.col("seq"), F.col("ts")),
     )
     first = F.struct(F.col("vc"), F.col("seq"), F.col("ts"))
-    out = run.running(df, KEY, "seq", [run.run_max("held", held), run.key_first("first", first)])
-    pick = F.coalesce(
-        F.col("held").dropFields("neg"),
-        F.col("first"),
+    out = run.running(
+        df.select("seq", "id", "ts", "vc"), KEY, "seq", [run.run_max("held", held), run.key_first("first", first)],
+        rows_per_chunk=rows_per_chunk,
     )
+    pick = F.coalesce(F.col("held").dropFields("neg"), F.col("first"))
     return out.select("seq", "id", pick.seq.alias("held_seq"), pick.ts.alias("ts"), pick.vc.alias("vc"))
 
 
-def global_window(spark: SparkSession, data_dir: str, every: int = 10) -> DataFrame:
-    """One endless window per sensor, emitted wherever the trigger fires.
+def triggered_totals(df: DataFrame, fire: Column, rows_per_chunk: int = run.DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+    """One endless window per sensor, emitted wherever ``fire`` holds.
 
-    The trigger here fires on every ``every``-th reading of a sensor; the emitted result
-    is the window's cumulative row count and vc sum at that reading.
+    ``fire`` may use ``row_count`` and ``vc_sum``, the window's cumulative values at the
+    current reading, and the reading's own columns.
     """
-    df = tables.readings(spark, data_dir).select("seq", "id", "vc")
     out = run.running(
-        df, KEY, "seq", [run.run_count("row_count"), run.run_sum("vc_sum", F.col("vc").cast("bigint"))]
+        df.select("seq", "id", "vc"), KEY, "seq",
+        [run.run_count("row_count"), run.run_sum("vc_sum", F.col("vc").cast("bigint"))],
+        rows_per_chunk=rows_per_chunk,
     )
-    fire = F.col("row_count") % every == 0
-    return out.where(fire).select("id", "seq", F.col("row_count").cast("bigint").alias("row_count"), "vc_sum")
+    out = out.withColumn("row_count", F.col("row_count").cast("bigint"))
+    return out.where(fire).select("id", "seq", "row_count", "vc_sum")
+
+
+def every_nth(n: int) -> Column:
+    """A count trigger: fires on every ``n``-th reading of a sensor."""
+    return F.col("row_count") % n == 0
+
+
+def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tables.readings(spark, data_dir)
+
+
+def sensor_daily_reduce(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sensor and UTC day of the reading's own time: last-arrived ts, vc sum, rows."""
+    return daily_reduce(_readings(spark, data_dir))
+
+
+def sensor_window_reduce(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sensor and 5-second arrival window: last-arrived ts, summed vc, rows."""
+    return window_reduce(_readings(spark, data_dir))
+
+
+def sensor_window_sum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incremental vc sum per sensor and 5-second arrival window, as decimal text."""
+    return window_sum_text(_readings(spark, data_dir))
+
+
+def sensor_window_contents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sensor and 10-second arrival window: bounds, row count and all rows by seq."""
+    return window_contents(_readings(spark, data_dir))
+
+
+def sliding_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sensor, 10-second arrival windows every 5 seconds: row count and vc sum."""
+    return window_counts(_readings(spark, data_dir), "10 seconds", "5 seconds")
+
+
+def window_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    """10-second arrival windows over all sensors together."""
+    return all_sensor_windows(_readings(spark, data_dir))
+
+
+def session_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sensor, arrival sessions that close after 5 seconds without a reading."""
+    return gap_sessions(_readings(spark, data_dir), 5)
+
+
+def sensor_dynamic_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sensor, arrival sessions with a per-reading gap of vc seconds."""
+    return vc_gap_sessions(_readings(spark, data_dir))[0]
+
+
+def sensor_dynamic_session_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings left out of dynamic sessions because vc is null, zero or negative."""
+    return vc_gap_sessions(_readings(spark, data_dir))[1]
+
+
+def count_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sensor, consecutive windows of 5 readings in arrival order."""
+    return reading_count_windows(_readings(spark, data_dir), 5)
+
+
+def sensor_sliding_count_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sensor, the last 5 readings, fired on every 2nd reading."""
+    return reading_sliding_count_windows(_readings(spark, data_dir), 5, 2)
+
+
+def sensor_running_sum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running vc sum per sensor; ts stays that of the sensor's first reading."""
+    return running_sum(_readings(spark, data_dir))
+
+
+def sensor_running_reduce(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running fold per sensor: the row's own ts with the vc sum so far."""
+    return running_reduce(_readings(spark, data_dir))
+
+
+def running_max(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Largest vc so far per sensor; ts stays that of the sensor's first reading."""
+    return running_extreme(_readings(spark, data_dir), "max")
+
+
+def running_min(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Smallest vc so far per sensor; ts stays that of the sensor's first reading."""
+    return running_extreme(_readings(spark, data_dir), "min")
+
+
+def running_max_by(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole reading holding the largest vc so far per sensor; the earliest wins a tie."""
+    return running_max_row(_readings(spark, data_dir))
+
+
+def global_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One endless window per sensor, emitting its running count and vc sum on every 10th reading."""
+    return triggered_totals(_readings(spark, data_dir), every_nth(10))
