@@ -71,21 +71,18 @@ def _col(expr: Column | str) -> Column:
     return F.col(expr) if isinstance(expr, str) else expr
 
 
-def _chunk_column(df: DataFrame, order: Column, rows_per_chunk: int) -> Column:
+def chunk_column(df: DataFrame, order: Column, rows_per_chunk: int) -> Column:
     """Chunk number of each row: equal-width ranges of the order value.
 
-    The width comes from two scalar subqueries over the same input (merged by the
-    optimizer into one aggregate), so nothing is collected to the driver.
+    The width comes from scalar subqueries over the same input (merged by the optimizer
+    into one aggregate), so nothing is collected to the driver.
     """
     stats = df.select(order.alias("o"))
     lo = stats.agg(F.min("o")).scalar()
-    width = stats.agg(
-        F.greatest(
-            F.lit(1).cast("bigint"),
-            (F.max("o") - F.min("o")) / F.greatest(F.lit(1), F.ceil(F.count("o") / F.lit(rows_per_chunk))) + 1,
-        ).cast("bigint")
-    ).scalar()
-    return F.floor((order - lo) / width).cast("bigint")
+    chunks = F.greatest(F.lit(1), F.ceil(F.count("o") / F.lit(rows_per_chunk)))
+    span = F.max("o") - F.min("o")
+    width = stats.agg(F.call_function("div", span, chunks) + 1).scalar()
+    return F.call_function("div", order - lo, width)
 
 
 def running(
@@ -95,68 +92,91 @@ def running(
     aggs: list[RunAgg],
     tiebreak: list[str] | None = None,
     rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
+    keep_chunks: bool = False,
 ) -> DataFrame:
     """Add one column per ``RunAgg``: its value over the key's rows up to this row.
 
     ``order`` must be a numeric (integral) expression; ``tiebreak`` columns order rows
-    with equal ``order``.  Rows whose ``order`` is null are not supported.
+    with equal ``order``.  Rows whose ``order`` is null are not supported.  With
+    ``keep_chunks`` the internal key, order and chunk columns stay on the output, and a
+    following call with the same keys and order reuses them instead of recomputing the
+    chunking (and the plan below it).
+
+    Plan: one shuffle of the rows by ``(key, chunk)`` feeding the local window; chunk
+    totals are read off each chunk's last row of that same window (so the input is not
+    scanned again), shuffled by key (one row per chunk), turned into prefixes, and
+    joined back on ``(key, chunk)``.
     """
-    order_col = _col(order).cast("bigint")
-    base = df.withColumn(_KEY, F.struct(*[F.col(k) for k in keys])).withColumn(_ORDER, order_col)
-    base = base.withColumn(_CHUNK, _chunk_column(base, F.col(_ORDER), rows_per_chunk))
+    if _CHUNK in df.columns:
+        base = df
+    else:
+        base = df.withColumn(_KEY, F.struct(*[F.col(k) for k in keys])).withColumn(_ORDER, _col(order).cast("bigint"))
+        base = base.withColumn(_CHUNK, chunk_column(base, F.col(_ORDER), rows_per_chunk))
     sort = [F.col(_ORDER)] + [F.col(c) for c in (tiebreak or [])]
     local_w = Window.partitionBy(_KEY, _CHUNK).orderBy(*sort)
+    upto = local_w.rowsBetween(Window.unboundedPreceding, 0)
 
+    fns = {"sum": F.sum, "count": F.count, "max": F.max, "min": F.min}
     local_cols, total_cols = [], []
     for i, a in enumerate(aggs):
-        frame = local_w.rowsBetween(Window.unboundedPreceding, 0 if a.inclusive else -1)
         if a.kind == "first":
+            local_cols.append(F.first(a.expr).over(upto).alias(f"__l{i}"))
+            total_cols.append(F.col(f"__l{i}").alias(f"__t{i}"))
             continue
-        fn = {"sum": F.sum, "count": F.count, "max": F.max, "min": F.min}[a.kind]
-        local_cols.append(fn(a.expr).over(frame).alias(f"__l{i}"))
-        total_cols.append(fn(a.expr).alias(f"__t{i}"))
-    firsts = [(i, a) for i, a in enumerate(aggs) if a.kind == "first"]
-    ord_struct = F.struct(*sort)
-    for i, a in firsts:
-        total_cols.append(F.min_by(a.expr, ord_struct).alias(f"__t{i}"))
-    if firsts:
-        total_cols.append(F.min(ord_struct).alias("__tmin"))
-
-    local = base.select("*", *local_cols)
-    totals = base.groupBy(_KEY, _CHUNK).agg(*total_cols)
+        frame = upto if a.inclusive else local_w.rowsBetween(Window.unboundedPreceding, -1)
+        local_cols.append(fns[a.kind](a.expr).over(frame).alias(f"__l{i}"))
+        if a.inclusive:
+            total_cols.append(F.col(f"__l{i}").alias(f"__t{i}"))
+        else:
+            local_cols.append(a.expr.alias(f"__x{i}"))
+            total_cols.append(_combine(a.kind, F.col(f"__l{i}"), _single(a.kind, F.col(f"__x{i}"))).alias(f"__t{i}"))
+    last = F.lead(F.lit(1)).over(local_w).isNull()
+    local = base.select("*", *local_cols, last.alias("__last"))
+    totals = local.where("__last").select(_KEY, _CHUNK, *total_cols)
+
     before = Window.partitionBy(_KEY).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
-    whole = Window.partitionBy(_KEY)
+    whole = Window.partitionBy(_KEY).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     prefix_cols = []
     for i, a in enumerate(aggs):
         t = F.col(f"__t{i}")
         if a.kind == "first":
-            prefix_cols.append(F.min_by(t, F.col("__tmin")).over(whole).alias(f"__p{i}"))
+            prefix_cols.append(F.first(t).over(whole).alias(f"__p{i}"))
         elif a.kind in ("sum", "count"):
             prefix_cols.append(F.sum(t).over(before).alias(f"__p{i}"))
         else:
-            fn = F.max if a.kind == "max" else F.min
-            prefix_cols.append(fn(t).over(before).alias(f"__p{i}"))
+            prefix_cols.append(fns[a.kind](t).over(before).alias(f"__p{i}"))
     prefix = totals.select(_KEY, _CHUNK, *prefix_cols)
 
     out = local.join(prefix, [_KEY, _CHUNK], "inner")
     result = []
     for i, a in enumerate(aggs):
         lcol, pcol = F.col(f"__l{i}"), F.col(f"__p{i}")
-        if a.kind == "first":
-            v = pcol
-        elif a.kind == "sum":
-            v = F.when(lcol.isNull() & pcol.isNull(), F.lit(None)).otherwise(
-                F.coalesce(lcol, F.lit(0)) + F.coalesce(pcol, F.lit(0))
-            )
-        elif a.kind == "count":
-            v = lcol + F.coalesce(pcol, F.lit(0))
-        elif a.kind == "max":
-            v = F.greatest(lcol, pcol)
-        else:
-            v = F.least(lcol, pcol)
+        v = pcol if a.kind == "first" else _combine(a.kind, lcol, pcol)
         result.append(v.alias(a.name))
-    keep = [F.col(c) for c in df.columns]
-    return out.select(*keep, *result)
+    keep = [F.col(c) for c in df.columns if c not in (_KEY, _ORDER, _CHUNK)]
+    internal = [F.col(_KEY), F.col(_ORDER), F.col(_CHUNK)] if keep_chunks else []
+    return out.select(*keep, *internal, *result)
+
+
+def drop_chunks(df: DataFrame) -> DataFrame:
+    """Remove the internal columns kept by ``running(..., keep_chunks=True)``."""
+    return df.drop(_KEY, _ORDER, _CHUNK)
+
+
+def _single(kind: str, value: Column) -> Column:
+    """The aggregate of a single value."""
+    return F.lit(1) if kind == "count" else value
+
+
+def _combine(kind: str, a: Column, b: Column) -> Column:
+    """Merge two partial aggregates of the same kind (nulls mean "no value")."""
+    if kind == "sum":
+        return F.when(a.isNull() & b.isNull(), F.lit(None)).otherwise(F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0)))
+    if kind == "count":
+        return F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0))
+    if kind == "max":
+        return F.greatest(a, b)
+    return F.least(a, b)
 
 
 def row_numbers(

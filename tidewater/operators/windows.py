@@ -12,7 +12,7 @@ over many tasks, followed by ordinary grouped aggregates.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.operators import running as run
@@ -79,22 +79,27 @@ def sessions(
     positive gap; use :func:`split_by_gap` first to report the others.
 
     A row starts a new session when its start lies after the largest end among the
-    key's earlier rows (exclusive running max); the session number is the running
-    count of such starts.  Both are chunked prefix scans, so a key that is one endless
-    session still spreads over many tasks.
+    key's earlier rows; the session number is the running count of such starts.  Both
+    are chunked prefix scans (see :mod:`tidewater.operators.running`), so a key that is
+    one endless session still spreads over many tasks.  With a constant gap the ends
+    rise with the starts, so the largest earlier end is the previous row's and a single
+    scan suffices.
     """
     t = _col(time)
-    gap = F.lit(gap_seconds) if isinstance(gap_seconds, int) else gap_seconds
     start_us = F.unix_micros(t)
-    end_us = start_us + gap.cast("bigint") * F.lit(1_000_000)
-    staged = df.withColumn("__s", start_us).withColumn("__e", end_us)
-    staged = run.running(
-        staged, keys, "__s", [run.run_max("__prev_end", "__e", inclusive=False)], tiebreak, rows_per_chunk
-    )
-    staged = staged.withColumn(
-        "__new", F.when(F.col("__prev_end").isNull() | (F.col("__s") > F.col("__prev_end")), 1).otherwise(0)
-    )
-    staged = run.running(staged, keys, "__s", [run.run_sum("__sid", "__new")], tiebreak, rows_per_chunk)
+    if isinstance(gap_seconds, int):
+        staged = df.withColumn("__s", start_us).withColumn("__e", start_us + F.lit(gap_seconds * 1_000_000))
+        staged = _constant_gap_session_ids(staged, keys, gap_seconds * 1_000_000, tiebreak, rows_per_chunk)
+    else:
+        end_us = start_us + gap_seconds.cast("bigint") * F.lit(1_000_000)
+        staged = df.withColumn("__s", start_us).withColumn("__e", end_us)
+        staged = run.running(
+            staged, keys, "__s", [run.run_max("__prev_end", "__e", inclusive=False)], tiebreak, rows_per_chunk,
+            keep_chunks=True,
+        )
+        new = F.when(F.col("__prev_end").isNull() | (F.col("__s") > F.col("__prev_end")), 1).otherwise(0)
+        staged = run.running(staged.withColumn("__new", new), keys, "__s", [run.run_sum("__sid", "__new")],
+                             tiebreak, rows_per_chunk)
     out = staged.groupBy(*[F.col(k) for k in keys], "__sid").agg(
         F.timestamp_micros(F.min("__s")).alias("session_start"),
         F.timestamp_micros(F.max("__e")).alias("session_end"),
@@ -103,6 +108,40 @@ def sessions(
     return out.drop("__sid")
 
 
+def _constant_gap_session_ids(
+    df: DataFrame, keys: list[str], gap_us: int, tiebreak: list[str] | None, rows_per_chunk: int
+) -> DataFrame:
+    """Add ``__sid``, the session number of each row, for a constant gap (one chunked scan).
+
+    Within a ``(key, chunk)`` a row starts a session when it is more than the gap after
+    the previous row.  A chunk's first row compares with the last row of the key's
+    previous non-empty chunk, read from the per-chunk totals.
+    """
+    k = F.struct(*[F.col(c) for c in keys])
+    base = df.withColumn("__k", k)
+    base = base.withColumn("__c", run.chunk_column(base, F.col("__s"), rows_per_chunk))
+    order = [F.col("__s")] + [F.col(c) for c in (tiebreak or [])]
+    w = Window.partitionBy("__k", "__c").orderBy(*order)
+    prev = F.lag("__s").over(w)
+    flag = F.when(prev.isNotNull() & (F.col("__s") - prev > gap_us), 1).otherwise(0)
+    local = base.withColumn("__f", flag).withColumn(
+        "__l", F.sum("__f").over(w.rowsBetween(Window.unboundedPreceding, 0))
+    ).withColumn("__first_s", F.first("__s").over(w.rowsBetween(Window.unboundedPreceding, 0))).withColumn(
+        "__last", F.lead(F.lit(1)).over(w).isNull()
+    )
+    totals = local.where("__last").select("__k", "__c", "__first_s", F.col("__s").alias("__last_s"), "__l")
+    by_chunk = Window.partitionBy("__k").orderBy("__c")
+    prev_last = F.lag("__last_s").over(by_chunk)
+    first_flag = F.when(prev_last.isNull() | (F.col("__first_s") - prev_last > gap_us), 1).otherwise(0)
+    chunks = totals.withColumn("__ff", first_flag).withColumn("__n", F.col("__l") + F.col("__ff"))
+    chunks = chunks.withColumn(
+        "__before", F.coalesce(F.sum("__n").over(by_chunk.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    ).select("__k", "__c", "__ff", "__before")
+    out = local.drop("__first_s", "__last").join(chunks, ["__k", "__c"], "inner")
+    sid = F.col("__before") + F.col("__ff") + F.col("__l")
+    return out.withColumn("__sid", sid).drop("__k", "__c", "__f", "__l", "__ff", "__before")
+
+
 def split_by_gap(df: DataFrame, gap: Column) -> tuple[DataFrame, DataFrame]:
     """Rows with a positive gap, and the others (null or zero or negative gap) as rejects."""
     ok = gap.isNotNull() & (gap > 0)

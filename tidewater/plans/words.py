@@ -27,7 +27,7 @@ SELECT word, row_number() OVER (PARTITION BY word) AS cnt FROM ({TOKENIZE_LINES_
 """
 TEXT_SCAN_SQL = "SELECT value FROM word_lines"
 LINE_STREAM_SQL = "SELECT value FROM sensor_lines"
-FILES_PER_TRIGGER = 50
+FILES_PER_TRIGGER = 500
 
 
 def tokenize_lines(spark: SparkSession, data_dir: str) -> DataFrame:
