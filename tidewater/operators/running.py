@@ -74,15 +74,16 @@ def _col(expr: Column | str) -> Column:
 def chunk_column(df: DataFrame, order: Column, rows_per_chunk: int) -> Column:
     """Chunk number of each row: equal-width ranges of the order value.
 
-    The width comes from scalar subqueries over the same input (merged by the optimizer
-    into one aggregate), so nothing is collected to the driver.
+    The lower bound and width come from one scalar subquery over the input (a single
+    aggregate of the order column), so nothing is collected to the driver.
     """
     stats = df.select(order.alias("o"))
-    lo = stats.agg(F.min("o")).scalar()
     chunks = F.greatest(F.lit(1), F.ceil(F.count("o") / F.lit(rows_per_chunk)))
     span = F.max("o") - F.min("o")
-    width = stats.agg(F.call_function("div", span, chunks) + 1).scalar()
-    return F.call_function("div", order - lo, width)
+    bounds = stats.agg(
+        F.struct(F.min("o").alias("lo"), (F.call_function("div", span, chunks) + 1).alias("width"))
+    ).scalar()
+    return F.call_function("div", order - bounds["lo"], bounds["width"])
 
 
 def running(
@@ -102,10 +103,11 @@ def running(
     following call with the same keys and order reuses them instead of recomputing the
     chunking (and the plan below it).
 
-    Plan: one shuffle of the rows by ``(key, chunk)`` feeding the local window; chunk
-    totals are read off each chunk's last row of that same window (so the input is not
-    scanned again), shuffled by key (one row per chunk), turned into prefixes, and
-    joined back on ``(key, chunk)``.
+    Plan: a cheap first pass reduces the input to one total row per ``(key, chunk)``
+    (hash aggregation with map-side partial aggregates), a window over those totals per
+    key gives each chunk's prefix, and the main pass shuffles the rows once by
+    ``(key, chunk)`` for the local window and joins the prefixes back.  The first pass
+    reads only the key, order and aggregated columns.
     """
     if _CHUNK in df.columns:
         base = df
@@ -115,24 +117,19 @@ def running(
     sort = [F.col(_ORDER)] + [F.col(c) for c in (tiebreak or [])]
     local_w = Window.partitionBy(_KEY, _CHUNK).orderBy(*sort)
     upto = local_w.rowsBetween(Window.unboundedPreceding, 0)
+    first_by = F.col(_ORDER) if not tiebreak else F.struct(*sort)
 
     fns = {"sum": F.sum, "count": F.count, "max": F.max, "min": F.min}
     local_cols, total_cols = [], []
     for i, a in enumerate(aggs):
         if a.kind == "first":
-            local_cols.append(F.first(a.expr).over(upto).alias(f"__l{i}"))
-            total_cols.append(F.col(f"__l{i}").alias(f"__t{i}"))
+            total_cols.append(F.min_by(a.expr, first_by).alias(f"__t{i}"))
             continue
         frame = upto if a.inclusive else local_w.rowsBetween(Window.unboundedPreceding, -1)
         local_cols.append(fns[a.kind](a.expr).over(frame).alias(f"__l{i}"))
-        if a.inclusive:
-            total_cols.append(F.col(f"__l{i}").alias(f"__t{i}"))
-        else:
-            local_cols.append(a.expr.alias(f"__x{i}"))
-            total_cols.append(_combine(a.kind, F.col(f"__l{i}"), _single(a.kind, F.col(f"__x{i}"))).alias(f"__t{i}"))
-    last = F.lead(F.lit(1)).over(local_w).isNull()
-    local = base.select("*", *local_cols, last.alias("__last"))
-    totals = local.where("__last").select(_KEY, _CHUNK, *total_cols)
+        total_cols.append(fns[a.kind](a.expr).alias(f"__t{i}"))
+    local = base.select("*", *local_cols)
+    totals = base.groupBy(_KEY, _CHUNK).agg(*total_cols)
 
     before = Window.partitionBy(_KEY).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(_KEY).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -163,11 +160,6 @@ def drop_chunks(df: DataFrame) -> DataFrame:
     return df.drop(_KEY, _ORDER, _CHUNK)
 
 
-def _single(kind: str, value: Column) -> Column:
-    """The aggregate of a single value."""
-    return F.lit(1) if kind == "count" else value
-
-
 def _combine(kind: str, a: Column, b: Column) -> Column:
     """Merge two partial aggregates of the same kind (nulls mean "no value")."""
     if kind == "sum":

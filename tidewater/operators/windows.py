@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.operators import running as run
+from tidewater.session import materialize
 
 WINDOW_START = "window_start"
 WINDOW_END = "window_end"
@@ -83,7 +84,8 @@ def sessions(
     are chunked prefix scans (see :mod:`tidewater.operators.running`), so a key that is
     one endless session still spreads over many tasks.  With a constant gap the ends
     rise with the starts, so the largest earlier end is the previous row's and a single
-    scan suffices.
+    main scan suffices.  With a per-row gap the first scan's result is checkpointed to
+    the shared checkpoint folder before the second scan (on batch input).
     """
     t = _col(time)
     start_us = F.unix_micros(t)
@@ -97,6 +99,9 @@ def sessions(
             staged, keys, "__s", [run.run_max("__prev_end", "__e", inclusive=False)], tiebreak, rows_per_chunk,
             keep_chunks=True,
         )
+        # The second scan reads this result twice (its totals and its rows); materialize
+        # it once instead of recomputing the first scan.
+        staged = materialize(staged)
         new = F.when(F.col("__prev_end").isNull() | (F.col("__s") > F.col("__prev_end")), 1).otherwise(0)
         staged = run.running(staged.withColumn("__new", new), keys, "__s", [run.run_sum("__sid", "__new")],
                              tiebreak, rows_per_chunk)
@@ -111,33 +116,38 @@ def sessions(
 def _constant_gap_session_ids(
     df: DataFrame, keys: list[str], gap_us: int, tiebreak: list[str] | None, rows_per_chunk: int
 ) -> DataFrame:
-    """Add ``__sid``, the session number of each row, for a constant gap (one chunked scan).
+    """Add ``__sid``, the session number of each row, for a constant gap.
 
     Within a ``(key, chunk)`` a row starts a session when it is more than the gap after
-    the previous row.  A chunk's first row compares with the last row of the key's
-    previous non-empty chunk, read from the per-chunk totals.
+    the previous row.  A slim first pass (key, chunk and time only) counts these starts
+    per chunk; a chunk's first row compares with the last row of the key's previous
+    non-empty chunk, and the counts of earlier chunks give each chunk's offset, which
+    the main pass adds to its local running count.
     """
     k = F.struct(*[F.col(c) for c in keys])
     base = df.withColumn("__k", k)
     base = base.withColumn("__c", run.chunk_column(base, F.col("__s"), rows_per_chunk))
-    order = [F.col("__s")] + [F.col(c) for c in (tiebreak or [])]
-    w = Window.partitionBy("__k", "__c").orderBy(*order)
+    ties = [F.col(c) for c in (tiebreak or [])]
+    w = Window.partitionBy("__k", "__c").orderBy(F.col("__s"), *ties)
     prev = F.lag("__s").over(w)
     flag = F.when(prev.isNotNull() & (F.col("__s") - prev > gap_us), 1).otherwise(0)
-    local = base.withColumn("__f", flag).withColumn(
-        "__l", F.sum("__f").over(w.rowsBetween(Window.unboundedPreceding, 0))
-    ).withColumn("__first_s", F.first("__s").over(w.rowsBetween(Window.unboundedPreceding, 0))).withColumn(
-        "__last", F.lead(F.lit(1)).over(w).isNull()
+
+    slim = base.select("__k", "__c", "__s", *ties).withColumn("__f", flag)
+    totals = slim.groupBy("__k", "__c").agg(
+        F.min("__s").alias("__first_s"), F.max("__s").alias("__last_s"), F.sum("__f").alias("__inner")
     )
-    totals = local.where("__last").select("__k", "__c", "__first_s", F.col("__s").alias("__last_s"), "__l")
     by_chunk = Window.partitionBy("__k").orderBy("__c")
     prev_last = F.lag("__last_s").over(by_chunk)
     first_flag = F.when(prev_last.isNull() | (F.col("__first_s") - prev_last > gap_us), 1).otherwise(0)
-    chunks = totals.withColumn("__ff", first_flag).withColumn("__n", F.col("__l") + F.col("__ff"))
+    chunks = totals.withColumn("__ff", first_flag).withColumn("__n", F.col("__inner") + F.col("__ff"))
     chunks = chunks.withColumn(
         "__before", F.coalesce(F.sum("__n").over(by_chunk.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     ).select("__k", "__c", "__ff", "__before")
-    out = local.drop("__first_s", "__last").join(chunks, ["__k", "__c"], "inner")
+
+    local = base.withColumn("__f", flag).withColumn(
+        "__l", F.sum("__f").over(w.rowsBetween(Window.unboundedPreceding, 0))
+    )
+    out = local.join(chunks, ["__k", "__c"], "inner")
     sid = F.col("__before") + F.col("__ff") + F.col("__l")
     return out.withColumn("__sid", sid).drop("__k", "__c", "__f", "__l", "__ff", "__before")
 

@@ -43,6 +43,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     return (sc.getCheckpointDir() or root).rstrip("/")
 
 
+def materialize(df):
+    """Write ``df`` once to the shared checkpoint folder and continue from there.
+
+    Used where a plan would otherwise compute the same intermediate twice.  Streaming
+    frames are returned unchanged.
+    """
+    if df.isStreaming:
+        return df
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a job: its output tables and streaming checkpoints."""
     return f"{checkpoint_root(spark)}/tidewater/{name}/{uuid.uuid4().hex}"
