@@ -114,3 +114,35 @@ def test_changelog_stream_state_keeps_deleted_keys(spark, sf01):
     assert any(r.deleted for r in streamed)
     log = cdc.changelog(cdc_plans._tags_capture(spark, sf01), ["id", "tags"])
     assert len(streamed) == log.select("id").distinct().count()
+
+
+def test_running_stream_equals_batch_across_micro_batches(spark, sf01, scratch):
+    from tidewater.plans import windows
+    from tidewater.streaming.running import running_readings
+
+    src = spark.read.parquet(f"{sf01}/sensor_readings.parquet")
+    data = f"{scratch}/data"
+    cuts = src.approxQuantile("seq", [1 / 3, 2 / 3], 0.0)
+    bounds = [None] + cuts + [None]
+    for lo, hi in zip(bounds, bounds[1:]):
+        part = src
+        if lo is not None:
+            part = part.where(F.col("seq") > lo)
+        if hi is not None:
+            part = part.where(F.col("seq") <= hi)
+        part.coalesce(1).write.mode("append").parquet(f"{data}/sensor_readings.parquet")
+    streamed = windows.sensor_running_sum_stream(spark, data, files_per_trigger=1)
+    assert Counter(tuple(r) for r in streamed.collect()) == Counter(
+        tuple(r) for r in windows.sensor_running_sum(spark, sf01).collect()
+    )
+    from tidewater.sources import tables
+    from tidewater.streaming import runner
+
+    stream = running_readings(tables.stream_table(spark, data, "sensor_readings", 1))
+    runner.to_files(stream, f"{scratch}/all", f"{scratch}/all-ckpt")
+    by_seq = {r.seq: r for r in spark.read.parquet(f"{scratch}/all").collect()}
+    for r in windows.running_max_row(src).collect():
+        h = by_seq[r.seq]
+        assert (h.held_seq, h.held_ts, h.held_vc) == (r.held_seq, r.ts, r.vc)
+    for r in windows.running_extreme(src, "min").collect():
+        assert by_seq[r.seq].vc_min == r.vc_min

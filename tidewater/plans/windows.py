@@ -429,3 +429,20 @@ def running_max_by(spark: SparkSession, data_dir: str) -> DataFrame:
 def global_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """One endless window per sensor, emitting its running count and vc sum on every 10th reading."""
     return triggered_totals(_readings(spark, data_dir), every_nth(10))
+
+
+def sensor_running_sum_stream(spark: SparkSession, data_dir: str, files_per_trigger: int | None = None) -> DataFrame:
+    """The running vc sum per sensor computed by a stateful stream, one row per reading.
+
+    Same result as :func:`sensor_running_sum` when ``seq`` rises per sensor from one
+    micro-batch to the next (readings delivered in arrival order).
+    """
+    from tidewater.session import work_dir
+    from tidewater.streaming import runner
+    from tidewater.streaming.running import running_readings
+
+    stream = tables.stream_table(spark, data_dir, "sensor_readings", files_per_trigger)
+    out = running_readings(stream).select("seq", "id", "ts", "vc_sum")
+    base = work_dir(spark, "sensor_running_sum_stream")
+    runner.to_files(out, f"{base}/out", f"{base}/checkpoint")
+    return spark.read.schema("seq bigint, id string, ts bigint, vc_sum bigint").parquet(f"{base}/out")
