@@ -28,6 +28,7 @@ CASES = [
     (windows.window_all, windows.WINDOW_ALL_SQL),
     (windows.session_window, windows.SESSION_WINDOW_SQL),
     (windows.sensor_dynamic_sessions, windows.SENSOR_DYNAMIC_SESSIONS_SQL),
+    (windows.sensor_dynamic_session_rejects, windows.SENSOR_DYNAMIC_SESSION_REJECTS_SQL),
     (windows.count_window, windows.COUNT_WINDOW_SQL),
     (windows.sensor_sliding_count_windows, windows.SENSOR_SLIDING_COUNT_WINDOWS_SQL),
     (windows.sensor_running_sum, windows.SENSOR_RUNNING_SUM_SQL),
@@ -42,6 +43,7 @@ CASES = [
     (lines.sensor_window_sum_report, lines.SENSOR_WINDOW_SUM_REPORT_SQL),
     (lines.sensor_ws_merge, lines.SENSOR_WS_MERGE_SQL),
     (lines.sensor_lines_to_topic, lines.SENSOR_LINES_TO_TOPIC_SQL),
+    (lines.sensor_lines_bucketed_files, lines.SENSOR_LINES_BUCKETED_FILES_SQL),
     (lines.sensor_lines_to_keyed_topic, lines.SENSOR_LINES_TO_KEYED_TOPIC_SQL),
     (cdc.cdc_envelope_decode, cdc.CDC_ENVELOPE_DECODE_SQL),
     (cdc.cdc_snapshot_and_changes, cdc.CDC_SNAPSHOT_AND_CHANGES_SQL),

@@ -71,6 +71,9 @@ SENSOR_LINES_INGEST_SQL = f"""
 WITH v AS ({_VALID_LINE_SQL})
 SELECT file_name, line_no, id, ts, vc FROM v
 """
+SENSOR_LINES_BUCKETED_FILES_SQL = """
+SELECT strftime(landed_at, '%Y-%m-%d--%H') AS bucket, value FROM sensor_lines
+"""
 SENSOR_LINES_TO_TOPIC_SQL = f"""
 SELECT CAST(NULL AS BLOB) AS key, encode(value) AS value, '{LINES_TOPIC}' AS topic FROM sensor_lines
 """
@@ -206,3 +209,11 @@ def with_arrival_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(
         "file_name string, line_no int, value string, processed_at timestamp"
     ).parquet(f"{base}/out")
+
+
+def sensor_lines_bucketed_files(spark: SparkSession, data_dir: str, max_records_per_file: int = 100_000) -> DataFrame:
+    """Landed lines written as UTF-8 text into hourly folders of landing time, read back."""
+    out = work_dir(spark, "sensor_lines_bucketed_files")
+    lines = tables.sensor_lines(spark, data_dir)
+    files.write_bucketed_text(lines, out, "value", files.hour_bucket(F.col("landed_at")), max_records_per_file)
+    return files.read_bucketed_text(spark, out)

@@ -92,6 +92,7 @@ SELECT id, make_timestamptz(min(s)) AS session_start, make_timestamptz(max(e)) A
        count(*) AS row_count, sum(CAST(vc AS BIGINT)) AS vc_sum
 FROM g GROUP BY id, sid
 """
+SENSOR_DYNAMIC_SESSION_REJECTS_SQL = "SELECT * FROM sensor_readings WHERE vc IS NULL OR vc <= 0"
 COUNT_WINDOW_SQL = """
 WITH n AS (
   SELECT id, seq, vc, row_number() OVER (PARTITION BY id ORDER BY seq) AS rn FROM sensor_readings

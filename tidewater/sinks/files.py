@@ -33,3 +33,14 @@ def write_bucketed_text(df: DataFrame, path: str, value: str, bucket: Column, ma
         .partitionBy("bucket")
         .text(path)
     )
+
+
+def read_bucketed_text(spark: SparkSession, path: str) -> DataFrame:
+    """Read back :func:`write_bucketed_text` output: ``bucket`` and ``value`` per line.
+
+    Files are read whole and cut at ``\n`` so every byte of a line is kept.
+    """
+    raw = spark.read.format("text").schema("value string, bucket string").option("wholetext", True).load(path)
+    parts = F.split(F.col("value"), "\n", -1)
+    lines = F.slice(parts, 1, F.size(parts) - 1)
+    return raw.select("bucket", F.explode(lines).alias("value"))
