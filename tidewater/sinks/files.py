@@ -6,12 +6,27 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def write_partitioned(df: DataFrame, path: str, by: str, fmt: str = "parquet", mode: str = "errorifexists") -> None:
+def write_partitioned(
+    df: DataFrame,
+    path: str,
+    by: str,
+    fmt: str = "parquet",
+    mode: str = "errorifexists",
+    max_records_per_file: int = 5_000_000,
+) -> None:
     """Write each value of ``by`` to its own folder ``by=<value>`` in one pass.
 
-    Rows are first clustered by ``by`` so each task writes few files per folder.
+    Every task writes its own rows into the folders of the values it holds, so a route
+    that takes most rows is still written by all tasks (no shuffle by route); files are
+    capped at ``max_records_per_file`` rows.
     """
-    df.repartition(F.col(by)).write.mode(mode).format(fmt).partitionBy(by).save(path)
+    (
+        df.write.mode(mode)
+        .format(fmt)
+        .option("maxRecordsPerFile", max_records_per_file)
+        .partitionBy(by)
+        .save(path)
+    )
 
 
 def read_partitioned(spark: SparkSession, path: str, schema: str, by: str, fmt: str = "parquet") -> DataFrame:
