@@ -146,3 +146,27 @@ def test_running_stream_equals_batch_across_micro_batches(spark, sf01, scratch):
         assert (h.held_seq, h.held_ts, h.held_vc) == (r.held_seq, r.ts, r.vc)
     for r in windows.running_extreme(src, "min").collect():
         assert by_seq[r.seq].vc_min == r.vc_min
+
+
+def test_count_window_streams_equal_batch_across_micro_batches(spark, sf01, scratch):
+    from tidewater.plans import windows
+
+    src = spark.read.parquet(f"{sf01}/sensor_readings.parquet")
+    data = f"{scratch}/data"
+    cuts = src.approxQuantile("seq", [0.25, 0.5, 0.75], 0.0)
+    bounds = [None] + cuts + [None]
+    for lo, hi in zip(bounds, bounds[1:]):
+        part = src
+        if lo is not None:
+            part = part.where(F.col("seq") > lo)
+        if hi is not None:
+            part = part.where(F.col("seq") <= hi)
+        part.coalesce(1).write.mode("append").parquet(f"{data}/sensor_readings.parquet")
+    tumbling = windows.sensor_count_window_stream(spark, data, files_per_trigger=1)
+    assert Counter(tuple(r) for r in tumbling.collect()) == Counter(
+        tuple(r) for r in windows.count_window(spark, sf01).collect()
+    )
+    sliding = windows.sensor_sliding_count_window_stream(spark, data, files_per_trigger=1)
+    assert Counter(tuple(r) for r in sliding.collect()) == Counter(
+        tuple(r) for r in windows.sensor_sliding_count_windows(spark, sf01).collect()
+    )
