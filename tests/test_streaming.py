@@ -112,7 +112,7 @@ def test_changelog_stream_state_keeps_deleted_keys(spark, sf01):
     streamed = cdc_plans.cdc_current_tags_stream(spark, sf01).collect()
     assert {r.id: r.tags for r in streamed if not r.deleted} == current
     assert any(r.deleted for r in streamed)
-    log = cdc.changelog(cdc_plans._tags_capture(spark, sf01), ["id", "tags"])
+    log = cdc.changelog(cdc_plans.tags_capture(spark, sf01), ["id", "tags"])
     assert len(streamed) == log.select("id").distinct().count()
 
 

@@ -143,7 +143,8 @@ def capture(
     return cdc.snapshot_changes(snapshot, fields).unionByName(typed.select(*cols))
 
 
-def _tags_capture(spark: SparkSession, data_dir: str, stream: bool = False) -> DataFrame:
+def tags_capture(spark: SparkSession, data_dir: str, stream: bool = False) -> DataFrame:
+    """``shop.tags`` snapshot rows and changes, as a batch frame or as a stream of both files."""
     if stream:
         snapshot = tables.stream_table(spark, data_dir, "tag_snapshot")
         envelopes = tables.stream_table(spark, data_dir, "cdc_envelopes")
@@ -156,24 +157,20 @@ def _tags_capture(spark: SparkSession, data_dir: str, stream: bool = False) -> D
     )
 
 
-def _ordered(df: DataFrame, order) -> DataFrame:
-    return df.orderBy(order)
-
-
 def cdc_snapshot_and_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """``shop.tags``: its snapshot rows, then every later change, in log order."""
-    return _ordered(_tags_capture(spark, data_dir), cdc.change_order())
+    return tags_capture(spark, data_dir).orderBy(cdc.change_order())
 
 
 def cdc_changelog_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """``shop.tags`` changes as ``+I``/``-U``/``+U``/``-D`` rows, snapshot first."""
-    log = cdc.changelog(_tags_capture(spark, data_dir), TAG_FIELDS)
-    return _ordered(log, cdc.changelog_order())
+    log = cdc.changelog(tags_capture(spark, data_dir), TAG_FIELDS)
+    return log.orderBy(cdc.changelog_order())
 
 
 def cdc_current_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current contents of ``shop.tags`` from its snapshot and changes."""
-    log = cdc.changelog(_tags_capture(spark, data_dir), TAG_FIELDS)
+    log = cdc.changelog(tags_capture(spark, data_dir), TAG_FIELDS)
     return cdc.current_table(log, "id", TAG_FIELDS)
 
 
@@ -194,7 +191,7 @@ def cdc_current_tags_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     are appended per batch id; the current result is each key's row from its latest
     batch.  Replays need no removal here: they repeat a position already applied.
     """
-    stream = _tags_capture(spark, data_dir, stream=True)
+    stream = tags_capture(spark, data_dir, stream=True)
     log = cdc.changelog(stream, TAG_FIELDS)
     state = cdc.last_per_key(log, "id", TAG_FIELDS)
     base = work_dir(spark, "cdc_current_tags_stream")
@@ -225,7 +222,7 @@ def cdc_resumable_capture(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_capture(spark: SparkSession, data_dir: str, out: str, checkpoint: str) -> None:
     """Process all available snapshot and feed files into ``out``; resumable from ``checkpoint``."""
-    runner.to_files(_tags_capture(spark, data_dir, stream=True), out, checkpoint)
+    runner.to_files(tags_capture(spark, data_dir, stream=True), out, checkpoint)
 
 
 def read_capture(spark: SparkSession, out: str) -> DataFrame:
@@ -251,7 +248,7 @@ def cdc_relay_to_topic(spark: SparkSession, data_dir: str, topic: str = RELAY_TO
 
 def cdc_tags_upsert_sync(spark: SparkSession, data_dir: str, topic: str = UPSERT_TOPIC) -> DataFrame:
     """``shop.tags`` kept in step with an upsert topic, as one checkpointed streaming job."""
-    changes = _tags_capture(spark, data_dir, stream=True)
+    changes = tags_capture(spark, data_dir, stream=True)
     msgs = cdc.upsert_messages(changes, "id", TAG_FIELDS).withColumn("topic", F.lit(topic))
     return _deliver(spark, msgs, "cdc_tags_upsert_sync", topic, ["file", "pos", "row", "step"])
 

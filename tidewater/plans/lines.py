@@ -158,24 +158,20 @@ def sensor_ws_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _deliver_lines(spark: SparkSession, data_dir: str, name: str, keyed: bool) -> DataFrame:
+    """Stream the landed lines to a topic target with a checkpoint; returns what was delivered.
+
+    Keyed messages are clustered by key and sorted by landing order within each
+    micro-batch, so each key's messages are written in input order.
+    """
     stream = tables.stream_table(spark, data_dir, "sensor_lines")
     key = topic_sink.key_before_comma(F.col("value")) if keyed else None
-    msgs = topic_sink.messages(stream, LINES_TOPIC, F.col("value"), key)
-    if keyed:
-        msgs = stream.select(
-            F.col("landed_at"), F.col("file_name"), F.col("line_no"),
-            F.encode(key, "UTF-8").alias("key"), F.encode(F.col("value"), "UTF-8").alias("value"),
-            F.lit(LINES_TOPIC).alias("topic"),
-        )
+    msgs = topic_sink.messages(stream, LINES_TOPIC, F.col("value"), key, carry=["landed_at", "file_name", "line_no"])
     base = work_dir(spark, name)
     target = topic_sink.TopicTarget(LINES_TOPIC, folder=f"{base}/topic")
+    order = [F.col("landed_at"), F.col("file_name"), F.col("line_no")]
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
-        out = batch
-        if keyed:
-            out = topic_sink.in_key_order(
-                batch, F.col("key"), [F.col("key"), F.col("landed_at"), F.col("file_name"), F.col("line_no")]
-            )
+        out = topic_sink.in_key_order(batch, F.col("key"), [F.col("key"), *order]) if keyed else batch
         topic_sink.write_batch(out, target, batch_id)
 
     runner.each_batch(msgs, deliver, f"{base}/checkpoint")

@@ -389,7 +389,7 @@ def sensor_dynamic_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sensor_dynamic_session_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings left out of dynamic sessions because vc is null, zero or negative."""
-    return vc_gap_sessions(_readings(spark, data_dir))[1]
+    return win.split_by_gap(_readings(spark, data_dir), F.col("vc"))[1]
 
 
 def count_window(spark: SparkSession, data_dir: str) -> DataFrame:

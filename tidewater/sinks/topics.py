@@ -22,10 +22,17 @@ class TopicTarget:
     folder: str | None = None
 
 
-def messages(df: DataFrame, topic: str, value: Column, key: Column | None = None) -> DataFrame:
-    """A message frame: UTF-8 ``value``, optional UTF-8 ``key`` (null when absent)."""
+def messages(
+    df: DataFrame, topic: str, value: Column, key: Column | None = None, carry: list[str] | None = None
+) -> DataFrame:
+    """A message frame: UTF-8 ``value``, optional UTF-8 ``key`` (null when absent).
+
+    ``carry`` columns (e.g. ordering columns) are kept after the message columns.
+    """
     k = F.encode(key, "UTF-8") if key is not None else F.lit(None).cast("binary")
-    return df.select(k.alias("key"), F.encode(value, "UTF-8").alias("value"), F.lit(topic).alias("topic"))
+    return df.select(
+        k.alias("key"), F.encode(value, "UTF-8").alias("value"), F.lit(topic).alias("topic"), *(carry or [])
+    )
 
 
 def key_before_comma(value: Column) -> Column:
