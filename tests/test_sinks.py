@@ -64,15 +64,23 @@ def test_routes_written_to_own_folders(spark, scratch):
     assert sorted(back.collect(), key=lambda r: r.vc)[3].route == "main"
 
 
-def test_bucketed_text(spark, scratch):
+def test_bucketed_text_in_utc_whatever_the_session_zone(spark, scratch):
     import datetime as dt
 
     t = dt.datetime(2026, 10, 5, 13, 59, 59, tzinfo=dt.timezone.utc)
-    df = spark.createDataFrame([("a", t), ("b", t + dt.timedelta(seconds=1))], "value string, t timestamp")
-    files.write_bucketed_text(df, f"{scratch}/text", "value", files.hour_bucket(F.col("t")), max_records_per_file=1)
+    df = spark.createDataFrame([("a", t), ("﻿b\r", t + dt.timedelta(seconds=1))], "value string, t timestamp")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        bucket = files.hour_bucket(F.col("t"), "America/Los_Angeles")
+        files.write_bucketed_text(df, f"{scratch}/text", "value", bucket, max_records_per_file=1)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
     assert sorted(os.path.basename(p) for p in glob.glob(f"{scratch}/text/bucket=*")) == [
         "bucket=2026-10-05--13", "bucket=2026-10-05--14"
     ]
+    back = sorted(tuple(r) for r in files.read_bucketed_text(spark, f"{scratch}/text").collect())
+    assert back == [("2026-10-05--13", "a"), ("2026-10-05--14", "﻿b\r")]
 
 
 def test_custom_writer_opens_and_closes_once_per_task(spark, scratch):

@@ -211,5 +211,6 @@ def sensor_lines_bucketed_files(spark: SparkSession, data_dir: str, max_records_
     """Landed lines written as UTF-8 text into hourly folders of landing time, read back."""
     out = work_dir(spark, "sensor_lines_bucketed_files")
     lines = tables.sensor_lines(spark, data_dir)
-    files.write_bucketed_text(lines, out, "value", files.hour_bucket(F.col("landed_at")), max_records_per_file)
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    files.write_bucketed_text(lines, out, "value", files.hour_bucket(F.col("landed_at"), zone), max_records_per_file)
     return files.read_bucketed_text(spark, out)

@@ -34,9 +34,13 @@ def read_partitioned(spark: SparkSession, path: str, schema: str, by: str, fmt:
     return spark.read.schema(schema).format(fmt).load(path).select(*[c.split()[0] for c in schema.split(",")])
 
 
-def hour_bucket(time: Column) -> Column:
-    """The default time bucket of a row: its UTC hour as ``yyyy-MM-dd--HH``."""
-    return F.date_format(time, "yyyy-MM-dd--HH")
+def hour_bucket(time: Column, session_time_zone: str = "UTC") -> Column:
+    """The default time bucket of a row: its UTC hour as ``yyyy-MM-dd--HH``.
+
+    ``date_format`` renders in the session time zone, so the instant is first shifted
+    by that zone's offset; pass the session's ``spark.sql.session.timeZone``.
+    """
+    return F.date_format(F.to_utc_timestamp(time, session_time_zone), "yyyy-MM-dd--HH")
 
 
 def write_bucketed_text(df: DataFrame, path: str, value: str, bucket: Column, max_records_per_file: int = 100_000) -> None:
