@@ -106,3 +106,44 @@ def test_custom_writer_opens_and_closes_once_per_task(spark, scratch):
         assert events[0] == {"event": "open"} and events[-1] == {"event": "close", "failed": False}
         total += len(events) - 2
     assert total == 100
+
+
+def test_sequence_source_and_stream(spark, scratch):
+    from tidewater.sources import generated
+
+    assert [r.value for r in generated.sequence_source(spark, 10).orderBy("value").collect()] == sorted(
+        f"num-{i}" for i in range(10)
+    )
+    assert generated.sequence_source(spark, 3, start=1).count() == 3
+    q = generated.sequence_stream(spark, 5, rows_per_second=50).writeStream.format("memory").queryName(
+        "generated_rows"
+    ).start()
+    try:
+        import time
+
+        deadline = time.time() + 60
+        while time.time() < deadline and spark.sql("SELECT count(*) FROM generated_rows").first()[0] < 5:
+            time.sleep(0.5)
+    finally:
+        q.stop()
+    assert sorted(r.value for r in spark.sql("SELECT value FROM generated_rows").collect()) == [
+        f"num-{i}" for i in range(5)
+    ]
+
+
+def test_stream_bucketed_text(spark, scratch):
+    import datetime as dt
+
+    src = f"{scratch}/src"
+    t = dt.datetime(2026, 10, 5, 13, 0, tzinfo=dt.timezone.utc)
+    spark.createDataFrame([("a", t), ("b", t)], "value string, t timestamp").write.parquet(src)
+    stream = spark.readStream.schema("value string, t timestamp").parquet(src)
+    q = files.stream_bucketed_text(stream, f"{scratch}/out", f"{scratch}/ckpt", "value",
+                                   files.hour_bucket(F.col("t"), spark.conf.get("spark.sql.session.timeZone")),
+                                   trigger_interval="1 second")
+    try:
+        q.processAllAvailable()
+    finally:
+        q.stop()
+    back = sorted(tuple(r) for r in files.read_bucketed_text(spark, f"{scratch}/out").collect())
+    assert back == [("2026-10-05--13", "a"), ("2026-10-05--13", "b")]

@@ -63,3 +63,29 @@ def read_bucketed_text(spark: SparkSession, path: str) -> DataFrame:
     parts = F.split(F.col("value"), "\n", -1)
     lines = F.slice(parts, 1, F.size(parts) - 1)
     return raw.select("bucket", F.explode(lines).alias("value"))
+
+
+def stream_bucketed_text(
+    stream: DataFrame,
+    path: str,
+    checkpoint: str,
+    value: str,
+    bucket: Column,
+    max_records_per_file: int = 100_000,
+    trigger_interval: str = "10 seconds",
+):
+    """Start a stream writing UTF-8 lines into time-bucket folders, a micro-batch every interval.
+
+    Spark's file sink commits each micro-batch exactly once through its log in
+    ``path``; files roll by row count and by micro-batch.  Returns the running query.
+    """
+    return (
+        stream.select(F.col(value).alias("value"), bucket.alias("bucket"))
+        .writeStream.format("text")
+        .option("path", path)
+        .option("checkpointLocation", checkpoint)
+        .option("maxRecordsPerFile", max_records_per_file)
+        .partitionBy("bucket")
+        .trigger(processingTime=trigger_interval)
+        .start()
+    )
