@@ -170,3 +170,18 @@ def test_count_window_streams_equal_batch_across_micro_batches(spark, sf01, scra
     assert Counter(tuple(r) for r in sliding.collect()) == Counter(
         tuple(r) for r in windows.sensor_sliding_count_windows(spark, sf01).collect()
     )
+
+
+def test_replay_horizon_removes_replays_on_a_stream(spark, sf01, scratch):
+    from tidewater.operators import cdc as cdc_ops
+    from tidewater.sources import tables
+    from tidewater.streaming import runner
+
+    stream = tables.stream_table(spark, sf01, "cdc_envelopes")
+    decoded = cdc_ops.decode(stream, dedupe="position", replay_horizon="1 hour")
+    runner.to_files(decoded.select("db", "table_name", "op", "file", "pos", "row"), f"{scratch}/o", f"{scratch}/c")
+    got = Counter(tuple(r) for r in spark.read.parquet(f"{scratch}/o").collect())
+    want = Counter(
+        tuple(r) for r in cdc_plans.cdc_envelope_decode(spark, sf01).select("db", "table_name", "op", "file", "pos", "row").collect()
+    )
+    assert got == want

@@ -35,7 +35,7 @@ ROW_KIND = "row_kind"
 ORDER = "__order"
 
 
-def decode(envelopes: DataFrame, dedupe: str = "text") -> DataFrame:
+def decode(envelopes: DataFrame, dedupe: str = "text", replay_horizon: str | None = None) -> DataFrame:
     """Typed change rows from raw envelopes.
 
     Tombstones and schema changes are dropped.  Replays (an envelope text seen before)
@@ -43,6 +43,11 @@ def decode(envelopes: DataFrame, dedupe: str = "text") -> DataFrame:
     ``dedupe="position"`` compares the log position plus a 64-bit hash of the text,
     which keeps streaming state small; ``"none"`` keeps replays (for consumers that are
     idempotent anyway).  Images stay JSON text (``before``, ``after``).
+
+    On a stream, ``replay_horizon`` (e.g. ``"1 hour"``) bounds the replay-removal state:
+    a change is remembered until the capture time passes its own by that much, so a
+    replay must arrive within the horizon to be recognised.  Without it every position
+    is remembered for the life of the query.
     """
     live = envelopes.where(F.col("envelope").isNotNull())
     parsed = live.select("*", F.from_json("envelope", ENVELOPE_SCHEMA).alias("__e"))
@@ -62,7 +67,14 @@ def decode(envelopes: DataFrame, dedupe: str = "text") -> DataFrame:
     if dedupe == "text":
         out = out.dropDuplicates(["envelope"])
     elif dedupe == "position":
-        out = out.withColumn("__h", F.xxhash64("envelope")).dropDuplicates(["file", "pos", "row", "__h"]).drop("__h")
+        out = out.withColumn("__h", F.xxhash64("envelope"))
+        if replay_horizon and out.isStreaming:
+            out = out.withWatermark("captured_at", replay_horizon).dropDuplicatesWithinWatermark(
+                ["file", "pos", "row", "__h"]
+            )
+        else:
+            out = out.dropDuplicates(["file", "pos", "row", "__h"])
+        out = out.drop("__h")
     return out
 
 
