@@ -147,3 +147,24 @@ def test_stream_bucketed_text(spark, scratch):
         q.stop()
     back = sorted(tuple(r) for r in files.read_bucketed_text(spark, f"{scratch}/out").collect())
     assert back == [("2026-10-05--13", "a"), ("2026-10-05--13", "b")]
+
+
+def test_jobs_write_to_a_configured_jdbc_target(spark, sf01):
+    from tidewater.plans import lines
+
+    url = derby("jobs")
+    jdbc.execute(spark, url, "CREATE TABLE ws (id VARCHAR(100), ts BIGINT, vc INT)", OPTIONS)
+    spark.conf.set("spark.tidewater.jdbc.url", url)
+    spark.conf.set("spark.tidewater.jdbc.driver", OPTIONS["driver"])
+    try:
+        handed = lines.sensor_readings_jdbc_insert(spark, sf01)
+        assert jdbc.read_table(spark, url, "ws", OPTIONS).count() == handed.count()
+        keyed = derby("merge-job")
+        jdbc.execute(spark, keyed, "CREATE TABLE ws (id VARCHAR(100) PRIMARY KEY, ts BIGINT, vc INT)", OPTIONS)
+        spark.conf.set("spark.tidewater.jdbc.url", keyed)
+        merged = sorted(tuple(r) for r in lines.sensor_ws_merge(spark, sf01).collect())
+        again = sorted(tuple(r) for r in lines.sensor_ws_merge(spark, sf01).collect())
+        assert merged == again and len(merged) == handed.select("id").distinct().count()
+    finally:
+        spark.conf.unset("spark.tidewater.jdbc.url")
+        spark.conf.unset("spark.tidewater.jdbc.driver")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidewater.operators import combine, ingest, transforms
 from tidewater.operators import windows as win
 from tidewater.session import work_dir
-from tidewater.sinks import custom, files
+from tidewater.sinks import custom, files, jdbc
 from tidewater.sinks import topics as topic_sink
 from tidewater.sources import tables
 from tidewater.streaming import runner
@@ -110,12 +110,40 @@ def union_all(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+JDBC_SETTINGS = "spark.tidewater.jdbc."
+WS_TABLE = "ws"
+
+
+def jdbc_target(spark: SparkSession) -> tuple[str, dict[str, str]] | None:
+    """The JDBC URL and connection options from session settings ``spark.tidewater.jdbc.*``.
+
+    ``url`` names the database; ``user``, ``password`` and ``driver`` become connection
+    options.  Credentials therefore come from the job's configuration, not from code.
+    """
+    url = spark.conf.get(JDBC_SETTINGS + "url", None)
+    if not url:
+        return None
+    options = {}
+    for name in ("user", "password", "driver"):
+        value = spark.conf.get(JDBC_SETTINGS + name, None)
+        if value:
+            options[name] = value
+    return url, options
+
+
 def sensor_readings_jdbc_insert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The readings handed to the ``ws`` table: one per valid line, repeats kept.
+    """Valid landed readings appended to the ``ws`` table in batches of 100; returns the rows handed over.
 
-    :func:`tidewater.sinks.jdbc.append_rows` performs the batched, retried insert.
+    When a JDBC target is configured (:func:`jdbc_target`) the rows are inserted with
+    :func:`tidewater.sinks.jdbc.append_rows`; a key violation fails the job and is
+    reported, not hidden.  Without a target the job only returns the rows it would hand.
     """
-    return _valid(spark, data_dir, [])
+    rows = _valid(spark, data_dir, [])
+    target = jdbc_target(spark)
+    if target:
+        url, options = target
+        jdbc.append_rows(rows, url, WS_TABLE, options)
+    return rows
 
 
 def sensor_window_sum_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,9 +178,21 @@ def merge_by_key(current: DataFrame, staged: DataFrame, key: str, fields: list[s
 
 
 def sensor_ws_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``ws`` after upserting each sensor's latest valid landed reading."""
+    """``ws`` after upserting each sensor's latest valid landed reading.
+
+    The latest reading per sensor is staged, then merged by id.  With a JDBC target
+    configured (:func:`jdbc_target`) the staged rows go to a staging table and one
+    ``MERGE`` statement applies them (:func:`tidewater.sinks.jdbc.merge_rows`), and the
+    table is read back; otherwise the merge runs in Spark against ``ws_rows``.  Either
+    way a retry with the same input leaves the table unchanged.
+    """
     staged = latest_per_key(_valid(spark, data_dir, ["landed_at", "file_name", "line_no"]), "id",
                             ["landed_at", "file_name", "line_no"], ["ts", "vc"])
+    target = jdbc_target(spark)
+    if target:
+        url, options = target
+        jdbc.merge_rows(spark, staged, url, WS_TABLE, "id", ["ts", "vc"], options)
+        return jdbc.read_table(spark, url, WS_TABLE, options).select("id", "ts", "vc")
     current = tables.read_table(spark, data_dir, "ws_rows")
     return merge_by_key(current, staged, "id", ["ts", "vc"])
 
