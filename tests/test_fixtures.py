@@ -306,3 +306,30 @@ def test_upsert_messages(spark, tag_changes):
         (6, 1, {"id": 4}, {"id": 4, "tags": "c"}),
     ]
     assert sum(1 for g in got if g[3] is not None) == 5
+
+
+def test_parse_can_fail_on_the_first_bad_line(spark):
+    good = spark.createDataFrame([("s1,1,2",)], "value string")
+    assert ingest.valid_readings(good, [], on_invalid="fail").count() == 1
+    bad = spark.createDataFrame([("s1,1,2",), ("s1, 1,2",)], "value string")
+    with pytest.raises(Exception, match="invalid sensor line"):
+        ingest.valid_readings(bad, [], on_invalid="fail").collect()
+
+
+def test_sessions_can_fail_on_a_non_positive_gap(spark):
+    from tidewater.operators import windows as win
+
+    df = readings(spark, [("s1", 1, 2), ("s1", 2, 0)])
+    ok, _ = win.split_by_gap(df, F.col("vc"), on_invalid="fail")
+    with pytest.raises(Exception, match="session gap must be positive"):
+        ok.collect()
+
+
+def test_record_id_header(spark):
+    from tidewater.sinks import topics
+
+    lines = spark.createDataFrame([("f", 1, "s1,1,2"), ("f", 2, "")], "file_name string, line_no int, value string")
+    msgs = topics.messages(lines, "t", F.col("value"), carry=["file_name", "line_no"])
+    out = topics.with_record_id(msgs, ["file_name", "line_no"]).collect()
+    ids = [r.headers[0].value for r in out]
+    assert len(set(ids)) == 2 and all(r.headers[0].key == "record-id" for r in out)

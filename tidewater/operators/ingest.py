@@ -14,9 +14,16 @@ def parse_lines(lines: DataFrame, keep: list[str], value: str = "value") -> Data
     return lines.select(*keep, *[c.alias(n) for n, c in cols.items()])
 
 
-def valid_readings(lines: DataFrame, keep: list[str], value: str = "value") -> DataFrame:
-    """The typed readings of valid lines, with the ``keep`` columns in front."""
-    parsed = parse_lines(lines, keep, value)
+def valid_readings(lines: DataFrame, keep: list[str], value: str = "value", on_invalid: str = "skip") -> DataFrame:
+    """The typed readings of valid lines, with the ``keep`` columns in front.
+
+    ``on_invalid="skip"`` leaves invalid lines out (see :func:`rejected_lines` for the
+    quarantine); ``"fail"`` stops the job at the first invalid line, naming it.
+    """
+    parsed = parse_lines(lines, keep + ([] if value in keep else [value]), value)
+    if on_invalid == "fail":
+        problem = F.concat(F.lit("invalid sensor line ("), F.col("reason"), F.lit("): "), F.col(value))
+        parsed = parsed.withColumn("reason", F.when(F.col("reason").isNotNull(), F.raise_error(problem)))
     return parsed.where(F.col("reason").isNull()).select(*keep, "id", "ts", "vc")
 
 

@@ -152,9 +152,15 @@ def _constant_gap_session_ids(
     return out.withColumn("__sid", sid).drop("__k", "__c", "__f", "__l", "__ff", "__before")
 
 
-def split_by_gap(df: DataFrame, gap: Column) -> tuple[DataFrame, DataFrame]:
-    """Rows with a positive gap, and the others (null or zero or negative gap) as rejects."""
+def split_by_gap(df: DataFrame, gap: Column, on_invalid: str = "report") -> tuple[DataFrame, DataFrame]:
+    """Rows with a positive gap, and the others (null, zero or negative gap) as rejects.
+
+    With ``on_invalid="fail"`` a row without a positive gap stops the job instead.
+    """
     ok = gap.isNotNull() & (gap > 0)
+    if on_invalid == "fail":
+        problem = F.concat(F.lit("session gap must be positive, got "), F.coalesce(gap.cast("string"), F.lit("null")))
+        return df.where(F.when(ok, F.lit(True)).otherwise(F.raise_error(problem))), df.where(F.lit(False))
     return df.where(ok), df.where(~ok | gap.isNull())
 
 

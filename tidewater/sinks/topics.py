@@ -35,6 +35,16 @@ def messages(
     )
 
 
+def with_record_id(msgs: DataFrame, id_columns: list[str], header: str = "record-id") -> DataFrame:
+    """Add a ``headers`` column carrying a stable id of each record's source row.
+
+    Spark's Kafka sink is at-least-once; consumers of non-upsert topics can drop
+    repeats after a restart by this header.  The id is a 64-bit hash of ``id_columns``.
+    """
+    rid = F.encode(F.xxhash64(*[F.col(c) for c in id_columns]).cast("string"), "UTF-8")
+    return msgs.withColumn("headers", F.array(F.struct(F.lit(header).alias("key"), rid.alias("value"))))
+
+
 def key_before_comma(value: Column) -> Column:
     """The text before the first comma, or the whole text when it has none."""
     return F.substring_index(value, ",", 1)
@@ -46,8 +56,8 @@ def in_key_order(df: DataFrame, key: Column, order: list[Column]) -> DataFrame:
 
 
 def write_batch(batch: DataFrame, target: TopicTarget, batch_id: int | None = None) -> None:
-    """Deliver a batch of messages (``key``, ``value``, ``topic``) to the target."""
-    cols = batch.select("key", "value", "topic")
+    """Deliver a batch of messages (``key``, ``value``, ``topic``, optional ``headers``) to the target."""
+    cols = batch.select("key", "value", "topic", *(["headers"] if "headers" in batch.columns else []))
     if target.bootstrap_servers:
         cols.write.format("kafka").option("kafka.bootstrap.servers", target.bootstrap_servers).save()
     else:
