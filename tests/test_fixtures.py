@@ -30,13 +30,13 @@ def rows(df, *cols):
 
 # --- words ---------------------------------------------------------------------------
 
-WORDS = ["hello flink", "hello world", "hello spark", "hello java", "hello atguigu"]
+WORDS = ["hello river", "hello world", "hello spark", "hello pump", "hello gauge"]
 
 
 def test_word_totals(spark):
     lines = spark.createDataFrame([(w,) for w in WORDS], "value string")
     got = dict(words.word_totals(words.tokenize(lines, [])).collect())
-    assert got == {"hello": 5, "flink": 1, "world": 1, "spark": 1, "java": 1, "atguigu": 1}
+    assert got == {"hello": 5, "river": 1, "world": 1, "spark": 1, "pump": 1, "gauge": 1}
 
 
 def test_running_word_counts(spark):
