@@ -143,8 +143,12 @@ def capture(
     return cdc.snapshot_changes(snapshot, fields).unionByName(typed.select(*cols))
 
 
-def tags_capture(spark: SparkSession, data_dir: str, stream: bool = False) -> DataFrame:
-    """``shop.tags`` snapshot rows and changes, as a batch frame or as a stream of both files."""
+def tags_capture(spark: SparkSession, data_dir: str, stream: bool = False, dedupe: str | None = None) -> DataFrame:
+    """``shop.tags`` snapshot rows and changes, as a batch frame or as a stream of both files.
+
+    Replays are removed by text on batch input and by log position on streams, unless
+    ``dedupe`` says otherwise (``"none"`` for consumers that converge on replays).
+    """
     if stream:
         snapshot = tables.stream_table(spark, data_dir, "tag_snapshot")
         envelopes = tables.stream_table(spark, data_dir, "cdc_envelopes")
@@ -153,7 +157,7 @@ def tags_capture(spark: SparkSession, data_dir: str, stream: bool = False) -> Da
         envelopes = _envelopes(spark, data_dir)
     return capture(
         snapshot, envelopes, DATABASES, CAPTURED_TABLES, cdc.TABLE_SCHEMAS["shop.tags"], TAG_FIELDS,
-        dedupe="position" if stream else "text",
+        dedupe=dedupe or ("position" if stream else "text"),
     )
 
 
@@ -191,7 +195,7 @@ def cdc_current_tags_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     are appended per batch id; the current result is each key's row from its latest
     batch.  Replays need no removal here: they repeat a position already applied.
     """
-    stream = tags_capture(spark, data_dir, stream=True)
+    stream = tags_capture(spark, data_dir, stream=True, dedupe="none")
     log = cdc.changelog(stream, TAG_FIELDS)
     state = cdc.last_per_key(log, "id", TAG_FIELDS)
     base = work_dir(spark, "cdc_current_tags_stream")
