@@ -185,3 +185,31 @@ def test_replay_horizon_removes_replays_on_a_stream(spark, sf01, scratch):
         tuple(r) for r in cdc_plans.cdc_envelope_decode(spark, sf01).select("db", "table_name", "op", "file", "pos", "row").collect()
     )
     assert got == want
+
+
+def test_stream_stream_join_keeps_all_history(spark, sf01, scratch):
+    from tidewater.operators import combine
+    from tidewater.plans import readings
+    from tidewater.sources import tables
+    from tidewater.streaming import runner
+
+    left = tables.stream_table(spark, sf01, "sensor_readings").select("seq", "id", "vc")
+    right = tables.stream_table(spark, sf01, "sensor_marks").select("mark_id", "id", "label", "n")
+    joined = combine.keyed_join(left, right, "id").select("seq", "id", "vc", "mark_id", "label", "n")
+    runner.to_files(joined, f"{scratch}/o", f"{scratch}/c")
+    got = Counter(tuple(r) for r in spark.read.parquet(f"{scratch}/o").collect())
+    assert got == Counter(tuple(r) for r in readings.stream_join(spark, sf01).collect())
+
+
+def test_time_bounded_stream_join(spark, scratch):
+    import datetime as dt
+
+    from tidewater.operators import combine
+
+    t0 = dt.datetime(2026, 10, 5, tzinfo=dt.timezone.utc)
+    left = spark.createDataFrame(
+        [("s1", 1, t0), ("s1", 2, t0 + dt.timedelta(hours=3)), (None, 3, t0)], "id string, seq int, t timestamp"
+    )
+    right = spark.createDataFrame([("s1", 10, t0 + dt.timedelta(minutes=30))], "id string, mark_id int, marked_at timestamp")
+    out = combine.keyed_join(left, right, "id", time_bound=("t", "marked_at", "1 hour", "1 hour"))
+    assert sorted((r.seq, r.mark_id) for r in out.collect()) == [(1, 10)]

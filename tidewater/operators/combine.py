@@ -35,6 +35,7 @@ def keyed_join(
     salt_buckets: int = 0,
     salt_from: list[str] | None = None,
     max_hot_keys: int = 64,
+    time_bound: tuple[str, str, str, str] | None = None,
 ) -> DataFrame:
     """Inner equi-join on ``key`` (null keys match nothing), every matching pair once.
 
@@ -44,7 +45,23 @@ def keyed_join(
     salt value.  Other keys join unsalted.  This keeps a key that holds a third of the
     left rows from landing on one task; on streams, or with ``salt_buckets == 0``, the
     plain join is used and adaptive execution's skew handling applies.
+
+    Between two streams the join keeps all history of both sides, so every pair is
+    found whatever the arrival order.  ``time_bound=(left_time, right_time, delay,
+    within)`` bounds that state instead: both sides get a watermark of ``delay`` and
+    only pairs whose times lie within ``within`` of each other are joined.
     """
+    if time_bound is not None:
+        lt, rt, delay, within = time_bound
+        lw, rw = left.withWatermark(lt, delay).alias("__l"), right.withWatermark(rt, delay).alias("__r")
+        cond = (
+            (F.col(f"__l.{key}") == F.col(f"__r.{key}"))
+            & (F.col(f"__r.{rt}") >= F.col(f"__l.{lt}") - F.expr(f"INTERVAL {within}"))
+            & (F.col(f"__r.{rt}") <= F.col(f"__l.{lt}") + F.expr(f"INTERVAL {within}"))
+        )
+        left_cols = [F.col(f"__l.{c}") for c in left.columns if c != key]
+        right_cols = [F.col(f"__r.{c}") for c in right.columns if c != key]
+        return lw.join(rw, cond, "inner").select(F.col(f"__l.{key}").alias(key), *left_cols, *right_cols)
     if salt_buckets <= 0 or left.isStreaming or right.isStreaming:
         return left.join(right, key, "inner")
     hot = F.broadcast(hot_keys(left, key, max_hot_keys))
