@@ -51,6 +51,7 @@ CASES = [
     (cdc.cdc_current_tags, cdc.CDC_CURRENT_TAGS_SQL),
     (cdc.cdc_current_ws, cdc.CDC_CURRENT_WS_SQL),
     (cdc.cdc_current_tags_stream, cdc.CDC_CURRENT_TAGS_STREAM_SQL),
+    (cdc.cdc_current_ws_stream, cdc.CDC_CURRENT_WS_STREAM_SQL),
     (cdc.cdc_resumable_capture, cdc.CDC_RESUMABLE_CAPTURE_SQL),
     (words.tokenize_lines, words.TOKENIZE_LINES_SQL),
 ]

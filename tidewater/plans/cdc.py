@@ -105,6 +105,25 @@ WITH ch AS (
 )
 SELECT id, l.ts AS ts, l.vc AS vc FROM last WHERE l.p
 """
+CDC_CURRENT_WS_STREAM_SQL = f"""
+WITH ch AS (
+  SELECT op, file, pos, "row",
+         json_extract_string(before, '$.id') AS before_id,
+         json_extract_string(after, '$.id') AS after_id,
+         CAST(json_extract(before, '$.ts') AS BIGINT) AS before_ts,
+         CAST(json_extract(before, '$.vc') AS INTEGER) AS before_vc,
+         CAST(json_extract(after, '$.ts') AS BIGINT) AS ts,
+         CAST(json_extract(after, '$.vc') AS INTEGER) AS vc
+  FROM ({_DECODED_SQL}) WHERE db = 'shop' AND table_name = 'ws'
+), ev AS (
+  SELECT after_id AS id, (file, pos, "row", 1) AS o, false AS gone, ts, vc FROM ch WHERE op IN ('r', 'c', 'u')
+  UNION ALL
+  SELECT before_id, (file, pos, "row", 0), true, before_ts, before_vc FROM ch WHERE op IN ('d', 'u')
+), last AS (
+  SELECT id, arg_max({{'g': gone, 'ts': ts, 'vc': vc}}, o) AS l FROM ev GROUP BY id
+)
+SELECT id, l.ts AS ts, l.vc AS vc, l.g AS deleted FROM last
+"""
 CDC_RESUMABLE_CAPTURE_SQL = CDC_SNAPSHOT_AND_CHANGES_SQL
 
 
@@ -196,14 +215,26 @@ def cdc_current_tags_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     batch.  Replays need no removal here: they repeat a position already applied.
     """
     stream = tags_capture(spark, data_dir, stream=True, dedupe="none")
-    log = cdc.changelog(stream, TAG_FIELDS)
-    state = cdc.last_per_key(log, "id", TAG_FIELDS)
-    base = work_dir(spark, "cdc_current_tags_stream")
+    return current_state_stream(spark, cdc.changelog(stream, TAG_FIELDS), "id", TAG_FIELDS, "cdc_current_tags_stream")
+
+
+def current_state_stream(spark: SparkSession, log: DataFrame, key: str, fields: list[str], name: str) -> DataFrame:
+    """Run a changelog stream into per-key current state; returns the final state with ``deleted``."""
+    state = cdc.last_per_key(log, key, fields)
+    base = work_dir(spark, name)
     out = f"{base}/updates"
     runner.each_batch(
         state, lambda batch, batch_id: runner.overwrite_batch(batch, out, batch_id), f"{base}/checkpoint", "update"
     )
-    return latest_updates(spark.read.parquet(out), "id", ["tags", "deleted"])
+    return latest_updates(spark.read.parquet(out), key, [f for f in fields if f != key] + ["deleted"])
+
+
+def cdc_current_ws_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``shop.ws`` maintained from its change feed by a streaming aggregation, deleted ids flagged."""
+    envelopes = tables.stream_table(spark, data_dir, "cdc_envelopes")
+    changes = cdc.decode(envelopes, dedupe="none").where((F.col("db") == "shop") & (F.col("table_name") == "ws"))
+    typed = cdc.typed_changes(changes, cdc.TABLE_SCHEMAS["shop.ws"])
+    return current_state_stream(spark, cdc.changelog(typed, WS_FIELDS), "id", WS_FIELDS, "cdc_current_ws_stream")
 
 
 def latest_updates(updates: DataFrame, key: str, fields: list[str]) -> DataFrame:
