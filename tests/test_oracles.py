@@ -22,6 +22,7 @@ CASES = [
     (readings.partition_custom, readings.PARTITION_CUSTOM_SQL),
     (windows.sensor_daily_reduce, windows.SENSOR_DAILY_REDUCE_SQL),
     (windows.sensor_window_reduce, windows.SENSOR_WINDOW_REDUCE_SQL),
+    (windows.sensor_window_reduce_stream, windows.SENSOR_WINDOW_REDUCE_SQL),
     (windows.sensor_window_sum, windows.SENSOR_WINDOW_SUM_SQL),
     (windows.sensor_window_contents, windows.SENSOR_WINDOW_CONTENTS_SQL),
     (windows.sliding_window, windows.SLIDING_WINDOW_SQL),

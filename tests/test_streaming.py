@@ -213,3 +213,23 @@ def test_time_bounded_stream_join(spark, scratch):
     right = spark.createDataFrame([("s1", 10, t0 + dt.timedelta(minutes=30))], "id string, mark_id int, marked_at timestamp")
     out = combine.keyed_join(left, right, "id", time_bound=("t", "marked_at", "1 hour", "1 hour"))
     assert sorted((r.seq, r.mark_id) for r in out.collect()) == [(1, 10)]
+
+
+def test_window_stream_equals_batch_across_micro_batches(spark, sf01, scratch):
+    from tidewater.plans import windows
+
+    src = spark.read.parquet(f"{sf01}/sensor_readings.parquet")
+    data = f"{scratch}/data"
+    cuts = src.approxQuantile("seq", [1 / 3, 2 / 3], 0.0)
+    bounds = [None] + cuts + [None]
+    for lo, hi in zip(bounds, bounds[1:]):
+        part = src
+        if lo is not None:
+            part = part.where(F.col("seq") > lo)
+        if hi is not None:
+            part = part.where(F.col("seq") <= hi)
+        part.coalesce(1).write.mode("append").parquet(f"{data}/sensor_readings.parquet")
+    streamed = windows.sensor_window_reduce_stream(spark, data, files_per_trigger=1)
+    assert Counter(tuple(r) for r in streamed.collect()) == Counter(
+        tuple(r) for r in windows.sensor_window_reduce(spark, sf01).collect()
+    )

@@ -473,3 +473,31 @@ def sensor_sliding_count_window_stream(
     """The last 5 readings fired every 2nd reading, by a stateful stream; equals the batch job."""
     out = _count_windows_stream(spark, data_dir, "sensor_sliding_count_window_stream", 5, 2, files_per_trigger)
     return out.select("id", "rn", "row_count", "vc_sum", "last_seq")
+
+
+def sensor_window_reduce_stream(
+    spark: SparkSession, data_dir: str, delay: str = "1 minute", files_per_trigger: int | None = None
+) -> DataFrame:
+    """5-second arrival windows per sensor kept by a streaming aggregation with a watermark.
+
+    Each micro-batch emits the windows it changed (update mode); the watermark, ``delay``
+    behind the latest arrival, lets Spark drop the state of closed windows, and readings
+    that arrive more than ``delay`` late are left out, as a watermark defines.  The
+    final value of a window is its latest update, equal to :func:`sensor_window_reduce`
+    when no reading is that late.
+    """
+    from tidewater.session import work_dir
+    from tidewater.streaming import runner
+
+    stream = tables.stream_table(spark, data_dir, "sensor_readings", files_per_trigger)
+    windowed = window_reduce(stream.withWatermark("arrived_at", delay))
+    base = work_dir(spark, "sensor_window_reduce_stream")
+    out = f"{base}/updates"
+    runner.each_batch(
+        windowed, lambda batch, batch_id: runner.overwrite_batch(batch, out, batch_id), f"{base}/checkpoint", "update"
+    )
+    updates = spark.read.parquet(out)
+    last = F.max_by(F.struct("window_end", "ts", "vc_sum", "row_count"), F.col("batch_id"))
+    return updates.groupBy("id", "window_start").agg(last.alias("__l")).select(
+        "id", "window_start", "__l.window_end", "__l.ts", "__l.vc_sum", "__l.row_count"
+    )
