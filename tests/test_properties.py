@@ -118,3 +118,57 @@ def test_count_windows(spark, data, chunk):
     df = frame(spark, data)
     assert {tuple(r) for r in windows.reading_count_windows(df, 5, chunk).collect()} == tumbling
     assert {tuple(r) for r in windows.reading_sliding_count_windows(df, 5, 2, chunk).collect()} == sliding
+
+
+text_lines = st.lists(
+    st.text(alphabet=st.sampled_from(["a", "b", " ", "\t", "\r", "\u00e9", "e", "\u0301", "\ufeff", ","]), max_size=8),
+    min_size=1,
+    max_size=12,
+)
+
+
+def python_tokens(line):
+    if line == "":
+        return [""]
+    trimmed = line.rstrip(" ")
+    return [] if trimmed == "" else trimmed.split(" ")
+
+
+@SETTINGS
+@given(lines=text_lines)
+def test_tokens_and_running_counts_match_python(spark, lines):
+    from collections import Counter
+
+    from tidewater.operators import words
+
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(lines)], "n int, value string")
+    toks = words.tokenize(df, ["n"])
+    got = sorted((r.n, r.pos, r.word) for r in toks.collect())
+    want = sorted((i, p, w) for i, v in enumerate(lines) for p, w in enumerate(python_tokens(v)))
+    assert got == want
+    counts = Counter(w for v in lines for w in python_tokens(v))
+    running = Counter((r.word, r.cnt) for r in words.running_word_counts(toks, piece=2).collect())
+    assert running == Counter((w, i) for w, c in counts.items() for i in range(1, c + 1))
+
+
+@SETTINGS
+@given(lines=text_lines, trailing=st.booleans())
+def test_landed_file_lines_match_python(spark, lines, trailing):
+    import os
+    import tempfile
+
+    from tidewater.sources import landing
+
+    root = tempfile.mkdtemp(prefix="tidewater-test-")
+    os.makedirs(f"{root}/d1/x")
+    body = "\n".join(lines) + ("\n" if trailing else "")
+    with open(f"{root}/d1/x/f.txt", "wb") as fh:
+        fh.write(body.encode("utf-8"))
+    got = sorted((r.line_no, r.value) for r in landing.read_landed_lines(spark, root).collect())
+    want_lines = body.split("\n")
+    if body.endswith("\n"):
+        want_lines = want_lines[:-1]
+    if body == "":
+        want_lines = []
+    assert got == sorted(enumerate(want_lines, start=1))
+    assert {r.file_name for r in landing.read_landed_lines(spark, root).collect()} <= {"x/f.txt"}
