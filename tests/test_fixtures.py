@@ -333,3 +333,26 @@ def test_record_id_header(spark):
     out = topics.with_record_id(msgs, ["file_name", "line_no"]).collect()
     ids = [r.headers[0].value for r in out]
     assert len(set(ids)) == 2 and all(r.headers[0].key == "record-id" for r in out)
+
+
+def test_process_windows_sees_each_window_whole(spark):
+    import pandas as pd
+
+    from tidewater.operators import windows as win
+
+    def report(pdf: pd.DataFrame) -> pd.DataFrame:
+        rows = pdf.sort_values("seq")
+        return pd.DataFrame(
+            {
+                "id": [rows["id"].iloc[0]],
+                "start": [int(rows["window_start"].iloc[0].timestamp())],
+                "n": [len(rows)],
+                "seqs": [",".join(str(s) for s in rows["seq"])],
+            }
+        )
+
+    out = win.process_windows(readings(spark, TIMED), ["id"], "arrived_at", "10 seconds", report,
+                              "id string, start long, n long, seqs string")
+    assert rows(out, "id", "start", "n", "seqs") == [
+        ("s1", 0, 3, "1,3,4"), ("s1", 10, 2, "5,6"), ("s1", 20, 1, "7"), ("s2", 0, 1, "2"),
+    ]

@@ -217,3 +217,29 @@ def sliding_count_windows(
         *aggs,
     )
     return out.where(F.col("__top") == F.col("rn")).drop("__top")
+
+
+def process_windows(
+    df: DataFrame,
+    keys: list[str],
+    time: Column | str,
+    size: str,
+    fn,
+    schema: str,
+    slide: str | None = None,
+) -> DataFrame:
+    """Run ``fn(pdf)`` on all rows of each key's time window at once (a window process function).
+
+    ``pdf`` is a pandas frame of the window's rows with ``window_start`` and
+    ``window_end`` columns added; ``fn`` returns a frame matching ``schema``.  A window's
+    rows are handed over together, so they are held by one task: prefer the aggregate
+    forms (:func:`time_windows`) when the result is an aggregate.
+    """
+    from tidewater.session import ship_package
+
+    ship_package(df.sparkSession)
+    w = F.window(_col(time), size, slide) if slide else F.window(_col(time), size)
+    staged = df.withColumn("__w", w).select(
+        "*", F.col("__w.start").alias(WINDOW_START), F.col("__w.end").alias(WINDOW_END)
+    ).drop("__w")
+    return staged.groupBy(*[F.col(k) for k in keys], F.col(WINDOW_START)).applyInPandas(fn, schema)
