@@ -233,3 +233,19 @@ def test_window_stream_equals_batch_across_micro_batches(spark, sf01, scratch):
     assert Counter(tuple(r) for r in streamed.collect()) == Counter(
         tuple(r) for r in windows.sensor_window_reduce(spark, sf01).collect()
     )
+
+
+def test_continuous_capture_stops_and_resumes(spark, sf01, scratch):
+    out, ckpt = f"{scratch}/out", f"{scratch}/ckpt"
+    query = cdc_plans.start_capture(spark, sf01, out, ckpt, interval="1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    query = cdc_plans.start_capture(spark, sf01, out, ckpt, interval="1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = Counter(tuple(r) for r in cdc_plans.read_capture(spark, out).collect())
+    assert got == Counter(tuple(r) for r in cdc_plans.cdc_snapshot_and_changes(spark, sf01).collect())

@@ -260,6 +260,23 @@ def run_capture(spark: SparkSession, data_dir: str, out: str, checkpoint: str) -
     runner.to_files(tags_capture(spark, data_dir, stream=True), out, checkpoint)
 
 
+def start_capture(spark: SparkSession, data_dir: str, out: str, checkpoint: str, interval: str = CHECKPOINT_INTERVAL):
+    """Start the capture as a long-running query that commits a micro-batch every ``interval``.
+
+    Each trigger records the source position and the replay-removal state in the
+    checkpoint before the file sink commits, so stopping the returned query at any point
+    and starting it again with the same folders neither loses nor repeats a row.
+    """
+    return (
+        tags_capture(spark, data_dir, stream=True)
+        .writeStream.format("parquet")
+        .option("path", out)
+        .option("checkpointLocation", checkpoint)
+        .trigger(processingTime=interval)
+        .start()
+    )
+
+
 def read_capture(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.parquet(out).orderBy(cdc.change_order())
 
