@@ -125,13 +125,13 @@ def test_union_and_co_map(spark):
     assert sorted(r.x for r in merged.collect()) == ["1", "2", "3", "a", "b", "c"]
 
 
-@pytest.mark.parametrize("salt", [0, 4])
-def test_keyed_join_pairs(spark, salt):
+@pytest.mark.parametrize("salt,per_salt", [(0, 2_000_000), (4, 2_000_000), (1, 1)])
+def test_keyed_join_pairs(spark, salt, per_salt):
     left = spark.createDataFrame([(1, "a1"), (1, "a2"), (2, "b"), (3, "c"), (None, "z")], "id int, a string")
     right = spark.createDataFrame(
         [(1, "aa1", 1), (1, "aa2", 2), (2, "bb", 1), (3, "cc", 1), (None, "zz", 0)], "id int, b string, n int"
     )
-    out = combine.keyed_join(left, right, "id", salt_buckets=salt, salt_from=["a"], max_hot_keys=2)
+    out = combine.keyed_join(left, right, "id", salt_buckets=salt, salt_from=["a"], max_hot_keys=2, rows_per_salt=per_salt)
     assert rows(out, "a", "b") == [("a1", "aa1"), ("a1", "aa2"), ("a2", "aa1"), ("a2", "aa2"), ("b", "bb"), ("c", "cc")]
 
 

@@ -25,7 +25,7 @@ def hot_keys(df: DataFrame, key: str, max_keys: int = 64) -> DataFrame:
     """
     total = df.agg(F.count(F.lit(1))).scalar()
     counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
-    return counts.where(F.col("__n") * F.lit(max_keys) > total).select(key, F.lit(True).alias("__hot"))
+    return counts.where(F.col("__n") * F.lit(max_keys) > total).select(key, F.lit(True).alias("__hot"), "__n")
 
 
 def keyed_join(
@@ -36,13 +36,15 @@ def keyed_join(
     salt_from: list[str] | None = None,
     max_hot_keys: int = 64,
     time_bound: tuple[str, str, str, str] | None = None,
+    rows_per_salt: int = 2_000_000,
 ) -> DataFrame:
     """Inner equi-join on ``key`` (null keys match nothing), every matching pair once.
 
     With ``salt_buckets > 0`` the left side's hot keys (see :func:`hot_keys`) are split
-    over that many salt values, hashed from the ``salt_from`` columns so that a retried
-    task salts identically, and the right side's rows of those keys are copied once per
-    salt value.  Other keys join unsalted.  This keeps a key that holds a third of the
+    over at least that many salt values, and over one per ``rows_per_salt`` left rows of
+    the key, so the split grows with the data.  Salts are hashed from the ``salt_from``
+    columns so that a retried task salts identically, and the right side's rows of those
+    keys are copied once per salt value.  Other keys join unsalted.  This keeps a key that holds a third of the
     left rows from landing on one task; on streams, or with ``salt_buckets == 0``, the
     plain join is used and adaptive execution's skew handling applies.
 
@@ -64,15 +66,16 @@ def keyed_join(
         return lw.join(rw, cond, "inner").select(F.col(f"__l.{key}").alias(key), *left_cols, *right_cols)
     if salt_buckets <= 0 or left.isStreaming or right.isStreaming:
         return left.join(right, key, "inner")
-    hot = F.broadcast(hot_keys(left, key, max_hot_keys))
+    salts = F.greatest(F.lit(salt_buckets).cast("bigint"), F.ceil(F.col("__n") / F.lit(rows_per_salt)).cast("bigint"))
+    hot = F.broadcast(hot_keys(left, key, max_hot_keys).select(key, "__hot", salts.alias("__salts")))
     cols = [F.col(c) for c in (salt_from or left.columns)]
     lsalted = left.join(hot, key, "left").withColumn(
         "__salt",
-        F.when(F.col("__hot"), F.pmod(F.xxhash64(*cols), F.lit(salt_buckets))).otherwise(F.lit(0)).cast("int"),
+        F.when(F.col("__hot"), F.pmod(F.xxhash64(*cols), F.col("__salts"))).otherwise(F.lit(0)).cast("bigint"),
     )
-    every = F.sequence(F.lit(0), F.lit(salt_buckets - 1))
+    every = F.sequence(F.lit(0).cast("bigint"), F.col("__salts") - 1)
     rsalted = right.join(hot, key, "left").withColumn(
-        "__salt", F.explode(F.when(F.col("__hot"), every).otherwise(F.array(F.lit(0))))
+        "__salt", F.explode(F.when(F.col("__hot"), every).otherwise(F.array(F.lit(0).cast("bigint"))))
     )
-    joined = lsalted.drop("__hot").join(rsalted.drop("__hot"), [key, "__salt"], "inner")
+    joined = lsalted.drop("__hot", "__salts").join(rsalted.drop("__hot", "__salts"), [key, "__salt"], "inner")
     return joined.drop("__salt")
