@@ -5,7 +5,7 @@ task, so a sensor holding a third of all readings would run on one core.  This m
 computes the same prefix aggregates in two levels instead:
 
 1. Rows are cut into *chunks*: contiguous ranges of the ordering value whose width is
-   chosen from the data (about ``rows_per_chunk`` rows of the whole table per chunk).
+   chosen from the data (about ``rows_per_chunk`` rows of the largest key per chunk).
    A key's rows are spread over as many chunks as its order values span.
 2. Within each ``(key, chunk)`` a window frame computes the local running aggregate.
 3. Each ``(key, chunk)`` is also reduced to one total row; a window over these totals
@@ -24,7 +24,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_ROWS_PER_CHUNK = 4_000_000
+DEFAULT_ROWS_PER_CHUNK = 10_000_000
 
 _KEY = "__rk"
 _CHUNK = "__rc"
@@ -71,17 +71,21 @@ def _col(expr: Column | str) -> Column:
     return F.col(expr) if isinstance(expr, str) else expr
 
 
-def chunk_column(df: DataFrame, order: Column, rows_per_chunk: int) -> Column:
+def chunk_column(df: DataFrame, order: Column, rows_per_chunk: int, key: Column | None = None) -> Column:
     """Chunk number of each row: equal-width ranges of the order value.
 
-    The lower bound and width come from one scalar subquery over the input (a single
-    aggregate of the order column), so nothing is collected to the driver.
+    The width is chosen so that the largest key (or the whole input when ``key`` is
+    None) has about ``rows_per_chunk`` rows per chunk: a hot key is split into many
+    chunks while the per-chunk totals stay few for every key.  The bounds come from one
+    scalar subquery (a grouped count, then a single aggregate), so nothing is collected
+    to the driver.
     """
-    stats = df.select(order.alias("o"))
-    chunks = F.greatest(F.lit(1), F.ceil(F.count("o") / F.lit(rows_per_chunk)))
-    span = F.max("o") - F.min("o")
-    bounds = stats.agg(
-        F.struct(F.min("o").alias("lo"), (F.call_function("div", span, chunks) + 1).alias("width"))
+    stats = df.select(order.alias("o"), (key if key is not None else F.lit(0)).alias("k"))
+    per_key = stats.groupBy("k").agg(F.count("o").alias("n"), F.min("o").alias("lo"), F.max("o").alias("hi"))
+    chunks = F.greatest(F.lit(1), F.ceil(F.max("n") / F.lit(rows_per_chunk)))
+    span = F.max("hi") - F.min("lo")
+    bounds = per_key.agg(
+        F.struct(F.min("lo").alias("lo"), (F.call_function("div", span, chunks) + 1).alias("width"))
     ).scalar()
     return F.call_function("div", order - bounds["lo"], bounds["width"])
 
@@ -113,7 +117,7 @@ def running(
         base = df
     else:
         base = df.withColumn(_KEY, F.struct(*[F.col(k) for k in keys])).withColumn(_ORDER, _col(order).cast("bigint"))
-        base = base.withColumn(_CHUNK, chunk_column(base, F.col(_ORDER), rows_per_chunk))
+        base = base.withColumn(_CHUNK, chunk_column(base, F.col(_ORDER), rows_per_chunk, F.col(_KEY)))
     sort = [F.col(_ORDER)] + [F.col(c) for c in (tiebreak or [])]
     local_w = Window.partitionBy(_KEY, _CHUNK).orderBy(*sort)
     upto = local_w.rowsBetween(Window.unboundedPreceding, 0)

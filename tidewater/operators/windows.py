@@ -126,7 +126,7 @@ def _constant_gap_session_ids(
     """
     k = F.struct(*[F.col(c) for c in keys])
     base = df.withColumn("__k", k)
-    base = base.withColumn("__c", run.chunk_column(base, F.col("__s"), rows_per_chunk))
+    base = base.withColumn("__c", run.chunk_column(base, F.col("__s"), rows_per_chunk, F.col("__k")))
     ties = [F.col(c) for c in (tiebreak or [])]
     w = Window.partitionBy("__k", "__c").orderBy(F.col("__s"), *ties)
     prev = F.lag("__s").over(w)
