@@ -172,3 +172,47 @@ def test_landed_file_lines_match_python(spark, lines, trailing):
         want_lines = []
     assert got == sorted(enumerate(want_lines, start=1))
     assert {r.file_name for r in landing.read_landed_lines(spark, root).collect()} <= {"x/f.txt"}
+
+
+change_ops = st.lists(
+    st.tuples(st.sampled_from(["c", "u", "d", "k"]), st.integers(1, 4), st.sampled_from(["a", "b", None])),
+    min_size=1,
+    max_size=15,
+)
+
+
+@SETTINGS
+@given(ops=change_ops, replay=st.booleans())
+def test_current_table_matches_a_replayed_log(spark, ops, replay):
+    """Random inserts, updates, key changes and deletes against a dict model of the table."""
+    from test_fixtures import at, envelope
+
+    from tidewater.operators import cdc as cdc_ops
+    from tidewater.plans import cdc as cdc_plans
+
+    table, changes, pos = {}, [], 0
+    for op, key, tags in ops:
+        pos += 1
+        if op == "c" and key not in table:
+            changes.append((pos, "c", None, {"id": key, "tags": tags}))
+            table[key] = tags
+        elif op == "u" and key in table:
+            changes.append((pos, "u", {"id": key, "tags": table[key]}, {"id": key, "tags": tags}))
+            table[key] = tags
+        elif op == "k" and key in table and key + 10 not in table:
+            changes.append((pos, "u", {"id": key, "tags": table[key]}, {"id": key + 10, "tags": table[key]}))
+            table[key + 10] = table.pop(key)
+        elif op == "d" and key in table:
+            changes.append((pos, "d", {"id": key, "tags": table[key]}, None))
+            del table[key]
+    if not changes:
+        return
+    rows = [("cdc_src.shop.tags", at(p), envelope(p, o, b, a)) for p, o, b, a in changes]
+    if replay:
+        rows += rows[: len(rows) // 2 + 1]
+    envelopes = spark.createDataFrame(rows, "capture_topic string, captured_at timestamp, envelope string")
+    empty = spark.createDataFrame([], "id bigint, tags string")
+    captured = cdc_plans.capture(empty, envelopes, ["shop"], ["shop.tags"], "id bigint, tags string", ["id", "tags"], "text")
+    log = cdc_ops.changelog(captured, ["id", "tags"])
+    got = {r.id: r.tags for r in cdc_ops.current_table(log, "id", ["id", "tags"]).collect()}
+    assert got == table
