@@ -21,9 +21,10 @@ import xxhash
 _PIECE = 1 << 17
 _LONG_WORD = 256
 _BASE = 0x9E3779B97F4A7C15
-_SPACE = np.zeros(256, bool)
-_SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
-_LOWER = np.arange(256, dtype=np.uint64) + np.uint64(1)
+SPACE = np.zeros(256, bool)
+SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
+_BYTES = np.arange(256, dtype=np.uint64) + np.uint64(1)
+_LOWER = _BYTES.copy()
 _LOWER[65:91] += np.uint64(32)
 
 
@@ -47,6 +48,12 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """Sorted distinct values; for large arrays much faster than ``np.unique``."""
+    values = np.sort(values)
+    return values[np.concatenate([[True], values[1:] != values[:-1]])] if len(values) else values
+
+
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of a string column without nulls, and where each text begins and the last ends."""
     kind = np.int64 if pa.types.is_large_string(column.type) else np.int32
@@ -61,11 +68,11 @@ def word_spans(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray
     """Byte positions at which words begin and end; no word reaches over the end of its text."""
     inside = np.empty(len(data) + 2, bool)
     inside[0] = inside[-1] = False
-    np.logical_not(_SPACE[data], out=inside[1:-1])
+    np.logical_not(SPACE[data], out=inside[1:-1])
     change = inside[1:] != inside[:-1]
     bounds = at[1:-1]
     joined = bounds[(bounds > 0) & (bounds < len(data))]
-    joined = np.unique(joined[inside[joined] & inside[joined + 1]])
+    joined = distinct(joined[inside[joined] & inside[joined + 1]])
     edges = np.flatnonzero(change)
     starts, ends = edges[::2], edges[1::2]
     if len(joined):
@@ -74,8 +81,9 @@ def word_spans(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return starts, ends
 
 
-def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of the lower-cased bytes of each span; spans are ascending and disjoint."""
+def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold: bool = True) -> np.ndarray:
+    """A 64-bit hash of the bytes of each span, A-Z as a-z if ``fold``; spans are ascending and disjoint."""
+    values = _LOWER if fold else _BYTES
     out = np.empty(len(starts), np.uint64)
     long = ends - starts > _LONG_WORD
     i = 0
@@ -84,13 +92,13 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
         j = max(i + 1, int(np.searchsorted(starts, base + _PIECE)))
         stop = min(int(ends[j - 1]), int(base) + _PIECE + _LONG_WORD)
         total = np.zeros(stop - base + 1, np.uint64)
-        np.cumsum(_LOWER[data[base:stop]] * _POW[: stop - base], out=total[1:])
+        np.cumsum(values[data[base:stop]] * _POW[: stop - base], out=total[1:])
         a, b = starts[i:j] - base, np.minimum(ends[i:j], stop) - base
         out[i:j] = (total[b] - total[a]) * _INV[a]
         i = j
     for i in np.flatnonzero(long):
-        word = data[starts[i] : ends[i]].tobytes().lower()
-        out[i] = xxhash.xxh3_64_intdigest(word)
+        word = data[starts[i] : ends[i]].tobytes()
+        out[i] = xxhash.xxh3_64_intdigest(word.lower() if fold else word)
     return mix(out)
 
 
