@@ -133,3 +133,21 @@ def shingles(words: np.ndarray, size: int) -> np.ndarray:
     for k in range(size):
         out += words[k : k + n] * _STEP[k]
     return mix(out)
+
+
+class Lookup:
+    """Finds which of many hashes belong to a fixed sorted set, most of them by one table read."""
+
+    def __init__(self, keys: np.ndarray):
+        self.keys = keys
+        self.table = np.zeros(1 << 20, bool)
+        self.table[keys & np.uint64((1 << 20) - 1)] = True
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Positions of the hashes that are in the set, and the index in the set of each."""
+        at = np.flatnonzero(self.table[hashes & np.uint64((1 << 20) - 1)])
+        if not len(at) or not len(self.keys):
+            return np.zeros(0, np.int64), np.zeros(0, np.int64)
+        place = np.minimum(np.searchsorted(self.keys, hashes[at]), len(self.keys) - 1)
+        same = self.keys[place] == hashes[at]
+        return at[same], place[same]
