@@ -24,9 +24,12 @@ from pyspark.sql import functions as F
 
 from tidewater.llm.tables import documents, prepare, table
 from tidewater.llm.words import Lookup, hash_spans, pieces, shingles, text_bytes, word_spans
+from tidewater.session import work_dir
 
 SEED = 3
 BLOCK = 5_000
+#: Document ids that may be broadcast: 8 MB.
+BROADCAST_ROWS = 1_000_000
 MATCH, MISMATCH, GAP = 2, -1, -1
 MATCHES = "doc_id bigint, item_id bigint, score double, first_word bigint, last_word bigint"
 
@@ -173,3 +176,12 @@ def find_copies(docs: DataFrame, items: DataFrame, least: float = 0.5) -> DataFr
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents that hold a copy of a benchmark item, with the item and the score."""
     return find_copies(documents(spark, data_dir), table(spark, data_dir, "benchmark"))
+
+
+def clean_documents(docs: DataFrame, items: DataFrame, least: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` that hold no copy of an item; rows without a doc_id stay."""
+    path = work_dir(docs.sparkSession, "benchmark_copies")
+    find_copies(docs, items, least).select("doc_id").distinct().write.parquet(path)
+    found = docs.sparkSession.read.parquet(path)
+    near = F.broadcast(found) if found.count() <= BROADCAST_ROWS else found
+    return docs.join(near, "doc_id", "left_anti").select(*docs.columns)
