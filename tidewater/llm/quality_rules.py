@@ -104,7 +104,11 @@ def measure(df: DataFrame, text: str = "text") -> DataFrame:
     found = F.when(F.size(F.array_distinct("_windows")) == F.size("_windows"), F.lit(0).cast("bigint")).otherwise(
         _covered_words(F.col("_windows"))
     )
-    return step.select(*[c for c in step.columns if c != "_windows"], found.alias("n_repeat_words"))
+    step = step.select(*[c for c in step.columns if c != "_windows"], found.alias("n_repeat_words"))
+    # A generated row keeps a filter on the measurements from being moved down, where the
+    # optimiser would write every measurement out again for each of its uses.
+    measured = F.explode(F.array(F.struct(*MEASURES))).alias("_measured")
+    return step.select(*kept, measured).select(*kept, "_measured.*")
 
 
 def ledger(df: DataFrame, text: str = "text") -> DataFrame:
