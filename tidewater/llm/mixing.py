@@ -89,13 +89,14 @@ def mixture(docs: DataFrame, most_repeats: float = 2.0, most_entropy: float | No
     spent = rows.withColumn("spent", F.col("before") + F.sum("tokens").over(inner)).where(F.col("spent") > F.col("budget"))
     spent.groupBy("_source").agg(F.min("at").alias("stop")).write.parquet(f"{path}/stops")
     stops = spark.read.parquet(f"{path}/stops").withColumnRenamed("_source", "_s")
-    plan = reads.join(stops, F.col("_source").eqNullSafe(F.col("_s")), "left").select("_source", "reads", "full", "stop")
+    plan = reads.join(stops, F.col("_source").eqNullSafe(F.col("_s")), "left").select(
+        "_source", F.col("reads").alias("_reads"), F.col("full").alias("_full"), F.col("stop").alias("_stop"))
 
-    copies = F.col("full") + F.when(place(F.col("full")) < F.col("stop"), 1).otherwise(0)
+    copies = F.col("_full") + F.when(place(F.col("_full")) < F.col("_stop"), 1).otherwise(0)
     out = docs.drop("block", "position").join(near(plan), same)
     out = out.withColumn("block", F.explode(F.sequence(F.lit(0).cast("bigint"), copies - 1)))
-    position = (F.col("block") + place(F.col("block"))) / F.col("reads")
-    return out.withColumn("position", position).drop("_source", "reads", "full", "stop")
+    position = (F.col("block") + place(F.col("block"))) / F.col("_reads")
+    return out.withColumn("position", position).drop("_source", "_reads", "_full", "_stop")
 
 
 def document_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
