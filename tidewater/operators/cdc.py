@@ -35,14 +35,18 @@ ROW_KIND = "row_kind"
 ORDER = "__order"
 
 
-def decode(envelopes: DataFrame, dedupe: str = "text", replay_horizon: str | None = None) -> DataFrame:
+def decode(
+    envelopes: DataFrame, dedupe: str = "text", replay_horizon: str | None = None, wanted: Column | None = None
+) -> DataFrame:
     """Typed change rows from raw envelopes.
 
     Tombstones and schema changes are dropped.  Replays (an envelope text seen before)
     yield no further row: ``dedupe="text"`` compares whole texts (batch);
     ``dedupe="position"`` compares the log position plus a 64-bit hash of the text,
     which keeps streaming state small; ``"none"`` keeps replays (for consumers that are
-    idempotent anyway).  Images stay JSON text (``before``, ``after``).
+    idempotent anyway).  Images stay JSON text (``before``, ``after``).  ``wanted``, a
+    condition on ``db`` and ``table_name``, is applied before replays are removed, so other
+    tables' changes are neither shuffled nor remembered.
 
     On a stream, ``replay_horizon`` (e.g. ``"1 hour"``) bounds the replay-removal state:
     a change is remembered until the capture time passes its own by that much, so a
@@ -64,6 +68,8 @@ def decode(envelopes: DataFrame, dedupe: str = "text", replay_horizon: str | Non
         F.col("__e.source.row").alias("row"),
         F.col("__e.ts_ms").alias("ts_ms"),
     )
+    if wanted is not None:
+        out = out.where(wanted)
     if dedupe == "text":
         out = out.dropDuplicates(["envelope"])
     elif dedupe == "position":

@@ -153,10 +153,8 @@ def capture(
     dedupe: str,
 ) -> DataFrame:
     """Snapshot rows (``op='r'``) followed by the listed tables' changes, images flattened."""
-    changes = cdc.decode(envelopes, dedupe=dedupe)
-    changes = changes.where(
-        F.col("db").isin(*databases) & F.concat_ws(".", "db", "table_name").isin(*captured)
-    )
+    wanted = F.col("db").isin(*databases) & F.concat_ws(".", "db", "table_name").isin(*captured)
+    changes = cdc.decode(envelopes, dedupe=dedupe, wanted=wanted)
     typed = cdc.typed_changes(changes, schema)
     cols = ["op", "file", "pos", "row"] + [f"before_{f}" for f in fields] + [f"after_{f}" for f in fields]
     return cdc.snapshot_changes(snapshot, fields).unionByName(typed.select(*cols))
@@ -182,25 +180,25 @@ def tags_capture(spark: SparkSession, data_dir: str, stream: bool = False, dedup
 
 def cdc_snapshot_and_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """``shop.tags``: its snapshot rows, then every later change, in log order."""
-    return tags_capture(spark, data_dir).orderBy(cdc.change_order())
+    return tags_capture(spark, data_dir).orderBy(cdc.change_order(), "after_id")
 
 
 def cdc_changelog_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """``shop.tags`` changes as ``+I``/``-U``/``+U``/``-D`` rows, snapshot first."""
     log = cdc.changelog(tags_capture(spark, data_dir), TAG_FIELDS)
-    return log.orderBy(cdc.changelog_order())
+    return log.orderBy(cdc.changelog_order(), "id")
 
 
 def cdc_current_tags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current contents of ``shop.tags`` from its snapshot and changes."""
-    log = cdc.changelog(tags_capture(spark, data_dir), TAG_FIELDS)
+    """Current contents of ``shop.tags`` from its snapshot and changes; replays change nothing."""
+    log = cdc.changelog(tags_capture(spark, data_dir, dedupe="none"), TAG_FIELDS)
     return cdc.current_table(log, "id", TAG_FIELDS)
 
 
 def cdc_current_ws(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current contents of ``shop.ws`` from its change feed alone (snapshot reads included)."""
-    changes = cdc.decode(_envelopes(spark, data_dir), dedupe="text")
-    changes = changes.where((F.col("db") == "shop") & (F.col("table_name") == "ws"))
+    wanted = (F.col("db") == "shop") & (F.col("table_name") == "ws")
+    changes = cdc.decode(_envelopes(spark, data_dir), dedupe="none", wanted=wanted)
     typed = cdc.typed_changes(changes, cdc.TABLE_SCHEMAS["shop.ws"])
     log = cdc.changelog(typed, WS_FIELDS)
     return cdc.current_table(log, "id", WS_FIELDS)
@@ -278,15 +276,14 @@ def start_capture(spark: SparkSession, data_dir: str, out: str, checkpoint: str,
 
 
 def read_capture(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(out).orderBy(cdc.change_order())
+    return spark.read.parquet(out).orderBy(cdc.change_order(), "after_id")
 
 
 def cdc_relay_to_topic(spark: SparkSession, data_dir: str, topic: str = RELAY_TOPIC) -> DataFrame:
     """``shop.tags`` envelopes, byte for byte, to a topic; each key's messages in log order."""
     envelopes = tables.stream_table(spark, data_dir, "cdc_envelopes")
-    changes = cdc.decode(envelopes, dedupe="position").where(
-        (F.col("db") == "shop") & (F.col("table_name") == "tags")
-    )
+    wanted = (F.col("db") == "shop") & (F.col("table_name") == "tags")
+    changes = cdc.decode(envelopes, dedupe="position", wanted=wanted)
     typed = cdc.typed_changes(changes, cdc.TABLE_SCHEMAS["shop.tags"])
     key_id = F.coalesce(F.col("after_id"), F.col("before_id"))
     msgs = typed.select(

@@ -476,21 +476,21 @@ def sensor_sliding_count_window_stream(
 
 
 def sensor_window_reduce_stream(
-    spark: SparkSession, data_dir: str, delay: str = "1 minute", files_per_trigger: int | None = None
+    spark: SparkSession, data_dir: str, delay: str | None = None, files_per_trigger: int | None = None
 ) -> DataFrame:
-    """5-second arrival windows per sensor kept by a streaming aggregation with a watermark.
+    """5-second arrival windows per sensor kept by a streaming aggregation.
 
-    Each micro-batch emits the windows it changed (update mode); the watermark, ``delay``
-    behind the latest arrival, lets Spark drop the state of closed windows, and readings
-    that arrive more than ``delay`` late are left out, as a watermark defines.  The
-    final value of a window is its latest update, equal to :func:`sensor_window_reduce`
-    when no reading is that late.
+    Each micro-batch emits the windows it changed (update mode); the final value of a window
+    is its latest update.  Files may come in any order: without a ``delay`` every reading
+    counts and the result equals :func:`sensor_window_reduce`.  With a ``delay`` such as
+    ``"1 hour"``, Spark drops the state of windows that far behind the latest arrival, and
+    readings that come later than that are left out.
     """
     from tidewater.session import work_dir
     from tidewater.streaming import runner
 
     stream = tables.stream_table(spark, data_dir, "sensor_readings", files_per_trigger)
-    windowed = window_reduce(stream.withWatermark("arrived_at", delay))
+    windowed = window_reduce(stream.withWatermark("arrived_at", delay) if delay else stream)
     base = work_dir(spark, "sensor_window_reduce_stream")
     out = f"{base}/updates"
     runner.each_batch(

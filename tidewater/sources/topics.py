@@ -54,5 +54,8 @@ def json_table(records: DataFrame, topic: str, schema: str) -> DataFrame:
     object fails the query (``FAILFAST``).  Every version of a key is its own row.
     """
     live = records.where((F.col("topic") == topic) & F.col("value").isNotNull())
-    parsed = F.from_json(utf8_text(F.col("value")), schema, {"mode": "FAILFAST"})
-    return live.select(parsed.alias("__r")).select("__r.*")
+    # As the only element of an array, a value can be neither empty nor followed by more text.
+    listed = F.concat(F.lit("["), utf8_text(F.col("value")), F.lit("]"))
+    parsed = live.select(F.from_json(listed, f"array<struct<{schema}>>", {"mode": "FAILFAST"}).alias("__a"))
+    one = F.when((F.size("__a") == 1) & F.get("__a", F.lit(0)).isNotNull(), F.get("__a", F.lit(0)))
+    return parsed.select(one.otherwise(F.raise_error(F.lit("a value is not one JSON object"))).alias("__r")).select("__r.*")
