@@ -125,16 +125,21 @@ def test_union_and_co_map(spark):
     assert sorted(r.x for r in merged.collect()) == ["1", "2", "3", "a", "b", "c"]
 
 
-@pytest.mark.parametrize("salt,per_salt", [(0, 2_000_000), (4, 2_000_000), (1, 1)])
-def test_keyed_join_pairs(spark, salt, per_salt):
+@pytest.mark.parametrize("shares,per_salt", [(0, 2_000_000), (4, 2_000_000), (1000, 2_000_000), (3, 1)])
+def test_keyed_join_pairs(spark, shares, per_salt):
     left = spark.createDataFrame([(1, "a1"), (1, "a2"), (2, "b"), (3, "c"), (None, "z")], "id int, a string")
     right = spark.createDataFrame(
         [(1, "aa1", 1), (1, "aa2", 2), (2, "bb", 1), (3, "cc", 1), (None, "zz", 0)], "id int, b string, n int"
     )
-    out = combine.keyed_join(left, right, "id", salt_buckets=salt, salt_from=["a"], max_hot_keys=2, rows_per_salt=per_salt)
+    out = combine.keyed_join(left, right, "id", shares=shares, salt_from=["a"], rows_per_salt=per_salt)
     assert rows(out, "a", "b") == [("a1", "aa1"), ("a1", "aa2"), ("a2", "aa1"), ("a2", "aa2"), ("b", "bb"), ("c", "cc")]
 
 
+def test_a_key_with_a_hundredth_of_the_rows_is_split(spark):
+    df = spark.range(10_000).select(F.when(F.col("id") < 100, -1).when(F.col("id") < 3_400, -2).otherwise(F.col("id")).alias("k"))
+    assert rows(combine.hot_keys(df, "k", 1000), "k", "__filled") == [(-2, 330), (-1, 10)]
+
+
 # --- running aggregates ----------------------------------------------------------------
 
 FOUR = [("s1", 1, 1), ("s1", 11, 11), ("s2", 2, 2), ("s3", 3, 3)]
@@ -289,6 +294,16 @@ def test_compact_json_leaves_out_nulls(spark, tag_changes):
     assert out[5] == {"db": "shop", "tableName": "tags", "before": {"id": 1, "tags": "a"}, "op": "d"}
 
 
+def test_compact_json_keeps_columns_of_any_table(spark):
+    after = {"a": 1, "b": None, "c": {"d": None, "e": [1.5, None]}, "big": 9007199254740993}
+    envelope = {"before": None, "after": after, "op": "c", "source": {"db": "x", "table": "y", "file": "f", "pos": 1, "row": 0}}
+    df = spark.createDataFrame([("cap.x.y", json.dumps(envelope))], "capture_topic string, envelope string")
+    changes = cdc.decode(df)
+    got = json.loads(changes.select(cdc.compact_json(changes)).first()[0])
+    del after["b"]
+    assert got == {"db": "x", "tableName": "y", "after": after, "op": "c"}
+
+
 def test_upsert_messages(spark, tag_changes):
     _, changes = tag_changes
     msgs = cdc.upsert_messages(changes, "id", ["id", "tags"]).collect()

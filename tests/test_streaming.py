@@ -97,6 +97,21 @@ def test_capture_resumes_without_loss_or_repeats(spark, sf01, scratch):
     assert got == want
 
 
+def test_delivery_and_current_state_resume(spark, sf01, scratch):
+    envelopes = spark.read.parquet(f"{sf01}/cdc_envelopes.parquet")
+    cut = envelopes.agg(F.percentile_approx(F.unix_micros("captured_at"), 0.5)).first()[0]
+    data = f"{scratch}/data"
+    spark.read.parquet(f"{sf01}/tag_snapshot.parquet").write.parquet(f"{data}/tag_snapshot.parquet")
+    envelopes.where(F.unix_micros("captured_at") <= cut).write.parquet(f"{data}/cdc_envelopes.parquet")
+    jobs = [cdc_plans.cdc_relay_to_topic, cdc_plans.cdc_tags_upsert_sync, cdc_plans.cdc_current_tags_stream]
+    first = [job(spark, data, folder=f"{scratch}/{job.__name__}").count() for job in jobs]
+    envelopes.where(F.unix_micros("captured_at") > cut).write.mode("append").parquet(f"{data}/cdc_envelopes.parquet")
+    for job, before in zip(jobs, first):
+        got = Counter(tuple(r) for r in job(spark, data, folder=f"{scratch}/{job.__name__}").collect())
+        assert got == Counter(tuple(r) for r in job(spark, sf01).collect())
+        assert 0 < before < sum(got.values())
+
+
 def test_ingest_stream_equals_batch(spark, scratch):
     landing_dir = f"{scratch}/landing"
     values = ["s1,1,2", "s1, 1,2", "s2,3,4,5", "", "s1,1,2.0"]

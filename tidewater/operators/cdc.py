@@ -89,29 +89,24 @@ def image(json_text: Column, schema: str) -> Column:
     return F.from_json(json_text, schema)
 
 
-def compact_json(changes: DataFrame, topic_col: str = "capture_topic", schemas: dict[str, str] = TABLE_SCHEMAS) -> Column:
+def compact_json(changes: DataFrame, topic_col: str = "capture_topic") -> Column:
     """``{db, tableName, before, after, op}`` as JSON, leaving out null images and null columns.
 
     ``db`` and ``tableName`` are the second and third dot-separated parts of the capture
-    topic.  Images of tables without a declared schema keep their JSON as parsed.
+    topic.  Images keep all their columns, whatever the table.
     """
     parts = F.split(F.col(topic_col), r"\.", -1)
-    qualified = F.concat_ws(".", F.col("db"), F.col("table_name"))
 
-    def typed(text: Column) -> Column:
-        expr = F.to_json(F.parse_json(text))
-        for name, schema in schemas.items():
-            expr = F.when(qualified == name, F.to_json(image(text, schema))).otherwise(expr)
-        return F.when(text.isNotNull(), expr)
+    def filled(text: Column) -> Column:
+        return F.map_filter(F.from_json(text, "map<string, variant>"), lambda _, v: v.isNotNull() & ~F.is_variant_null(v))
 
-    before, after = typed(F.col("before")), typed(F.col("after"))
     # to_json leaves out null fields, so a null image disappears from the object.
     return F.to_json(
         F.struct(
             F.get(parts, 1).alias("db"),
             F.get(parts, 2).alias("tableName"),
-            F.parse_json(before).alias("before"),
-            F.parse_json(after).alias("after"),
+            filled(F.col("before")).alias("before"),
+            filled(F.col("after")).alias("after"),
             F.col("op").alias("op"),
         )
     )

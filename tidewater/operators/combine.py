@@ -18,35 +18,38 @@ def co_map(left: DataFrame, left_map: list[Column], right: DataFrame, right_map:
     return left.select(*left_map).unionByName(right.select(*right_map))
 
 
-def hot_keys(df: DataFrame, key: str, max_keys: int = 64) -> DataFrame:
-    """Keys holding more than ``1 / max_keys`` of the rows: at most ``max_keys`` rows.
+def hot_keys(df: DataFrame, key: str, shares: int) -> DataFrame:
+    """Keys holding more than ``1 / shares`` of the rows, and how many such shares each fills.
 
-    The bound makes the result safe to broadcast whatever the size of ``df``.
+    There are fewer than ``shares`` of them, so the result is safe to broadcast whatever
+    the size of ``df``.
     """
     total = df.agg(F.count(F.lit(1))).scalar()
     counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
-    return counts.where(F.col("__n") * F.lit(max_keys) > total).select(key, F.lit(True).alias("__hot"), "__n")
+    filled = F.ceil(F.col("__n") * F.lit(shares) / total).cast("bigint")
+    return counts.where(F.col("__n") * F.lit(shares) > total).select(
+        key, F.lit(True).alias("__hot"), "__n", F.least(filled, F.col("__n")).alias("__filled")
+    )
 
 
 def keyed_join(
     left: DataFrame,
     right: DataFrame,
     key: str,
-    salt_buckets: int = 0,
+    shares: int = 0,
     salt_from: list[str] | None = None,
-    max_hot_keys: int = 64,
     time_bound: tuple[str, str, str, str] | None = None,
     rows_per_salt: int = 2_000_000,
 ) -> DataFrame:
     """Inner equi-join on ``key`` (null keys match nothing), every matching pair once.
 
-    With ``salt_buckets > 0`` the left side's hot keys (see :func:`hot_keys`) are split
-    over at least that many salt values, and over one per ``rows_per_salt`` left rows of
-    the key, so the split grows with the data.  Salts are hashed from the ``salt_from``
-    columns so that a retried task salts identically, and the right side's rows of those
-    keys are copied once per salt value.  Other keys join unsalted.  This keeps a key that holds a third of the
-    left rows from landing on one task; on streams, or with ``salt_buckets == 0``, the
-    plain join is used and adaptive execution's skew handling applies.
+    With ``shares > 0`` every key that holds more than ``1 / shares`` of the left rows is
+    split over salt values, each with about one such share and at most about
+    ``rows_per_salt`` rows.  Salts are hashed from the ``salt_from`` columns so that a
+    retried task salts identically, and the right side's rows of those keys are copied
+    once per salt value: at most ``shares`` copies for each ``count(left)`` joined pairs.
+    Other keys join unsalted.  On streams, or with ``shares == 0``, the plain join is used
+    and adaptive execution's skew handling applies.
 
     Between two streams the join keeps all history of both sides, so every pair is
     found whatever the arrival order.  ``time_bound=(left_time, right_time, delay,
@@ -64,10 +67,10 @@ def keyed_join(
         left_cols = [F.col(f"__l.{c}") for c in left.columns if c != key]
         right_cols = [F.col(f"__r.{c}") for c in right.columns if c != key]
         return lw.join(rw, cond, "inner").select(F.col(f"__l.{key}").alias(key), *left_cols, *right_cols)
-    if salt_buckets <= 0 or left.isStreaming or right.isStreaming:
+    if shares <= 0 or left.isStreaming or right.isStreaming:
         return left.join(right, key, "inner")
-    salts = F.greatest(F.lit(salt_buckets).cast("bigint"), F.ceil(F.col("__n") / F.lit(rows_per_salt)).cast("bigint"))
-    hot = F.broadcast(hot_keys(left, key, max_hot_keys).select(key, "__hot", salts.alias("__salts")))
+    salts = F.greatest(F.col("__filled"), F.ceil(F.col("__n") / F.lit(rows_per_salt)).cast("bigint"))
+    hot = F.broadcast(hot_keys(left, key, shares).select(key, "__hot", salts.alias("__salts")))
     cols = [F.col(c) for c in (salt_from or left.columns)]
     lsalted = left.join(hot, key, "left").withColumn(
         "__salt",

@@ -204,35 +204,37 @@ def cdc_current_ws(spark: SparkSession, data_dir: str) -> DataFrame:
     return cdc.current_table(log, "id", WS_FIELDS)
 
 
-def cdc_current_tags_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def cdc_current_tags_stream(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """``shop.tags`` maintained by a streaming aggregation in update mode.
 
     Each micro-batch emits the keys it changed, with ``deleted`` set when the key's last
     change removed it (the key's state is kept, so a later insert revives it).  Updates
     are appended per batch id; the current result is each key's row from its latest
     batch.  Replays need no removal here: they repeat a position already applied.
+    ``folder`` keeps results and checkpoint: a run with an earlier run's folder goes on from there.
     """
     stream = tags_capture(spark, data_dir, stream=True, dedupe="none")
-    return current_state_stream(spark, cdc.changelog(stream, TAG_FIELDS), "id", TAG_FIELDS, "cdc_current_tags_stream")
+    return current_state_stream(spark, cdc.changelog(stream, TAG_FIELDS), "id", TAG_FIELDS, folder or work_dir(spark, "cdc_current_tags_stream"))
 
 
-def current_state_stream(spark: SparkSession, log: DataFrame, key: str, fields: list[str], name: str) -> DataFrame:
+def current_state_stream(spark: SparkSession, log: DataFrame, key: str, fields: list[str], folder: str) -> DataFrame:
     """Run a changelog stream into per-key current state; returns the final state with ``deleted``."""
     state = cdc.last_per_key(log, key, fields)
-    base = work_dir(spark, name)
-    out = f"{base}/updates"
+    out = f"{folder}/updates"
     runner.each_batch(
-        state, lambda batch, batch_id: runner.overwrite_batch(batch, out, batch_id), f"{base}/checkpoint", "update"
+        state, lambda batch, batch_id: runner.overwrite_batch(batch, out, batch_id), f"{folder}/checkpoint", "update"
     )
     return latest_updates(spark.read.parquet(out), key, [f for f in fields if f != key] + ["deleted"])
 
 
-def cdc_current_ws_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def cdc_current_ws_stream(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """``shop.ws`` maintained from its change feed by a streaming aggregation, deleted ids flagged."""
     envelopes = tables.stream_table(spark, data_dir, "cdc_envelopes")
-    changes = cdc.decode(envelopes, dedupe="none").where((F.col("db") == "shop") & (F.col("table_name") == "ws"))
+    wanted = (F.col("db") == "shop") & (F.col("table_name") == "ws")
+    changes = cdc.decode(envelopes, dedupe="none", wanted=wanted)
     typed = cdc.typed_changes(changes, cdc.TABLE_SCHEMAS["shop.ws"])
-    return current_state_stream(spark, cdc.changelog(typed, WS_FIELDS), "id", WS_FIELDS, "cdc_current_ws_stream")
+    folder = folder or work_dir(spark, "cdc_current_ws_stream")
+    return current_state_stream(spark, cdc.changelog(typed, WS_FIELDS), "id", WS_FIELDS, folder)
 
 
 def latest_updates(updates: DataFrame, key: str, fields: list[str]) -> DataFrame:
@@ -279,7 +281,7 @@ def read_capture(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.parquet(out).orderBy(cdc.change_order(), "after_id")
 
 
-def cdc_relay_to_topic(spark: SparkSession, data_dir: str, topic: str = RELAY_TOPIC) -> DataFrame:
+def cdc_relay_to_topic(spark: SparkSession, data_dir: str, topic: str = RELAY_TOPIC, folder: str | None = None) -> DataFrame:
     """``shop.tags`` envelopes, byte for byte, to a topic; each key's messages in log order."""
     envelopes = tables.stream_table(spark, data_dir, "cdc_envelopes")
     wanted = (F.col("db") == "shop") & (F.col("table_name") == "tags")
@@ -292,23 +294,23 @@ def cdc_relay_to_topic(spark: SparkSession, data_dir: str, topic: str = RELAY_TO
         F.lit(topic).alias("topic"),
         "file", "pos", "row",
     )
-    return _deliver(spark, msgs, "cdc_relay_to_topic", topic, ["file", "pos", "row"])
+    return _deliver(spark, msgs, folder or work_dir(spark, "cdc_relay_to_topic"), topic, ["file", "pos", "row"])
 
 
-def cdc_tags_upsert_sync(spark: SparkSession, data_dir: str, topic: str = UPSERT_TOPIC) -> DataFrame:
+def cdc_tags_upsert_sync(spark: SparkSession, data_dir: str, topic: str = UPSERT_TOPIC, folder: str | None = None) -> DataFrame:
     """``shop.tags`` kept in step with an upsert topic, as one checkpointed streaming job."""
     changes = tags_capture(spark, data_dir, stream=True)
     msgs = cdc.upsert_messages(changes, "id", TAG_FIELDS).withColumn("topic", F.lit(topic))
-    return _deliver(spark, msgs, "cdc_tags_upsert_sync", topic, ["file", "pos", "row", "step"])
+    return _deliver(spark, msgs, folder or work_dir(spark, "cdc_tags_upsert_sync"), topic, ["file", "pos", "row", "step"])
 
 
-def _deliver(spark: SparkSession, msgs: DataFrame, name: str, topic: str, order: list[str]) -> DataFrame:
-    base = work_dir(spark, name)
-    target = topic_sink.TopicTarget(topic, folder=f"{base}/topic")
+def _deliver(spark: SparkSession, msgs: DataFrame, folder: str, topic: str, order: list[str]) -> DataFrame:
+    """Send messages to a topic target; a run with an earlier run's folder sends only what is new."""
+    target = topic_sink.TopicTarget(topic, folder=f"{folder}/topic")
     sort = [F.col("key"), cdc.change_order() if "step" not in order else cdc.changelog_order()]
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
         topic_sink.write_batch(topic_sink.in_key_order(batch, F.col("key"), sort), target, batch_id)
 
-    runner.each_batch(msgs, deliver, f"{base}/checkpoint")
+    runner.each_batch(msgs, deliver, f"{folder}/checkpoint")
     return spark.read.parquet(target.folder).select("key", "value", "topic")

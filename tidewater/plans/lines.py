@@ -197,35 +197,35 @@ def sensor_ws_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_by_key(current, staged, "id", ["ts", "vc"])
 
 
-def _deliver_lines(spark: SparkSession, data_dir: str, name: str, keyed: bool) -> DataFrame:
+def _deliver_lines(spark: SparkSession, data_dir: str, folder: str, keyed: bool) -> DataFrame:
     """Stream the landed lines to a topic target with a checkpoint; returns what was delivered.
 
     Keyed messages are clustered by key and sorted by landing order within each
-    micro-batch, so each key's messages are written in input order.
+    micro-batch, so each key's messages are written in input order.  A run with an earlier
+    run's folder sends only what is new.
     """
     stream = tables.stream_table(spark, data_dir, "sensor_lines")
     key = topic_sink.key_before_comma(F.col("value")) if keyed else None
     msgs = topic_sink.messages(stream, LINES_TOPIC, F.col("value"), key, carry=["landed_at", "file_name", "line_no"])
-    base = work_dir(spark, name)
-    target = topic_sink.TopicTarget(LINES_TOPIC, folder=f"{base}/topic")
+    target = topic_sink.TopicTarget(LINES_TOPIC, folder=f"{folder}/topic")
     order = [F.col("landed_at"), F.col("file_name"), F.col("line_no")]
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
         out = topic_sink.in_key_order(batch, F.col("key"), [F.col("key"), *order]) if keyed else batch
         topic_sink.write_batch(out, target, batch_id)
 
-    runner.each_batch(msgs, deliver, f"{base}/checkpoint")
+    runner.each_batch(msgs, deliver, f"{folder}/checkpoint")
     return spark.read.parquet(target.folder).select("key", "value", "topic")
 
 
-def sensor_lines_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+def sensor_lines_to_topic(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Every landed line as a keyless message, delivered with a checkpoint."""
-    return _deliver_lines(spark, data_dir, "sensor_lines_to_topic", keyed=False)
+    return _deliver_lines(spark, data_dir, folder or work_dir(spark, "sensor_lines_to_topic"), keyed=False)
 
 
-def sensor_lines_to_keyed_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+def sensor_lines_to_keyed_topic(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Every landed line keyed by its text before the first comma, in order per key."""
-    return _deliver_lines(spark, data_dir, "sensor_lines_to_keyed_topic", keyed=True)
+    return _deliver_lines(spark, data_dir, folder or work_dir(spark, "sensor_lines_to_keyed_topic"), keyed=True)
 
 
 def sensor_custom_sink(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,7 +51,8 @@ SHARDS = 8
 REPLICAS = 4
 CUSTOM_SHARDS = 2
 SHUFFLE_SEED = 42
-JOIN_SALT_BUCKETS = 16
+# A sensor with more than a thousandth of the readings is split.
+JOIN_SHARES = 1000
 
 
 def project_sensor_id(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +105,7 @@ def stream_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading with every mark of the same sensor; hot sensors are salted."""
     left = tables.readings(spark, data_dir).select("seq", "id", "vc")
     right = tables.marks(spark, data_dir).select("mark_id", "id", "label", "n")
-    joined = combine.keyed_join(left, right, "id", salt_buckets=JOIN_SALT_BUCKETS, salt_from=["seq"])
+    joined = combine.keyed_join(left, right, "id", shares=JOIN_SHARES, salt_from=["seq"])
     return joined.select("seq", "id", "vc", "mark_id", "label", "n")
 
 
