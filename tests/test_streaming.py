@@ -131,6 +131,25 @@ def test_changelog_stream_state_keeps_deleted_keys(spark, sf01):
     assert len(streamed) == log.select("id").distinct().count()
 
 
+def test_running_stream_is_exact_above_double_precision(spark, scratch):
+    from tidewater.streaming import runner
+    from tidewater.streaming.running import running_readings
+
+    big = 2**53
+    schema = "seq bigint, id string, ts bigint, vc bigint"
+    spark.createDataFrame([(1, "a", None, None), (2, "a", big + 1, big), (3, "a", big + 3, 1)], schema).coalesce(1).write.parquet(f"{scratch}/in")
+    for more in ([], [(4, "a", None, 2), (5, "a", 7, None)]):
+        if more:
+            spark.createDataFrame(more, schema).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+        stream = running_readings(spark.readStream.schema(schema).parquet(f"{scratch}/in"))
+        runner.to_files(stream, f"{scratch}/out", f"{scratch}/ckpt")
+    got = spark.read.parquet(f"{scratch}/out").orderBy("seq").select("own_ts", "vc_sum", "vc_max", "vc_min", "held_seq", "held_ts")
+    assert [tuple(r) for r in got.collect()] == [
+        (None, None, None, None, 1, None), (big + 1, big, big, big, 2, big + 1), (big + 3, big + 1, big, 1, 2, big + 1),
+        (None, big + 3, big, 1, 2, big + 1), (7, big + 3, big, 1, 2, big + 1),
+    ]
+
+
 def test_running_stream_equals_batch_across_micro_batches(spark, sf01, scratch):
     from tidewater.plans import windows
     from tidewater.streaming.running import running_readings

@@ -39,7 +39,7 @@ def _processor(size: int, slide: int):
         first_rn = seen - len(old_seqs) + 1
         rns = np.arange(first_rn, first_rn + len(seqs), dtype="int64")
         has = ~np.isnan(vcs)
-        csum = np.concatenate([[0.0], np.cumsum(np.where(has, vcs, 0.0))])
+        csum = np.concatenate([[0], np.cumsum(np.where(has, vcs, 0).astype("int64"))])
         ccnt = np.concatenate([[0], np.cumsum(has)])
         fire = (rns > seen) & (rns % slide == 0)
         end = np.nonzero(fire)[0]

@@ -19,6 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tidewater.session import ship_package
@@ -45,73 +46,52 @@ def _advance(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) ->
     if rows.empty:
         return
     rows = rows.sort_values("seq", kind="stable").reset_index(drop=True)
-    seq = rows["seq"].to_numpy(dtype="int64")
-    ts = rows["ts"].astype("Float64").to_numpy(dtype="float64", na_value=np.nan)
-    vc = rows["vc"].astype("Float64").to_numpy(dtype="float64", na_value=np.nan)
-    has = ~np.isnan(vc)
+    seq, ts, vc = (rows[c].to_numpy(dtype="int64") for c in ("seq", "ts", "vc"))
+    has_ts, has = (rows[c].to_numpy(dtype=bool) for c in ("has_ts", "has_vc"))
 
     if state.exists:
         first_ts, first_seq, first_vc, total, top, bottom, held_seq, held_ts, held_vc = state.get
     else:
-        first_ts, first_seq, first_vc = (None if np.isnan(ts[0]) else int(ts[0])), int(seq[0]), (
-            None if np.isnan(vc[0]) else int(vc[0])
-        )
+        first_ts, first_seq, first_vc = int(ts[0]) if has_ts[0] else None, int(seq[0]), int(vc[0]) if has[0] else None
         total = top = bottom = held_seq = held_ts = held_vc = None
 
-    seen_before = total is not None
-    csum = np.cumsum(np.where(has, vc, 0.0)) + (total or 0)
-    seen = (np.cumsum(has) > 0) | seen_before
-    start_top = np.nan if top is None else float(top)
-    start_bottom = np.nan if bottom is None else float(bottom)
-    run_max = np.fmax.accumulate(np.concatenate([[start_top], vc]))[1:]
-    run_min = np.fmin.accumulate(np.concatenate([[start_bottom], vc]))[1:]
+    # Integers throughout: sums and times above 2^53 stay exact.  Where nothing was seen yet, values are masked.
+    csum = np.cumsum(np.where(has, vc, 0)) + (total or 0)
+    seen = np.concatenate([[total is not None], (np.cumsum(has) > 0) | (total is not None)])
+    low, high = np.iinfo(np.int64).min, np.iinfo(np.int64).max
+    run_max = np.maximum.accumulate(np.append(low if top is None else top, np.where(has, vc, low)))
+    run_min = np.minimum.accumulate(np.append(high if bottom is None else bottom, np.where(has, vc, high)))
 
     # The held reading changes only where the running maximum strictly rises.
-    prev_max = np.concatenate([[start_top], run_max[:-1]])
-    rises = has & (np.isnan(prev_max) | (vc > prev_max))
-    idx = np.where(rises, np.arange(len(vc)), -1)
-    idx = np.maximum.accumulate(idx)
+    rises = has & (~seen[:-1] | (vc > run_max[:-1]))
+    seen, run_max, run_min = seen[1:], run_max[1:], run_min[1:]
+    idx = np.maximum.accumulate(np.where(rises, np.arange(len(vc)), -1))
     from_batch = idx >= 0
     pick = np.clip(idx, 0, None)
-    if held_seq is None:
-        fallback = (first_seq, np.nan if first_ts is None else float(first_ts), np.nan if first_vc is None else float(first_vc))
-    else:
-        fallback = (held_seq, np.nan if held_ts is None else float(held_ts), float(held_vc))
-    h_seq = np.where(from_batch, seq[pick], fallback[0])
-    h_ts = np.where(from_batch, ts[pick], fallback[1])
-    h_vc = np.where(from_batch, vc[pick], fallback[2])
+    old_seq, old_ts, old_vc = (first_seq, first_ts, first_vc) if held_seq is None else (held_seq, held_ts, held_vc)
+    h_seq = np.where(from_batch, seq[pick], old_seq)
+    h_ts = _nullable(np.where(from_batch, ts[pick], old_ts or 0), np.where(from_batch, has_ts[pick], old_ts is not None))
+    h_vc = _nullable(np.where(from_batch, vc[pick], old_vc or 0), np.where(from_batch, has[pick], old_vc is not None))
 
     out = pd.DataFrame(
         {
             "seq": seq,
             "id": key[0],
-            "ts": first_ts,
-            "own_ts": _nullable(ts, ~np.isnan(ts)),
+            "ts": pd.array([first_ts] * len(seq), dtype="Int64"),
+            "own_ts": _nullable(ts, has_ts),
             "vc": _nullable(vc, has),
             "vc_sum": _nullable(csum, seen),
-            "vc_max": _nullable(run_max, ~np.isnan(run_max)),
-            "vc_min": _nullable(run_min, ~np.isnan(run_min)),
-            "held_seq": h_seq.astype("int64"),
-            "held_ts": _nullable(h_ts, ~np.isnan(h_ts)),
-            "held_vc": _nullable(h_vc, ~np.isnan(h_vc)),
+            "vc_max": _nullable(run_max, seen),
+            "vc_min": _nullable(run_min, seen),
+            "held_seq": h_seq,
+            "held_ts": h_ts,
+            "held_vc": h_vc,
         }
     )
-    out["ts"] = pd.array([first_ts] * len(out), dtype="Int64")
-    last = len(vc) - 1
-    any_held = bool(from_batch[last]) or held_seq is not None
-    state.update(
-        (
-            first_ts,
-            first_seq,
-            first_vc,
-            int(csum[last]) if seen[last] else None,
-            None if np.isnan(run_max[last]) else int(run_max[last]),
-            None if np.isnan(run_min[last]) else int(run_min[last]),
-            int(h_seq[last]) if any_held else None,
-            None if not any_held or np.isnan(h_ts[last]) else int(h_ts[last]),
-            None if not any_held or np.isnan(h_vc[last]) else int(h_vc[last]),
-        )
-    )
+    any_held = bool(from_batch[-1]) or held_seq is not None
+    latest = [int(v[-1]) if seen[-1] else None for v in (csum, run_max, run_min)]
+    held = [None if pd.isna(v) else int(v) for v in (h_seq[-1], h_ts.iloc[-1], h_vc.iloc[-1])] if any_held else [None] * 3
+    state.update((first_ts, first_seq, first_vc, *latest, *held))
     yield out
 
 
@@ -124,7 +104,9 @@ def running_readings(readings: DataFrame, key: str = "id") -> DataFrame:
     far, earliest on ties; the first reading while every vc is null).
     """
     ship_package(readings.sparkSession)
-    return readings.select("seq", key, "ts", "vc").groupBy(key).applyInPandasWithState(
+    # pandas turns integers with nulls into floats, so nulls travel as flags.
+    known = [c for n in ("ts", "vc") for c in (F.coalesce(F.col(n), F.lit(0)).alias(n), F.col(n).isNotNull().alias(f"has_{n}"))]
+    return readings.select("seq", key, *known).groupBy(key).applyInPandasWithState(
         _advance,
         outputStructType=OUTPUT,
         stateStructType=STATE,
