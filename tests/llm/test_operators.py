@@ -1,9 +1,11 @@
 """Corpus operators on small made-up rows: odd values, brute force and round trips."""
 
 import collections
+import itertools
 import os
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -75,6 +77,15 @@ def test_similar_documents_equal_brute_force(docs, empty):
     assert similarity_join.similar_documents(empty).count() == 0
 
 
+def test_links_between_parts_that_were_largest_in_turn_are_kept():
+    """Sets on a line, linked with their neighbours only, in every order of a few."""
+    line = [np.arange(k * 10, k * 10 + 100, dtype=np.uint64) for k in range(6)]
+    for order in itertools.permutations(range(6)):
+        sets = [line[k] for k in order]
+        label = similarity_join.near_by_sets(np.full(6, 100), [s.tobytes() for s in sets])
+        assert len(set(label)) == 1
+
+
 def test_near_copies_leave_one_row_of_each_group(docs):
     kept = sorted(r["doc_id"] for r in similarity_join.one_of_each(docs).collect())
     assert kept == [1, 4, 5, 6, 7, 9, 10, 11, 12, 13, 13, 14]
