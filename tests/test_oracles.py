@@ -8,7 +8,7 @@ import os
 import pytest
 
 import compare
-from tidewater.plans import cdc, lines, readings, windows, words
+from tidewater.plans import cdc, lines, readings, topics, windows, words
 
 CASES = [
     (readings.project_sensor_id, readings.PROJECT_SENSOR_ID_SQL),
@@ -54,6 +54,9 @@ CASES = [
     (cdc.cdc_current_tags_stream, cdc.CDC_CURRENT_TAGS_STREAM_SQL),
     (cdc.cdc_current_ws_stream, cdc.CDC_CURRENT_WS_STREAM_SQL),
     (cdc.cdc_resumable_capture, cdc.CDC_RESUMABLE_CAPTURE_SQL),
+    (cdc.cdc_ws_reconcile, cdc.CDC_WS_RECONCILE_SQL),
+    (topics.tags_topic_current, topics.TAGS_TOPIC_CURRENT_SQL),
+    (readings.sensor_readings_last_mark, readings.SENSOR_READINGS_LAST_MARK_SQL),
     (words.tokenize_lines, words.TOKENIZE_LINES_SQL),
 ]
 

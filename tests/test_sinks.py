@@ -168,3 +168,11 @@ def test_jobs_write_to_a_configured_jdbc_target(spark, sf01):
     finally:
         spark.conf.unset("spark.tidewater.jdbc.url")
         spark.conf.unset("spark.tidewater.jdbc.driver")
+
+
+def test_mysql_merge_statement():
+    from tidewater.sinks.jdbc import mysql_upsert_statement
+
+    assert mysql_upsert_statement("ws", "ws_staging", "id", ["ts", "vc"]) == (
+        "INSERT INTO ws (id, ts, vc) SELECT s.id, s.ts, s.vc FROM ws_staging s "
+        "ON DUPLICATE KEY UPDATE ws.ts = s.ts, ws.vc = s.vc")

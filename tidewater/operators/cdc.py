@@ -192,6 +192,22 @@ def current_table(log: DataFrame, key: str, fields: list[str]) -> DataFrame:
     return last.where(~F.col("deleted")).drop("deleted")
 
 
+def differences(source: DataFrame, replica: DataFrame, key: str, fields: list[str]) -> DataFrame:
+    """Keys whose rows differ, with a ``finding`` and both sides' values.
+
+    ``missing`` rows are only in the source, ``extra`` ones only in the replica, ``different`` ones in both.
+    Two nulls are equal.  Each side has one row for each key.
+    """
+    s = source.select(F.col(key).alias("__s"), *[F.col(f).alias(f"source_{f}") for f in fields], F.lit(True).alias("__in_s"))
+    r = replica.select(F.col(key).alias("__r"), *[F.col(f).alias(f"replica_{f}") for f in fields], F.lit(True).alias("__in_r"))
+    equal = F.lit(True)
+    for f in fields:
+        equal = equal & F.col(f"source_{f}").eqNullSafe(F.col(f"replica_{f}"))
+    finding = F.when(F.col("__in_r").isNull(), "missing").when(F.col("__in_s").isNull(), "extra").when(~equal, "different")
+    joined = s.join(r, F.col("__s") == F.col("__r"), "full").withColumn("finding", finding).where("finding is not null")
+    return joined.select(F.coalesce("__s", "__r").alias(key), "finding", *[f"source_{f}" for f in fields], *[f"replica_{f}" for f in fields])
+
+
 def upsert_messages(changes: DataFrame, key: str, fields: list[str]) -> DataFrame:
     """Upsert-topic records per change: JSON key ``{key: ...}``, JSON row value or null.
 

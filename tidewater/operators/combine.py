@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.operators import running
+
 
 def union_all(*frames: DataFrame) -> DataFrame:
     """All rows of all frames, matched by column name, duplicates kept."""
@@ -18,6 +20,27 @@ def co_map(left: DataFrame, left_map: list[Column], right: DataFrame, right_map:
     return left.select(*left_map).unionByName(right.select(*right_map))
 
 
+def latest_before(
+    left: DataFrame, left_time: str, right: DataFrame, right_time: str, key: str, tiebreak: str,
+    rows_per_chunk: int = running.DEFAULT_ROWS_PER_CHUNK,
+) -> DataFrame:
+    """Every left row with the latest right row of its key up to its own time, an equal time included.
+
+    Among right rows of one time, the largest ``tiebreak`` wins.  Null keys match nothing, and
+    left rows without a match have nulls.  Both sides run in one order of time, where the latest right row so far is a
+    running maximum; so the work grows with the rows of a key, not with its pairs, and hot keys are split.
+    """
+    own = [c for c in right.columns if c != key]
+    rest = [c for c in own if c not in (right_time, tiebreak)]
+    held = F.struct(*[F.col(c) for c in (right_time, tiebreak, *rest)])
+    marks = right.where(F.col(key).isNotNull() & F.col(right_time).isNotNull()).select(
+        key, F.unix_micros(right_time).alias("__at"), F.lit(0).alias("__side"), held.alias("__held"))
+    rows = left.select(key, F.unix_micros(left_time).alias("__at"), F.lit(1).alias("__side"), F.struct(*left.columns).alias("__row"))
+    both = marks.unionByName(rows, allowMissingColumns=True)
+    out = running.running(both, [key], "__at", [running.run_max("__last", "__held")], ["__side"], rows_per_chunk)
+    return out.where("__side = 1").select("__row.*", *[F.col("__last")[c].alias(c) for c in own])
+
+
 def hot_keys(df: DataFrame, key: str, shares: int) -> DataFrame:
     """Keys holding more than ``1 / shares`` of the rows, and how many such shares each fills.
 

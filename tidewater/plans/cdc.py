@@ -105,6 +105,14 @@ WITH ch AS (
 )
 SELECT id, l.ts AS ts, l.vc AS vc FROM last WHERE l.p
 """
+CDC_WS_RECONCILE_SQL = f"""
+WITH source AS ({CDC_CURRENT_WS_SQL})
+SELECT coalesce(s.id, r.id) AS id,
+       CASE WHEN r.id IS NULL THEN 'missing' WHEN s.id IS NULL THEN 'extra' ELSE 'different' END AS finding,
+       s.ts AS source_ts, s.vc AS source_vc, r.ts AS replica_ts, r.vc AS replica_vc
+FROM source s FULL JOIN ws_rows r ON s.id = r.id
+WHERE s.id IS NULL OR r.id IS NULL OR s.ts IS DISTINCT FROM r.ts OR s.vc IS DISTINCT FROM r.vc
+"""
 CDC_CURRENT_WS_STREAM_SQL = f"""
 WITH ch AS (
   SELECT op, file, pos, "row",
@@ -204,6 +212,12 @@ def cdc_current_ws(spark: SparkSession, data_dir: str) -> DataFrame:
     return cdc.current_table(log, "id", WS_FIELDS)
 
 
+def cdc_ws_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows in which the replica ``ws_rows`` differs from ``shop.ws`` as its change feed gives it."""
+    replica = tables.read_table(spark, data_dir, "ws_rows")
+    return cdc.differences(cdc_current_ws(spark, data_dir), replica, "id", ["ts", "vc"])
+
+
 def cdc_current_tags_stream(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """``shop.tags`` maintained by a streaming aggregation in update mode.
 

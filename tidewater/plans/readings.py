@@ -39,6 +39,12 @@ STREAM_JOIN_SQL = """
 SELECT r.seq, r.id, r.vc, m.mark_id, m.label, m.n
 FROM sensor_readings r JOIN sensor_marks m ON r.id = m.id
 """
+SENSOR_READINGS_LAST_MARK_SQL = """
+SELECT r.seq, r.id, r.ts, r.vc, r.arrived_at, m.mark_id, m.label, m.n, m.marked_at
+FROM sensor_readings r ASOF LEFT JOIN (
+  SELECT DISTINCT ON (id, marked_at) * FROM sensor_marks ORDER BY id, marked_at, mark_id DESC
+) m ON r.id = m.id AND r.arrived_at >= m.marked_at
+"""
 REPLICATE_TO_SHARDS_SQL = """
 SELECT m.*, CAST(s.shard AS INTEGER) AS shard FROM sensor_marks m, range(4) s(shard)
 """
@@ -109,6 +115,13 @@ def stream_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return joined.select("seq", "id", "vc", "mark_id", "label", "n")
 
 
+def sensor_readings_last_mark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reading with the latest mark put on its sensor up to its arrival, if there is one."""
+    left = tables.readings(spark, data_dir).select("seq", "id", "ts", "vc", "arrived_at")
+    right = tables.marks(spark, data_dir).select("id", "mark_id", "label", "n", "marked_at")
+    return combine.latest_before(left, "arrived_at", right, "marked_at", "id", "mark_id")
+
+
 def key_by(spark: SparkSession, data_dir: str, n: int = SHARDS) -> DataFrame:
     """All readings of one sensor in one shard."""
     return layout.key_by(tables.readings(spark, data_dir).select("seq", "id"), "id", n)

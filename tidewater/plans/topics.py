@@ -17,6 +17,14 @@ LINES_TOPIC = "ws-lines"
 TAGS_TOPIC = "tags-upsert"
 TAGS_SCHEMA = "id bigint, tags string"
 
+TAGS_TOPIC_CURRENT_SQL = """
+WITH last AS (
+  SELECT CAST(json_extract(decode(key), '$.id') AS BIGINT) AS id,
+         arg_max({'value': value}, ("offset", "partition")) AS l
+  FROM topic_records WHERE topic = 'tags-upsert' AND key IS NOT NULL GROUP BY 1
+)
+SELECT id, json_extract_string(decode(l.value), '$.tags') AS tags FROM last WHERE l.value IS NOT NULL
+"""
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,6 +51,12 @@ def tags_topic_json_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return _collect(spark, result, "tags_topic_json_table", TAGS_SCHEMA)
 
 
+def tags_topic_current(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``tags-upsert`` topic as the table it stands for: the latest tags of each id not deleted."""
+    records = tables.read_table(spark, data_dir, "topic_records")
+    return src.keyed_table(records, TAGS_TOPIC, "id", "bigint", "tags string")
+
+
 def topic_lines_window_sum(spark: SparkSession, data_dir: str, watermark: str | None = None) -> DataFrame:
     """Sensor lines from a topic, parsed, summed per sensor in 5-second windows of record time.
 

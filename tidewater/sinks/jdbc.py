@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 BATCH_ROWS = 100
+#: Connections that an append opens at once.
+CONNECTIONS = 32
 RETRIES = 3
 VARCHAR_LENGTH = 4000
 
@@ -31,6 +33,7 @@ def append_rows(df: DataFrame, url: str, table: str, options: dict[str, str], ba
         .option("url", url)
         .option("dbtable", table)
         .option("batchsize", batch_rows)
+        .option("numPartitions", CONNECTIONS)
         .option("isolationLevel", "READ_COMMITTED")
         .mode("append")
         .save()
@@ -79,6 +82,14 @@ def merge_statement(table: str, staging: str, key: str, fields: list[str]) -> st
     )
 
 
+def mysql_upsert_statement(table: str, staging: str, key: str, fields: list[str]) -> str:
+    """The same merge for MySQL, which has no ``MERGE``; ``key`` must be a unique key of ``table``."""
+    cols = ", ".join([key] + fields)
+    vals = ", ".join(f"s.{c}" for c in [key] + fields)
+    sets = ", ".join(f"{table}.{f} = s.{f}" for f in fields)
+    return f"INSERT INTO {table} ({cols}) SELECT {vals} FROM {staging} s ON DUPLICATE KEY UPDATE {sets}"
+
+
 def merge_rows(
     spark: SparkSession,
     staged: DataFrame,
@@ -90,7 +101,7 @@ def merge_rows(
     staging: str | None = None,
     retries: int = RETRIES,
 ) -> None:
-    """Upsert ``staged`` (one row per key) into ``table``: stage, then one ``MERGE``.
+    """Upsert ``staged`` (one row per key) into ``table``: stage, then one statement.
 
     Both steps are idempotent, so each is retried up to ``retries`` times.
     """
@@ -99,6 +110,7 @@ def merge_rows(
     # column (the JDBC writer's default for strings) with the target's key.
     text = [f.name for f in staged.select(key, *fields).schema.fields if f.dataType.typeName() == "string"]
     column_types = ", ".join(f"{c} VARCHAR({VARCHAR_LENGTH})" for c in text)
+    statement = mysql_upsert_statement if url.startswith(("jdbc:mysql:", "jdbc:mariadb:")) else merge_statement
     last: Exception | None = None
     for _ in range(retries + 1):
         try:
@@ -108,7 +120,7 @@ def merge_rows(
                 .option("createTableColumnTypes", column_types)
                 .mode("overwrite").save()
             )
-            execute(spark, url, merge_statement(table, staging, key, fields), options)
+            execute(spark, url, statement(table, staging, key, fields), options)
             return
         except Exception as exc:
             last = exc
