@@ -119,6 +119,24 @@ def test_edited_benchmark_copies_are_found(spark, docs, empty):
     assert decontamination.clean_documents(rows, items).count() == len(ROWS)
 
 
+def test_edited_copies_are_found_in_any_number_of_documents(spark):
+    """Made-up passage with every fifth word replaced, held by more documents than its other runs."""
+    item = prose(77, 40)
+    edited = " ".join("other" if k % 5 == 4 else w for k, w in enumerate(item.split()))
+    items = spark.createDataFrame([(1, item)], "item_id bigint, text string")
+    rows = spark.createDataFrame([(i, f"{prose(i, 30)} {edited} {prose(i + 50, 30)}") for i in range(30)], "doc_id bigint, text string")
+    assert {r["doc_id"] for r in decontamination.find_copies(rows, items).collect()} == set(range(30))
+    assert decontamination.clean_documents(rows, items).count() == 0
+
+
+def test_no_alignment_scores_more_than_its_bound():
+    """Random words from small vocabularies."""
+    rng = np.random.default_rng(1)
+    for _ in range(500):
+        item, text = (rng.integers(0, rng.integers(2, 30), rng.integers(3, 40)).astype(np.uint64) for _ in range(2))
+        assert decontamination.most_score(item, text) >= decontamination.align(item, text)[0]
+
+
 def test_mixture_keeps_every_document_and_the_limit(docs, empty):
     copies = mixing.mixture(docs, most_repeats=3.0).groupBy("doc_id").count().collect()
     assert {r["doc_id"] for r in copies} == {i for i, _, _ in ROWS}

@@ -1,10 +1,9 @@
 """Training documents that hold copies of benchmark items, edited ones included.
 
-Runs of three words that an item shares with a document are seeds.  Seeds that are common for
-their item (their document frequency is far above the median of the item's runs) are left out;
-frequencies are counted over all documents.  Around the remaining seeds, Smith-Waterman
-alignment on words scores the best local match, so that replaced, dropped and added words cost a little
-instead of hiding the copy.
+Runs of three words that an item shares with a document are seeds, however common they are.  Around
+them, Smith-Waterman alignment on words scores the best local match, so that replaced, dropped and
+added words cost a little instead of hiding the copy.  Places whose words cannot reach the least score
+are passed over without an alignment.
 
 Items are taken in blocks of ``BLOCK`` rows, so what each task holds is bounded for any number of
 items.  Null texts match nothing, nor do items of fewer than three words.  Repeated documents and
@@ -70,6 +69,16 @@ def align(item: np.ndarray, words: np.ndarray) -> tuple[float, int, int]:
     return best[0] / (MATCH * max(1, len(item))), best[1], best[2]
 
 
+def most_score(item: np.ndarray, words: np.ndarray) -> float:
+    """No alignment scores more: words of the item match, others cost, and so does each pair of words it does not have."""
+    inside = np.isin(words, item)
+    gain = np.where(inside, MATCH, MISMATCH)
+    apart = ~np.isin(shingles(words, 2), shingles(item, 2))
+    gain[1:][inside[1:] & inside[:-1] & apart] += GAP
+    total = np.append(0, gain.cumsum())
+    return int((total - np.minimum.accumulate(total)).max()) / (MATCH * max(1, len(item)))
+
+
 @dataclass(frozen=True)
 class Items:
     """A block of items: ids, word hashes, and their runs as ascending hashes with owners."""
@@ -88,13 +97,6 @@ class Items:
         pairs = np.unique(np.stack([seeds, np.repeat(np.arange(len(runs)), [len(r) for r in runs]).astype(np.uint64)]), axis=1)
         return cls([r["item_id"] for r in rows], own, pairs[0], pairs[1].astype(np.int64))
 
-    def rare(self, counts: dict[int, int]) -> Items:
-        """Without the runs that are common for their item."""
-        often = np.array([counts.get(i, 0) for i in range(len(self.seeds))])
-        usual = np.array([np.median(often[self.owners == i]) if (self.owners == i).any() else 0 for i in range(len(self.ids))])
-        kept = often <= 10 * usual[self.owners] + 10
-        return Items(self.ids, self.words, self.seeds[kept], self.owners[kept])
-
 
 def _runs(piece: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Words of a batch, where texts begin, and hashes of the runs that begin at each word."""
@@ -102,25 +104,6 @@ def _runs(piece: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return words, at, shingles(words, SEED) if len(words) >= SEED else words[:0]
 
 
-def seed_counts(docs: DataFrame, items: Items) -> dict[int, int]:
-    """How many documents hold each run of the items; runs that none holds are left out."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lookup, total = Lookup(items.seeds), np.zeros(len(items.seeds), np.int64)
-        for batch in batches:
-            for piece in pieces(batch, "text"):
-                _, at, runs = _runs(piece)
-                place, which = lookup.find(runs)
-                row = np.searchsorted(at, place, side="right") - 1
-                total += np.bincount(np.unique(np.stack([row, which]), axis=1)[1], minlength=len(total))
-        found = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], names=["seed", "n"])
-
-    rows = docs.mapInArrow(run, "seed bigint, n bigint").groupBy("seed").agg(F.sum("n").alias("n")).collect()
-    by_hash = {int(items.seeds[r["seed"]]): r["n"] for r in rows}
-    return {i: by_hash[int(h)] for i, h in enumerate(items.seeds) if int(h) in by_hash}
-
-
 def matches(docs: DataFrame, items: Items, least: float) -> DataFrame:
     """Documents and items whose best alignment scores at least ``least``."""
     owners: dict[int, list[int]] = {}
@@ -146,6 +129,8 @@ def matches(docs: DataFrame, items: Items, least: float) -> DataFrame:
                     groups = np.split(np.array(places), np.flatnonzero(np.diff(places) > 2 * margin) + 1)
                     for group in groups:
                         a, b = max(at[r], group[0] - margin), min(at[r + 1], group[-1] + margin)
+                        if most_score(item, words[a:b]) < least:
+                            continue
                         score, first, last = align(item, words[a:b])
                         found = max(found, (score, int(first + a - at[r]), int(last + a - at[r])))
                     if found[0] >= least:
@@ -168,8 +153,7 @@ def find_copies(docs: DataFrame, items: DataFrame, least: float = 0.5) -> DataFr
     found = []
     for k in range(n):
         own = items if n == 1 else items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n)) == k)
-        block = Items.of(own.collect())
-        found.append(matches(rows, block.rare(seed_counts(rows, block)), least))
+        found.append(matches(rows, Items.of(own.collect()), least))
     return reduce(DataFrame.unionAll, found) if found else spark.createDataFrame([], MATCHES)
 
 
