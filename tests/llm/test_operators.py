@@ -129,6 +129,15 @@ def test_edited_copies_are_found_in_any_number_of_documents(spark):
     assert decontamination.clean_documents(rows, items).count() == 0
 
 
+def test_long_quotations_from_long_items_are_found(spark):
+    items = spark.createDataFrame([(1, prose(77, 1000))], "item_id bigint, text string")
+    own = prose(77, 1000).split()
+    texts = [" ".join(own[300:700]), " ".join(own[500:540]), " ".join(own[500:510]), prose(5, 400)]
+    rows = spark.createDataFrame([(i, f"{prose(9, 50)} {t} {prose(3, 50)}") for i, t in enumerate(texts)], "doc_id bigint, text string")
+    found = {r["doc_id"]: (r["first_word"], r["last_word"]) for r in decontamination.find_copies(rows, items).collect()}
+    assert found == {0: (50, 449), 1: (50, 89)}
+
+
 def test_no_alignment_scores_more_than_its_bound():
     """Random words from small vocabularies."""
     rng = np.random.default_rng(1)

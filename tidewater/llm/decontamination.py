@@ -5,6 +5,9 @@ them, Smith-Waterman alignment on words scores the best local match, so that rep
 added words cost a little instead of hiding the copy.  Places whose words cannot reach the least score
 are passed over without an alignment.
 
+A match counts if it scores ``least`` of what the whole item would, or as much as ``QUOTE`` words quoted
+word for word.  So a long quotation is found however long its item is.
+
 Items are taken in blocks of ``BLOCK`` rows, so what each task holds is bounded for any number of
 items.  Null texts match nothing, nor do items of fewer than three words.  Repeated documents and
 items each give their own rows.
@@ -26,6 +29,8 @@ from tidewater.llm.words import Lookup, hash_spans, pieces, shingles, text_bytes
 from tidewater.session import work_dir
 
 SEED = 3
+#: A local match that scores as much as this many equal words is a copy by itself; unrelated texts reach about 9.
+QUOTE = 30
 BLOCK = 5_000
 #: Document ids that may be broadcast: 8 MB.
 BROADCAST_ROWS = 1_000_000
@@ -105,7 +110,7 @@ def _runs(piece: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def matches(docs: DataFrame, items: Items, least: float) -> DataFrame:
-    """Documents and items whose best alignment scores at least ``least``."""
+    """Documents and items whose best alignment scores at least ``least``, or as much as ``QUOTE`` words."""
     owners: dict[int, list[int]] = {}
     for h, owner in zip(items.seeds.tolist(), items.owners.tolist()):
         owners.setdefault(h, []).append(owner)
@@ -125,15 +130,15 @@ def matches(docs: DataFrame, items: Items, least: float) -> DataFrame:
                 out = []
                 for (r, owner), places in near.items():
                     item, found = items.words[owner], (0.0, 0, 0)
-                    margin = 2 * len(item)
+                    margin, enough = 3 * len(item), min(least, QUOTE / len(item))
                     groups = np.split(np.array(places), np.flatnonzero(np.diff(places) > 2 * margin) + 1)
                     for group in groups:
                         a, b = max(at[r], group[0] - margin), min(at[r + 1], group[-1] + margin)
-                        if most_score(item, words[a:b]) < least:
+                        if most_score(item, words[a:b]) < enough:
                             continue
                         score, first, last = align(item, words[a:b])
                         found = max(found, (score, int(first + a - at[r]), int(last + a - at[r])))
-                    if found[0] >= least:
+                    if found[0] >= enough:
                         out.append({"doc_id": piece.column(0)[r].as_py(), "item_id": items.ids[owner], "score": found[0],
                                     "first_word": found[1], "last_word": found[2]})
                 if out:
@@ -145,7 +150,10 @@ def matches(docs: DataFrame, items: Items, least: float) -> DataFrame:
 
 
 def find_copies(docs: DataFrame, items: DataFrame, least: float = 0.5) -> DataFrame:
-    """A row for each document (doc_id, text) and item (item_id, text) that it holds a copy of."""
+    """A row for each document (doc_id, text) and item (item_id, text) that it holds a copy of.
+
+    ``score`` is the share of the whole item; for a quotation from a long item it may be below ``least``.
+    """
     spark = prepare(docs.sparkSession)
     rows = docs.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text"))
     items = items.select(F.col("item_id").cast("bigint"), "text")
