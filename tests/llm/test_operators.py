@@ -185,6 +185,14 @@ def test_secrets(spark, empty):
     assert secrets.find_secrets(empty, "doc_id").count() == 0
 
 
+def test_secrets_after_any_name_and_of_sixteen_characters(spark):
+    """Made-up credentials."""
+    long, padded, short = "Zq8Xv3LmR7tYw2KpD9sHj4NbC6gF1aUe5oTiQx0B", "q7Zt/Xw3LmR8vYK2pD9sHj4NbC+gF1aUe5oTiA==", "Xv3Lm8R7tYw2KpDq"
+    text = f"AWS_SECRET_ACCESS_KEY={long} PRIVATE_KEY={padded} https://example.com/?sig={long}&x=1 {short} ACCOUNT_NAME=internationalisation"
+    got = secrets.find_secrets(spark.createDataFrame([(1, text)], "doc_id bigint, text string"), "doc_id").first()
+    assert [text[s["start"] : s["end"]] for s in got["spans"]] == [long, padded, long, short]
+
+
 def test_url_rules(spark):
     urls = ["https://www.Example.com/en/1", "http://a.example.com/en/", "http://x.net/fr/1?q", "ftp://com/", None, "no url", "http://b.net/fr"]
     rows = spark.createDataFrame(list(enumerate(urls)), "page_id bigint, url string")

@@ -1,7 +1,7 @@
 """Secrets in texts: known forms by pattern, unknown ones by tests of randomness.
 
-Every long run of letters, digits and ``+/_=-`` is a candidate.  Its encoding is inferred from
-its characters (decimal, hexadecimal, base 32, base 64), and three tests ask whether it could be
+Every run of at least 16 letters, digits and ``+/_-`` is a candidate, with the ``=`` that pad its end; in
+``NAME=value`` the value is one by itself.  Its encoding is inferred from its characters (decimal, hexadecimal, base 32, base 64), and three tests ask whether it could be
 uniformly random in that alphabet: chi-squared over the symbols, a runs test about the median
 and the serial correlation of neighbours.  A candidate that passes them has an e-value: its
 likelihood as random symbols over its likelihood as prose, which grows with its length.  Over the
@@ -34,7 +34,7 @@ _ASSIGN = re.compile(
 )
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 _HEX = re.compile(r"[0-9a-f]{16,}")
-_CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+_CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{16,}(?:={1,6}(?![A-Za-z0-9+/_=-]))?")
 KINDS = ("assign", "access", "hex", "random")
 
 ALPHABETS = {
