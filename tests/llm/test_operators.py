@@ -213,3 +213,16 @@ def test_chat_round_trip_and_rewriting_templates(spark):
     only_last = lambda m: "".join(f"<{x['role']}>{x['text'] if x is m[-1] else ''}" for x in m)
     _, places, rewrites = chat_format.locate([{"role": "user", "text": "hello"}, {"role": "user", "text": "there"}], only_last)
     assert rewrites == 1 and not places[0]["kept"]
+
+
+def test_templates_see_the_whole_of_long_conversations(spark):
+    """Made-up turns."""
+    rows = spark.createDataFrame([(1, k, "user", f"turn {k}") for k in range(150)], "conv_id bigint, turn bigint, role string, text string")
+    only_last = lambda m: "".join(f"<{x['role']}>{x['text'] if x is m[-1] else ''}" for x in m)
+    got = chat_format.format_conversations(rows, only_last).collect()
+    assert len(got) == 1 and got[0]["rewrites"] == 149
+    assert [k for k, t in enumerate(got[0]["turns"]) if t["kept"]] == [149]
+    greeted = lambda m: ("<system>Be kind." if m else "") + "".join(f"<{x['role']}>{x['text']}" for x in m)
+    text = "".join(r["text"] for r in chat_format.format_conversations(rows, greeted).collect())
+    assert text.count("<system>") == 1 and text.count("<user>") == 150
+    assert chat_format.format_conversations(rows).count() == 3

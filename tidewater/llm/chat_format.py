@@ -6,9 +6,10 @@ rendering adds to the one before is the new turn's span.  Two probe renderings,
 turn's text, give the place of the text inside its span.  If a later rendering changes text
 that was already there, the template rewrites history; the turns it touched are marked.
 
-Long conversations are rendered in segments of a bounded number of turns, so the work grows with
-their length and no task holds one as a whole.  Each segment after the first leaves out what the
-template renders for no turn at all.
+Every turn is rendered with its whole history, so a task holds a conversation as a whole and the work
+grows with the square of its length.  A turn-local template renders each turn alike whatever
+stands around it.  With such a one, long conversations are rendered in segments of a bounded number of
+turns; each segment after the first leaves out what the template renders for no turn at all.
 
 Rows are taken in the order of turn, role and text, nulls first.  Null roles and texts are empty;
 repeated rows are turns of their own.  An empty table gives an empty result.
@@ -97,8 +98,13 @@ def _render(rows: list[dict], key: tuple, part: int, template: Template) -> dict
     return {"conv_id": key[0], "segment": key[1], "part": part, "text": text[cut:], "rewrites": rewrites, "turns": moved}
 
 
-def format_conversations(df: DataFrame, template: Template = marked_turns, segment_turns: int = 64) -> DataFrame:
-    """One row for each segment of a conversation: its text and the place of each turn.
+def format_conversations(
+    df: DataFrame, template: Template = marked_turns, segment_turns: int = 64, turn_local: bool | None = None
+) -> DataFrame:
+    """One row for each conversation, or for each of its segments: its text and the place of each turn.
+
+    ``turn_local`` declares that the template is turn-local, which allows segments; if it is left out, only
+    the default template counts as such.
 
     ``df`` has conv_id, turn, role and text.  ``turns`` gives code point positions in the
     segment's text: of the turn, and of its text; ``loss`` marks assistant turns, ``kept`` is
@@ -106,8 +112,10 @@ def format_conversations(df: DataFrame, template: Template = marked_turns, segme
     """
     prepare(df.sparkSession)
     empty = F.lit("")
+    local = template is marked_turns if turn_local is None else turn_local
+    segment = F.floor(F.col("turn") / segment_turns) if local else F.lit(0).cast("bigint")
     rows = df.select(
-        F.col("conv_id").cast("bigint"), F.floor(F.col("turn") / segment_turns).alias("segment"), "turn",
+        F.col("conv_id").cast("bigint"), segment.alias("segment"), "turn",
         F.coalesce("role", empty).alias("role"), F.coalesce("text", empty).alias("text"),
     )
     schema = _arrow(df, SCHEMA)
@@ -118,7 +126,7 @@ def format_conversations(df: DataFrame, template: Template = marked_turns, segme
             out = []
             for row in batch.to_pylist():
                 at = (row["conv_id"], row["segment"])
-                if held and (at != key or len(held) == segment_turns):
+                if held and (at != key or local and len(held) == segment_turns):
                     out.append(_render(held, key, part, template))
                     held, part = [], part + 1
                 if at != key:
