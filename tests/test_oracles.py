@@ -32,6 +32,8 @@ CASES = [
     (windows.sensor_dynamic_session_rejects, windows.SENSOR_DYNAMIC_SESSION_REJECTS_SQL),
     (windows.count_window, windows.COUNT_WINDOW_SQL),
     (windows.sensor_sliding_count_windows, windows.SENSOR_SLIDING_COUNT_WINDOWS_SQL),
+    (windows.sensor_sessions_stream, windows.SESSION_WINDOW_SQL),
+    (windows.sensor_daily_levels, windows.SENSOR_DAILY_LEVELS_SQL),
     (windows.sensor_running_sum, windows.SENSOR_RUNNING_SUM_SQL),
     (windows.sensor_running_reduce, windows.SENSOR_RUNNING_REDUCE_SQL),
     (windows.running_max, windows.RUNNING_MAX_SQL),
@@ -50,6 +52,7 @@ CASES = [
     (cdc.cdc_snapshot_and_changes, cdc.CDC_SNAPSHOT_AND_CHANGES_SQL),
     (cdc.cdc_changelog_rows, cdc.CDC_CHANGELOG_ROWS_SQL),
     (cdc.cdc_current_tags, cdc.CDC_CURRENT_TAGS_SQL),
+    (cdc.cdc_tags_history, cdc.CDC_TAGS_HISTORY_SQL),
     (cdc.cdc_current_ws, cdc.CDC_CURRENT_WS_SQL),
     (cdc.cdc_current_tags_stream, cdc.CDC_CURRENT_TAGS_STREAM_SQL),
     (cdc.cdc_current_ws_stream, cdc.CDC_CURRENT_WS_STREAM_SQL),

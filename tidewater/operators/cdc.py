@@ -19,9 +19,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tidewater.operators import running
+from tidewater.session import stored
+
 ENVELOPE_SCHEMA = (
     "before string, after string, op string, ts_ms bigint, "
-    "source struct<db: string, table: string, file: string, pos: bigint, row: int, snapshot: string>"
+    "source struct<db: string, table: string, file: string, pos: bigint, row: int, snapshot: string, ts_ms: bigint>"
 )
 
 # Row images of the captured tables, as declared by their DDL.
@@ -67,6 +70,7 @@ def decode(
         F.col("__e.source.pos").alias("pos"),
         F.col("__e.source.row").alias("row"),
         F.col("__e.ts_ms").alias("ts_ms"),
+        F.col("__e.source.ts_ms").alias("changed_ms"),
     )
     if wanted is not None:
         out = out.where(wanted)
@@ -192,6 +196,64 @@ def current_table(log: DataFrame, key: str, fields: list[str]) -> DataFrame:
     return last.where(~F.col("deleted")).drop("deleted")
 
 
+def log_position(file: Column, pos: Column) -> Column:
+    """A change's place in the log as one integer: the file's number, then the offset in it."""
+    number = F.regexp_extract(file, r"(\d+)$", 1).cast("bigint")
+    return F.shiftleft(number, 36) + pos
+
+
+def history(
+    changes: DataFrame, snapshot: DataFrame, key: str, fields: list[str], rows_per_chunk: int = running.DEFAULT_ROWS_PER_CHUNK
+) -> DataFrame:
+    """Every version of each row with the time in which it held: key, ``version``, fields, ``valid_from``, ``valid_to``.
+
+    ``changes`` are typed changes without replays (``before_*``, ``after_*``, ``changed_ms``).  An after image starts
+    a version, and the next change of its key ends it, be it an update, a delete or a change to another key.  The before
+    image of a key's first change is a version with no known start.  Rows of ``snapshot`` without any change are one
+    version with neither bound; the others are told by their changes.  A null key names no row.
+
+    The end of a version is found by a chunked scan that looks ahead, so a key with very many changes is split over
+    tasks.
+    """
+    rest = [f for f in fields if f != key]
+    old, new = F.col(f"before_{key}"), F.col(f"after_{key}")
+
+    def image_of(side: str, when: Column) -> Column:
+        return F.when(when, F.struct(*[F.col(f"{side}_{f}").alias(f) for f in rest]))
+
+    same = F.coalesce(old == new, F.lit(False))
+    concerned = F.array(
+        F.when(new.isNotNull(), F.struct(new.alias("k"), image_of("after", F.lit(True)).alias("new"), image_of("before", same).alias("old"))),
+        F.when(old.isNotNull() & ~same, F.struct(
+            old.alias("k"), image_of("after", F.lit(False)).alias("new"), image_of("before", F.lit(True)).alias("old"))),
+    )
+    events = changes.select(
+        log_position(F.col("file"), F.col("pos")).alias("at"), F.col("row").alias("nth"),
+        F.timestamp_millis("changed_ms").alias("time"), F.explode(F.array_compact(concerned)).alias("e"),
+    ).select(F.col("e.k").alias(key), "at", "nth", "time", "e.new", "e.old")
+    events = stored(events, "history")
+
+    first = events.groupBy(key).agg(F.min_by(F.struct("old", "time"), F.struct("at", "nth")).alias("f")).where("f.old is not null")
+    before = first.select(
+        key, F.lit(1).cast("bigint").alias("version"), *[F.col(f"f.old.{f}").alias(f) for f in rest],
+        F.lit(None).cast("timestamp").alias("valid_from"), F.col("f.time").alias("valid_to"))
+
+    starts = F.when(F.col("new").isNotNull(), 1).otherwise(0)
+    known = F.when(F.col("old").isNotNull(), 1).otherwise(0)
+    scanned = running.running(
+        events.withColumn("known", known).drop("old"), [key], "at",
+        [running.run_sum("nth_start", starts), running.key_first("earlier", "known"), running.next_row("valid_to", "time")],
+        ["nth"], rows_per_chunk)
+    after = scanned.where("new is not null").select(
+        key, (F.col("nth_start") + F.col("earlier")).cast("bigint").alias("version"), *[F.col(f"new.{f}").alias(f) for f in rest],
+        F.col("time").alias("valid_from"), "valid_to")
+
+    untouched = snapshot.join(events.select(key).distinct(), key, "left_anti").select(
+        key, F.lit(1).cast("bigint").alias("version"), *rest,
+        F.lit(None).cast("timestamp").alias("valid_from"), F.lit(None).cast("timestamp").alias("valid_to"))
+    return before.unionByName(after).unionByName(untouched)
+
+
 def differences(source: DataFrame, replica: DataFrame, key: str, fields: list[str]) -> DataFrame:
     """Keys whose rows differ, with a ``finding`` and both sides' values.
 

@@ -20,6 +20,11 @@ def co_map(left: DataFrame, left_map: list[Column], right: DataFrame, right_map:
     return left.select(*left_map).unionByName(right.select(*right_map))
 
 
+def once_each(deliveries: DataFrame, identity: list[str], time: str) -> DataFrame:
+    """One row per distinct ``identity`` (nulls are equal): ``first_at``, its earliest time, and ``deliveries``, its rows."""
+    return deliveries.groupBy(*identity).agg(F.min(time).alias("first_at"), F.count(F.lit(1)).alias("deliveries"))
+
+
 def latest_before(
     left: DataFrame, left_time: str, right: DataFrame, right_time: str, key: str, tiebreak: str,
     rows_per_chunk: int = running.DEFAULT_ROWS_PER_CHUNK,

@@ -36,9 +36,9 @@ class RunAgg:
     """One running aggregate.
 
     ``kind`` is ``sum``, ``count``, ``max``, ``min`` (nulls ignored; ``max`` and ``min``
-    also work on structs, which gives arg-max semantics) or ``first`` (the value on the
-    key's first row, constant over the key).  ``inclusive=False`` leaves the current row
-    out of its own frame.
+    also work on structs, which gives arg-max semantics), ``first`` (the value on the
+    key's first row, constant over the key) or ``next`` (the value on the key's following
+    row, null on its last).  ``inclusive=False`` leaves the current row out of its own frame.
     """
 
     name: str
@@ -67,6 +67,10 @@ def key_first(name: str, expr: Column | str) -> RunAgg:
     return RunAgg(name, "first", _col(expr), True)
 
 
+def next_row(name: str, expr: Column | str) -> RunAgg:
+    return RunAgg(name, "next", _col(expr), False)
+
+
 def _col(expr: Column | str) -> Column:
     return F.col(expr) if isinstance(expr, str) else expr
 
@@ -129,6 +133,12 @@ def running(
         if a.kind == "first":
             total_cols.append(F.min_by(a.expr, first_by).alias(f"__t{i}"))
             continue
+        if a.kind == "next":
+            # Wrapped, so that a following row's null differs from having no following row.
+            held = F.struct(a.expr.alias("v"))
+            local_cols.append(F.lead(held).over(local_w).alias(f"__l{i}"))
+            total_cols.append(F.min_by(held, first_by).alias(f"__t{i}"))
+            continue
         frame = upto if a.inclusive else local_w.rowsBetween(Window.unboundedPreceding, -1)
         local_cols.append(fns[a.kind](a.expr).over(frame).alias(f"__l{i}"))
         total_cols.append(fns[a.kind](a.expr).alias(f"__t{i}"))
@@ -142,6 +152,8 @@ def running(
         t = F.col(f"__t{i}")
         if a.kind == "first":
             prefix_cols.append(F.first(t).over(whole).alias(f"__p{i}"))
+        elif a.kind == "next":
+            prefix_cols.append(F.lead(t).over(Window.partitionBy(_KEY).orderBy(_CHUNK)).alias(f"__p{i}"))
         elif a.kind in ("sum", "count"):
             prefix_cols.append(F.sum(t).over(before).alias(f"__p{i}"))
         else:
@@ -152,7 +164,10 @@ def running(
     result = []
     for i, a in enumerate(aggs):
         lcol, pcol = F.col(f"__l{i}"), F.col(f"__p{i}")
-        v = pcol if a.kind == "first" else _combine(a.kind, lcol, pcol)
+        if a.kind == "next":
+            v = F.coalesce(lcol, pcol)["v"]
+        else:
+            v = pcol if a.kind == "first" else _combine(a.kind, lcol, pcol)
         result.append(v.alias(a.name))
     keep = [F.col(c) for c in df.columns if c not in (_KEY, _ORDER, _CHUNK)]
     internal = [F.col(_KEY), F.col(_ORDER), F.col(_CHUNK)] if keep_chunks else []

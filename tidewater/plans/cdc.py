@@ -105,6 +105,30 @@ WITH ch AS (
 )
 SELECT id, l.ts AS ts, l.vc AS vc FROM last WHERE l.p
 """
+CDC_TAGS_HISTORY_SQL = f"""
+WITH ch AS (
+  SELECT DISTINCT ON (envelope) json_extract(envelope, '$.before') AS b, json_extract(envelope, '$.after') AS a,
+         CAST(json_extract(envelope, '$.before.id') AS BIGINT) AS bid, CAST(json_extract(envelope, '$.after.id') AS BIGINT) AS aid,
+         to_timestamp(CAST(json_extract(envelope, '$.source.ts_ms') AS BIGINT) / 1000.0) AS t,
+         (json_extract_string(envelope, '$.source.file'), CAST(json_extract(envelope, '$.source.pos') AS BIGINT),
+          CAST(json_extract(envelope, '$.source.row') AS INTEGER)) AS o
+  FROM cdc_envelopes
+  WHERE json_extract_string(envelope, '$.op') IN ('c', 'u', 'd')
+    AND json_extract_string(envelope, '$.source.db') = 'shop' AND json_extract_string(envelope, '$.source.table') = 'tags'
+), ev AS (
+  SELECT aid AS id, t, o, true AS starts, json_extract_string(a, '$.tags') AS tags,
+         coalesce(aid = bid, false) AS had, json_extract_string(b, '$.tags') AS old FROM ch WHERE aid IS NOT NULL
+  UNION ALL
+  SELECT bid, t, o, false, NULL, true, json_extract_string(b, '$.tags') FROM ch WHERE bid IS NOT NULL AND aid IS DISTINCT FROM bid
+), seen AS (
+  SELECT *, lead(t) OVER w AS until, row_number() OVER w AS n FROM ev WINDOW w AS (PARTITION BY id ORDER BY o)
+), versions AS (
+  SELECT id, 0 AS n, old AS tags, NULL AS valid_from, t AS valid_to FROM seen WHERE n = 1 AND had
+  UNION ALL SELECT id, n, tags, t, until FROM seen WHERE starts
+  UNION ALL SELECT id, 0, tags, NULL, NULL FROM tag_snapshot WHERE id NOT IN (SELECT id FROM ev)
+)
+SELECT id, row_number() OVER (PARTITION BY id ORDER BY n) AS version, tags, valid_from, valid_to FROM versions
+"""
 CDC_WS_RECONCILE_SQL = f"""
 WITH source AS ({CDC_CURRENT_WS_SQL})
 SELECT coalesce(s.id, r.id) AS id,
@@ -203,6 +227,14 @@ def cdc_current_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     return cdc.current_table(log, "id", TAG_FIELDS)
 
 
+def cdc_tags_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each ``shop.tags`` row and the time in which it held; those without an end are the current rows."""
+    wanted = (F.col("db") == "shop") & (F.col("table_name") == "tags") & F.col("op").isin("c", "u", "d")
+    changes = cdc.decode(_envelopes(spark, data_dir), dedupe="position", wanted=wanted)
+    typed = cdc.typed_changes(changes, cdc.TABLE_SCHEMAS["shop.tags"])
+    return cdc.history(typed, tables.read_table(spark, data_dir, "tag_snapshot"), "id", TAG_FIELDS)
+
+
 def cdc_current_ws(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current contents of ``shop.ws`` from its change feed alone (snapshot reads included)."""
     wanted = (F.col("db") == "shop") & (F.col("table_name") == "ws")

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.operators import combine, layout, transforms
+from tidewater.functions.text import utf8_text
+from tidewater.operators import combine, ingest, layout, transforms
 from tidewater.session import work_dir
 from tidewater.sinks import files
 from tidewater.sources import tables
@@ -122,6 +123,28 @@ def sensor_readings_last_mark(spark: SparkSession, data_dir: str) -> DataFrame:
     return combine.latest_before(left, "arrived_at", right, "marked_at", "id", "mark_id")
 
 
+def readings_once(readings: DataFrame, lines: DataFrame, records: DataFrame) -> DataFrame:
+    """Readings of the collector, of landed lines and of topic records, each once: its first time and its deliveries.
+
+    Deliveries with equal id, ts and vc are one reading.  One without an id or a ts can't be recognised again and stays a
+    row of its own; only the collector gives such rows, since a valid line has both.
+    """
+    collected = readings.select("id", "ts", "vc", F.col("arrived_at").alias("at"))
+    landed = ingest.valid_readings(lines, ["landed_at"]).withColumnRenamed("landed_at", "at")
+    texts = records.where(F.col("value").isNotNull()).select("timestamp", utf8_text(F.col("value")).alias("value"))
+    sent = ingest.valid_readings(texts, ["timestamp"]).withColumnRenamed("timestamp", "at")
+    known = F.col("id").isNotNull() & F.col("ts").isNotNull()
+    recognised = combine.once_each(combine.union_all(collected.where(known), landed, sent), ["id", "ts", "vc"], "at")
+    others = collected.where(~known).withColumnRenamed("at", "first_at").withColumn("deliveries", F.lit(1).cast("bigint"))
+    return combine.union_all(recognised, others)
+
+
+def sensor_readings_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One table of readings from the collector, the landed files and the topic, however often each was delivered."""
+    records = tables.read_table(spark, data_dir, "topic_records").where("topic = 'ws-lines'")
+    return readings_once(tables.readings(spark, data_dir), tables.sensor_lines(spark, data_dir), records)
+
+
 def key_by(spark: SparkSession, data_dir: str, n: int = SHARDS) -> DataFrame:
     """All readings of one sensor in one shard."""
     return layout.key_by(tables.readings(spark, data_dir).select("seq", "id"), "id", n)

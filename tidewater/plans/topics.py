@@ -11,9 +11,12 @@ from tidewater.session import work_dir
 from tidewater.sources import tables
 from tidewater.functions.text import utf8_text
 from tidewater.sources import topics as src
-from tidewater.streaming import runner
+from tidewater.sinks import topics as sink
+from tidewater.streaming import once, runner
 
 LINES_TOPIC = "ws-lines"
+READINGS_TOPIC = "ws-readings"
+REJECTS_TOPIC = "ws-rejects"
 TAGS_TOPIC = "tags-upsert"
 TAGS_SCHEMA = "id bigint, tags string"
 
@@ -84,3 +87,57 @@ def topic_lines_window_sum(spark: SparkSession, data_dir: str, watermark: str |
     return updates.groupBy("id", "window_start").agg(last.alias("__l")).select(
         "id", "window_start", "__l.window_end", "__l.row_count", "__l.vc_sum"
     )
+
+
+def relayed(records: DataFrame, readings_topic: str, rejects_topic: str) -> DataFrame:
+    """Sensor-line records as messages: typed readings to one topic, every other record unchanged to another."""
+    lines = records.select("partition", "offset", "key", F.col("value").alias("raw"), utf8_text(F.col("value")).alias("value"))
+    parsed = ingest.parse_lines(lines, ["partition", "offset", "key", "raw"])
+    good = F.col("reason").isNull() & F.col("raw").isNotNull()
+    reading = F.encode(F.to_json(F.struct("id", "ts", "vc")), "UTF-8")
+    return parsed.select(
+        F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"),
+        F.when(good, readings_topic).otherwise(rejects_topic).alias("topic"),
+        F.when(good, F.encode("id", "UTF-8")).otherwise(F.col("key")).alias("key"),
+        F.when(good, reading).otherwise(F.col("raw")).alias("value"))
+
+
+def run_relay(records: DataFrame, target: sink.TopicTarget, checkpoint: str,
+              readings_topic: str = READINGS_TOPIC, rejects_topic: str = REJECTS_TOPIC) -> None:
+    """Relay all records of a stream that were not relayed before; both topics are written together.
+
+    Every message carries the position of its record as a header, by which consumers of a broker can drop the repeats
+    of a micro-batch that failed half-way; a folder has none.
+    """
+    place = ["source_partition", "source_offset"]
+    messages = relayed(once.new_records(records), readings_topic, rejects_topic)
+
+    def deliver(batch: DataFrame, batch_id: int) -> None:
+        ordered = batch.repartition("source_partition", "topic", "key").sortWithinPartitions("topic", "key", *place)
+        sink.write_batch(sink.with_record_id(ordered, place), target, batch_id, place)
+
+    runner.each_batch(messages, deliver, checkpoint)
+
+
+def topic_readings_relay(
+    spark: SparkSession, data_dir: str, source: str = LINES_TOPIC, starting: str | dict[int, int] = "earliest",
+    folder: str | None = None, files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Sensor lines of a topic delivered as typed readings to ``ws-readings``, bad records to ``ws-rejects``, each once.
+
+    Reads the recorded topics of ``data_dir``; :func:`relay_between_topics` does the same on a broker.  A run with an
+    earlier run's ``folder`` delivers only what is new.
+    """
+    folder = folder or work_dir(spark, "topic_readings_relay")
+    records = tables.stream_table(spark, data_dir, "topic_records", files_per_trigger).where(F.col("topic") == source)
+    run_relay(src.from_position(records, starting), sink.TopicTarget(folder=f"{folder}/topics"), f"{folder}/checkpoint")
+    return spark.read.parquet(f"{folder}/topics").select("source_partition", "source_offset", "topic", "key", "value")
+
+
+def relay_between_topics(
+    spark: SparkSession, servers: str, checkpoint: str, source: str = LINES_TOPIC, starting: str = "earliest",
+    readings_topic: str = READINGS_TOPIC, rejects_topic: str = REJECTS_TOPIC,
+) -> None:
+    """The same relay from one topic of a broker to two others."""
+    records = src.subscribe(spark, servers, source, starting)
+    run_relay(records, sink.TopicTarget(bootstrap_servers=servers), checkpoint, readings_topic, rejects_topic)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.operators import aggregates, folds
 from tidewater.operators import running as run
 from tidewater.operators import windows as win
 from tidewater.sources import tables
@@ -147,6 +148,11 @@ SELECT seq, id,
        CASE WHEN held IS NULL THEN first_row.vc ELSE held.vc END AS vc
 FROM h
 """
+SENSOR_DAILY_LEVELS_SQL = """
+SELECT id, date_trunc('day', arrived_at) AS window_start, date_trunc('day', arrived_at) + INTERVAL 1 DAY AS window_end,
+       count(vc) AS level_count, quantile_disc(vc, 0.05) AS p05, quantile_disc(vc, 0.5) AS p50, quantile_disc(vc, 0.95) AS p95
+FROM sensor_readings GROUP BY ALL
+"""
 
 
 def daily_reduce(df: DataFrame) -> DataFrame:
@@ -343,6 +349,46 @@ def every_nth(n: int) -> Column:
     return F.col("row_count") % n == 0
 
 
+def daily_levels(df: DataFrame, percentages: list[int]) -> DataFrame:
+    """Per sensor and day of arrival: readings with a vc, and the vc that each percentage of them doesn't exceed."""
+    day = F.window("arrived_at", "1 day")
+    days = df.select("id", "vc", day.start.alias("window_start"), day.end.alias("window_end"))
+    names = ", ".join(f"p{p:02d} int" for p in percentages)
+    return aggregates.aggregate(
+        days, ["id", "window_start", "window_end"], ["vc"], aggregates.Levels("vc", percentages), f"level_count bigint, {names}")
+
+
+def moved_by(least: int) -> folds.Step:
+    """A fold over vc that keeps a reading once it is ``least`` or more away from the last one kept."""
+    def step(kept: int | None, vc: int | None) -> tuple[int | None, bool]:
+        keep = vc is not None and (kept is None or abs(vc - kept) >= least)
+        return (vc if keep else kept), keep
+
+    return step
+
+
+def thinned(df: DataFrame, least: int, rows_per_chunk: int = folds.DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+    """Per sensor, the readings whose vc has moved by ``least`` or more since the last one kept."""
+    return folds.fold(df, KEY, "seq", moved_by(least), ["vc"], "__kept boolean", rows_per_chunk).where("__kept").drop("__kept")
+
+
+def sum_reaches(limit: int) -> folds.Step:
+    """A trigger that fires once the sum of vc is ``limit`` or more; nulls add nothing."""
+    def trigger(total: int | None, vc: int | None) -> tuple[int, bool]:
+        total = (total or 0) + (vc or 0)
+        return total, total >= limit
+
+    return trigger
+
+
+def trigger_windows(df: DataFrame, trigger: folds.Step, rows_per_chunk: int = folds.DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+    """Per sensor, windows that a trigger over vc ends: first and last reading, rows and vc sum."""
+    return folds.triggered_windows(
+        df.select("seq", "id", "vc"), KEY, "seq", trigger, ["vc"],
+        [F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"), F.count(F.lit(1)).alias("row_count"),
+         win.sum_long("vc").alias("vc_sum")], rows_per_chunk)
+
+
 def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.readings(spark, data_dir)
 
@@ -432,6 +478,46 @@ def global_window(spark: SparkSession, data_dir: str) -> DataFrame:
     return triggered_totals(_readings(spark, data_dir), every_nth(10))
 
 
+def sensor_daily_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sensor and day of arrival, the levels that 5, 50 and 95 % of its readings don't exceed."""
+    return daily_levels(_readings(spark, data_dir), [5, 50, 95])
+
+
+def sensor_readings_thinned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sensor, the readings that are 20 or more away from the last one kept."""
+    return thinned(_readings(spark, data_dir), 20)
+
+
+def sensor_trigger_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sensor, one window after another, each emptied once its vc sum reaches 1,000."""
+    return trigger_windows(_readings(spark, data_dir), sum_reaches(1000))
+
+
+def sensor_sessions_stream(
+    spark: SparkSession, data_dir: str, delay: str = "2 days", folder: str | None = None, close: bool = True,
+    files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Per sensor, arrival sessions of a stream, each given out once it can no longer grow; equals :func:`session_window`.
+
+    ``delay`` is how far a reading may lag behind the newest one; a shorter one gives sessions out sooner.  ``folder``
+    and ``close`` are those of :func:`tidewater.streaming.sessions.run_sessions`.
+    """
+    from tidewater.session import work_dir
+    from tidewater.streaming.sessions import run_sessions
+
+    stream = tables.stream_table(spark, data_dir, "sensor_readings", files_per_trigger)
+    return run_sessions(spark, stream, folder or work_dir(spark, "sensor_sessions_stream"), "5 seconds", delay, close)
+
+
+def sensor_clock_windows_stream(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Per sensor, 10-second windows of the time at which readings are processed, given out as the clock passes."""
+    from tidewater.session import work_dir
+    from tidewater.streaming.clock_windows import run_windows
+
+    stream = tables.stream_table(spark, data_dir, "sensor_readings")
+    return run_windows(spark, stream, 10, folder or work_dir(spark, "sensor_clock_windows_stream"))
+
+
 def sensor_running_sum_stream(spark: SparkSession, data_dir: str, files_per_trigger: int | None = None) -> DataFrame:
     """The running vc sum per sensor computed by a stateful stream, one row per reading.
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class TopicTarget:
-    topic: str
+    topic: str | None = None
     bootstrap_servers: str | None = None
     folder: str | None = None
 
@@ -55,11 +55,15 @@ def in_key_order(df: DataFrame, key: Column, order: list[Column]) -> DataFrame:
     return df.repartition(key).sortWithinPartitions(*order)
 
 
-def write_batch(batch: DataFrame, target: TopicTarget, batch_id: int | None = None) -> None:
-    """Deliver a batch of messages (``key``, ``value``, ``topic``, optional ``headers``) to the target."""
+def write_batch(batch: DataFrame, target: TopicTarget, batch_id: int | None = None, carry: list[str] | None = None) -> None:
+    """Deliver a batch of messages (``key``, ``value``, ``topic``, optional ``headers``) to the target.
+
+    Messages go to the topic that each names, all in one write.  A folder also keeps the ``carry`` columns.
+    """
     cols = batch.select("key", "value", "topic", *(["headers"] if "headers" in batch.columns else []))
     if target.bootstrap_servers:
         cols.write.format("kafka").option("kafka.bootstrap.servers", target.bootstrap_servers).save()
     else:
         suffix = f"/batch_id={batch_id}" if batch_id is not None else ""
-        cols.write.mode("overwrite").parquet(f"{target.folder}{suffix}")
+        kept = batch.select(*cols.columns, *(carry or []))
+        kept.write.mode("overwrite").parquet(f"{target.folder}{suffix}")
