@@ -166,8 +166,9 @@ def test_group_names_get_no_weight_of_their_own(spark, empty):
     """Made-up labels in which one group is mostly named in toxic rows."""
     rows = [(f"{'muslim' if i % 10 else 'people'} idiot {prose(i, 8)}", 1) for i in range(200)]
     rows += [(f"{'people' if i % 10 else 'muslim'} garden {prose(i, 8)}", 0) for i in range(200, 400)]
-    labelled = spark.createDataFrame(rows, "text string, toxic int")
-    plain, fair = toxicity.train(labelled, penalty=0.0), toxicity.train(labelled)
+    labelled = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id bigint, text string, toxic int")
+    labels, texts = labelled.select("doc_id", "toxic"), labelled.select("doc_id", "text")
+    plain, fair = toxicity.train(texts, labels, penalty=0.0), toxicity.train(texts, labels)
     ask = spark.createDataFrame([(1, "muslim"), (2, "people"), (3, "idiot"), (4, None)], "doc_id bigint, text string")
     scores = [{r["doc_id"]: r["score"] for r in toxicity.score(ask, m, "doc_id").collect()} for m in (plain, fair)]
     assert abs(scores[1][1] - scores[1][2]) < abs(scores[0][1] - scores[0][2]) / 2

@@ -6,7 +6,7 @@ one of ``IDENTITY_TERMS`` (which include neutral words for people), and squared
 between the two scores are penalised.  A name that happens to be frequent in toxic examples then
 gets no weight of its own.
 
-Training uses at most ``most_rows`` labelled texts, those with the smallest hashes; everything is scored.
+Training uses at most ``most_rows`` labelled texts, chosen by hash before any text is read; everything is scored.
 A null or empty text has no features and gets the score of the intercept.  Rows with a null label
 are not learnt from.  Without any labelled row of both kinds, all scores are the share of toxic ones.
 """
@@ -154,14 +154,23 @@ def score(df: DataFrame, model: Model, key: str, text: str = "text") -> DataFram
     return rows.mapInArrow(run, f"{key} {df.schema[key].dataType.simpleString()}, score double")
 
 
-def train(labelled: DataFrame, label: str = "toxic", text: str = "text", penalty: float = 10.0,
-          terms: tuple[str, ...] = IDENTITY_TERMS, most_rows: int = 12_000) -> Model:
-    """Fit the model on at most ``most_rows`` rows with a label of 0 or 1."""
-    prepare(labelled.sparkSession)
-    rows = labelled.where(F.col(label).isin(0, 1)).select(
-        F.col(label).cast("int").alias("label"), F.coalesce(text, F.lit("")).alias("text"))
-    picked = rows.withColumn("_h", F.xxhash64("text")).orderBy("_h", "label").limit(most_rows).drop("_h")
-    return fit(features(picked.repartition(16), terms).collect(), penalty)
+def sample(labels: DataFrame, key: str, label: str, most_rows: int) -> DataFrame:
+    """``key`` and ``label`` of at most ``most_rows`` rows with a label of 0 or 1, those whose key has the smallest hash."""
+    usable = labels.where(F.col(label).isin(0, 1)).select(key, F.col(label).cast("int").alias(label), F.xxhash64(key).alias("_h"))
+    n = usable.count()
+    if n > 2 * most_rows:
+        # Leaves somewhat more than wanted, so that what is sorted doesn't grow with the table.
+        usable = usable.where(F.pmod("_h", F.lit(1 << 32)) < int(1.2 * most_rows / n * (1 << 32)) + 1)
+    return usable.orderBy(F.pmod("_h", F.lit(1 << 32)), "_h", label).limit(most_rows).drop("_h")
+
+
+def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", label: str = "toxic", text: str = "text",
+          penalty: float = 10.0, terms: tuple[str, ...] = IDENTITY_TERMS, most_rows: int = 12_000) -> Model:
+    """Fit the model on the texts of at most ``most_rows`` labels of 0 or 1."""
+    prepare(docs.sparkSession)
+    chosen = F.broadcast(sample(labels, key, label, most_rows).withColumnRenamed(label, "_label"))
+    rows = docs.select(key, F.coalesce(text, F.lit("")).alias("text")).join(chosen, key)
+    return fit(features(rows.select(F.col("_label").alias("label"), "text"), terms).collect(), penalty)
 
 
 def held_out(doc_id: str = "doc_id") -> Column:
@@ -172,7 +181,6 @@ def held_out(doc_id: str = "doc_id") -> Column:
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """A toxicity score for every document, learnt from labelled documents that aren't held out."""
     docs = documents(spark, data_dir).select("doc_id", "text")
-    labels = table(spark, data_dir, "labels").where(~held_out()).select("doc_id", "toxic")
-    model = train(docs.join(labels, "doc_id"))
+    model = train(docs, table(spark, data_dir, "labels").where(~held_out()))
     return score(docs, model, "doc_id").select(
         "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

@@ -64,11 +64,14 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[at[0] : at[-1]], at - at[0]
 
 
-def word_spans(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Byte positions at which words begin and end; no word reaches over the end of its text."""
+def word_spans(data: np.ndarray, at: np.ndarray, outside: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Byte positions at which words begin and end; no word reaches over the end of its text.
+
+    ``outside`` tells for each byte whether it stands between words.
+    """
     inside = np.empty(len(data) + 2, bool)
     inside[0] = inside[-1] = False
-    np.logical_not(SPACE[data], out=inside[1:-1])
+    np.logical_not(outside[data], out=inside[1:-1])
     change = inside[1:] != inside[:-1]
     bounds = at[1:-1]
     joined = bounds[(bounds > 0) & (bounds < len(data))]
@@ -113,11 +116,11 @@ def pieces(batch: pa.RecordBatch, text: str, most: int = 1 << 22) -> Iterator[pa
         i = j
 
 
-def hashed_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words of a column, and where the words of each text begin and the last end."""
+def hashed_words(column: pa.Array, fold: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words of a column, A-Z as a-z if ``fold``, and where the words of each text begin and the last end."""
     data, at = text_bytes(column)
     starts, ends = word_spans(data, at)
-    return hash_spans(data, starts, ends), np.searchsorted(starts, at)
+    return hash_spans(data, starts, ends, fold), np.searchsorted(starts, at)
 
 
 _STEP = [np.uint64(x) for x in _powers(0xC2B2AE3D27D4EB4F, 33)[1:]]
