@@ -29,6 +29,30 @@ def test_append_rows_in_batches(spark):
     assert back.agg(F.sum("vc")).first()[0] == sum(range(250))
 
 
+def test_a_failed_part_is_tried_again_and_inserted_once(spark, monkeypatch):
+    url = derby("retry")
+    jdbc.execute(spark, url, "CREATE TABLE ws (id VARCHAR(100), ts BIGINT, vc INT)", OPTIONS)
+    df = spark.range(300).selectExpr("concat('s', id % 7) as id", "id div 2 as ts", "int(id % 3) as vc").union(
+        spark.createDataFrame([("twice", None, None)] * 2, "id string, ts bigint, vc int"))
+    real, failures = jdbc.execute, iter(["before", None, "after", None, None, "before", "before"])
+
+    def unreliable(session, to, statement, options):
+        """Fails before some transactions, and loses the answer to the commit of another."""
+        fails = next(failures, None) if isinstance(statement, list) else None
+        if fails != "before":
+            real(session, to, statement, options)
+        if fails:
+            raise ConnectionError("made up for the test")
+
+    monkeypatch.setattr(jdbc, "execute", unreliable)
+    for _ in range(2):  # the second call finds everything committed
+        jdbc.append_once(df, url, "ws", "monday", OPTIONS, parts=4)
+    got = jdbc.read_table(spark, url, "ws", OPTIONS).selectExpr("ID as id", "TS as ts", "VC as vc")
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, df.collect()))
+    jdbc.append_once(df, url, "ws", "tuesday", OPTIONS, parts=4)
+    assert jdbc.read_table(spark, url, "ws", OPTIONS).count() == 2 * df.count()
+
+
 def test_append_reports_key_violations(spark):
     url = derby("pk")
     jdbc.execute(spark, url, "CREATE TABLE ws (id VARCHAR(100) PRIMARY KEY, ts BIGINT, vc INT)", OPTIONS)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -131,18 +133,19 @@ def jdbc_target(spark: SparkSession) -> tuple[str, dict[str, str]] | None:
     return url, options
 
 
-def sensor_readings_jdbc_insert(spark: SparkSession, data_dir: str) -> DataFrame:
+def sensor_readings_jdbc_insert(spark: SparkSession, data_dir: str, batch: str | None = None) -> DataFrame:
     """Valid landed readings appended to the ``ws`` table in batches of 100; returns the rows handed over.
 
     When a JDBC target is configured (:func:`jdbc_target`) the rows are inserted with
-    :func:`tidewater.sinks.jdbc.append_rows`; a key violation fails the job and is
-    reported, not hidden.  Without a target the job only returns the rows it would hand.
+    :func:`tidewater.sinks.jdbc.append_once`: a failed part is tried again up to three times, and a run that
+    stopped half-way goes on if it is started again under the same ``batch`` name.  A key violation fails the job
+    and is reported, not hidden.  Without a target the job only returns the rows it would hand.
     """
     rows = _valid(spark, data_dir, [])
     target = jdbc_target(spark)
     if target:
         url, options = target
-        jdbc.append_rows(rows, url, WS_TABLE, options)
+        jdbc.append_once(rows, url, WS_TABLE, batch or uuid.uuid4().hex, options)
     return rows
 
 
