@@ -5,6 +5,7 @@ import json
 import os
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from tidewater.operators import transforms
@@ -121,7 +122,8 @@ def test_custom_writer_opens_and_closes_once_per_task(spark, scratch):
             super().close(error)
 
     df = spark.range(100).repartition(4)
-    custom.deliver(df, lambda: CountingWriter(scratch))
+    writer = CountingWriter(scratch).share()
+    custom.deliver(df, lambda: writer)
     parts = glob.glob(f"{scratch}/part-*.jsonl")
     assert len(parts) == 4
     total = 0
@@ -132,6 +134,13 @@ def test_custom_writer_opens_and_closes_once_per_task(spark, scratch):
     assert total == 100
 
 
+def test_a_folder_that_workers_do_not_share_is_refused(spark, scratch):
+    with pytest.raises(ValueError):
+        custom.FolderWriter("hdfs://namenode/out")
+    with pytest.raises(Exception, match="not shared"):
+        custom.deliver(spark.range(3), lambda: custom.FolderWriter(f"{scratch}/never-made"))
+
+
 def test_sequence_source_and_stream(spark, scratch):
     from tidewater.sources import generated
 

@@ -87,7 +87,7 @@ def test_capture_resumes_without_loss_or_repeats(spark, sf01, scratch):
     envelopes.where(F.unix_micros("captured_at") <= cut).write.parquet(f"{data}/cdc_envelopes.parquet")
     out, ckpt = f"{scratch}/out", f"{scratch}/ckpt"
     cdc_plans.run_capture(spark, data, out, ckpt)
-    first = spark.read.parquet(out).count()
+    first = cdc_plans.read_capture(spark, out).count()
     envelopes.where(F.unix_micros("captured_at") > cut).write.mode("append").parquet(f"{data}/cdc_envelopes.parquet")
     cdc_plans.run_capture(spark, data, out, ckpt)
     cdc_plans.run_capture(spark, data, out, ckpt)

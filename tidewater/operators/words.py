@@ -8,14 +8,10 @@ are generated from per-word totals in bounded pieces spread over all tasks.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions.text import space_tokens
-from tidewater.session import ship_package
 
 PIECE = 100_000
 
@@ -57,15 +53,3 @@ def running_word_counts(tokens: DataFrame, piece: int = PIECE) -> DataFrame:
     totals = word_totals(tokens)
     ranges = totals.select("word", F.lit(1).cast("bigint").alias("lo"), F.col("cnt").alias("hi"))
     return expand_ranges(ranges, piece)
-
-
-def _partial_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        counts = batch.groupby("word", sort=False, dropna=False).size()
-        yield pd.DataFrame({"word": counts.index, "n": counts.to_numpy(dtype="int64")})
-
-
-def partial_counts(tokens: DataFrame) -> DataFrame:
-    """Map-side combine: ``(word, n)`` per Arrow batch, so the shuffle carries counts, not tokens."""
-    ship_package(tokens.sparkSession)
-    return tokens.select("word").mapInPandas(_partial_counts, "word string, n bigint")

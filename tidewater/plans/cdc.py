@@ -2,14 +2,14 @@
 ``shop.tags`` snapshot (``tag_snapshot``).
 
 Batch jobs answer "what does the feed say"; the streaming jobs run the same logic as
-checkpointed queries that can stop and resume: the snapshot and the feed are two
-file streams, replays are removed by log position, and outputs are committed once
-per micro-batch.
+checkpointed queries that can stop and resume: replays are removed by log position, and
+outputs are committed once per micro-batch.  Where order matters, the snapshot is one
+stream and the log the next, which starts once every row of the snapshot is delivered.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators import cdc
@@ -25,6 +25,10 @@ WS_FIELDS = ["id", "ts", "vc"]
 RELAY_TOPIC = "shop-tags-changes"
 UPSERT_TOPIC = "shop-tags-upsert"
 CHECKPOINT_INTERVAL = "5 seconds"
+#: Bounds a micro-batch, and with it what one task orders for a key with very many changes.
+FILES_PER_TRIGGER = 100
+#: A change fetched again is known again for so long; positions are forgotten after that.
+REPLAY_HORIZON = "7 days"
 
 _DECODED_SQL = """
   SELECT DISTINCT ON (envelope) capture_topic, envelope,
@@ -183,31 +187,33 @@ def capture(
     schema: str,
     fields: list[str],
     dedupe: str,
-) -> DataFrame:
-    """Snapshot rows (``op='r'``) followed by the listed tables' changes, images flattened."""
+    replay_horizon: str | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """Snapshot rows (``op='r'``), and the listed tables' changes, images flattened; with the same columns."""
     wanted = F.col("db").isin(*databases) & F.concat_ws(".", "db", "table_name").isin(*captured)
-    changes = cdc.decode(envelopes, dedupe=dedupe, wanted=wanted)
+    changes = cdc.decode(envelopes, dedupe=dedupe, replay_horizon=replay_horizon, wanted=wanted)
     typed = cdc.typed_changes(changes, schema)
     cols = ["op", "file", "pos", "row"] + [f"before_{f}" for f in fields] + [f"after_{f}" for f in fields]
-    return cdc.snapshot_changes(snapshot, fields).unionByName(typed.select(*cols))
+    return cdc.snapshot_changes(snapshot, fields).select(*cols), typed.select(*cols)
 
 
-def tags_capture(spark: SparkSession, data_dir: str, stream: bool = False, dedupe: str | None = None) -> DataFrame:
-    """``shop.tags`` snapshot rows and changes, as a batch frame or as a stream of both files.
+def tags_capture(spark: SparkSession, data_dir: str, dedupe: str = "text") -> DataFrame:
+    """``shop.tags`` snapshot rows and changes; replays are removed by text unless ``dedupe`` says otherwise."""
+    snapshot, changes = capture(
+        tables.read_table(spark, data_dir, "tag_snapshot"), _envelopes(spark, data_dir), DATABASES, CAPTURED_TABLES,
+        cdc.TABLE_SCHEMAS["shop.tags"], TAG_FIELDS, dedupe)
+    return snapshot.unionByName(changes)
 
-    Replays are removed by text on batch input and by log position on streams, unless
-    ``dedupe`` says otherwise (``"none"`` for consumers that converge on replays).
-    """
-    if stream:
-        snapshot = tables.stream_table(spark, data_dir, "tag_snapshot")
-        envelopes = tables.stream_table(spark, data_dir, "cdc_envelopes")
-    else:
-        snapshot = tables.read_table(spark, data_dir, "tag_snapshot")
-        envelopes = _envelopes(spark, data_dir)
-    return capture(
-        snapshot, envelopes, DATABASES, CAPTURED_TABLES, cdc.TABLE_SCHEMAS["shop.tags"], TAG_FIELDS,
-        dedupe=dedupe or ("position" if stream else "text"),
-    )
+
+def tags_streams(
+    spark: SparkSession, data_dir: str, dedupe: str = "position", files_per_trigger: int = FILES_PER_TRIGGER,
+    replay_horizon: str | None = REPLAY_HORIZON,
+) -> dict[str, DataFrame]:
+    """The same as two streams, ``snapshot`` and ``log``, the first to be finished before the second begins."""
+    read = [tables.stream_table(spark, data_dir, name, files_per_trigger) for name in ("tag_snapshot", "cdc_envelopes")]
+    snapshot, changes = capture(
+        *read, DATABASES, CAPTURED_TABLES, cdc.TABLE_SCHEMAS["shop.tags"], TAG_FIELDS, dedupe, replay_horizon)
+    return {"snapshot": snapshot, "log": changes}
 
 
 def cdc_snapshot_and_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -259,7 +265,8 @@ def cdc_current_tags_stream(spark: SparkSession, data_dir: str, folder: str | No
     batch.  Replays need no removal here: they repeat a position already applied.
     ``folder`` keeps results and checkpoint: a run with an earlier run's folder goes on from there.
     """
-    stream = tags_capture(spark, data_dir, stream=True, dedupe="none")
+    streams = tags_streams(spark, data_dir, dedupe="none")
+    stream = streams["snapshot"].unionByName(streams["log"])  # positions decide, not the order of arrival
     return current_state_stream(spark, cdc.changelog(stream, TAG_FIELDS), "id", TAG_FIELDS, folder or work_dir(spark, "cdc_current_tags_stream"))
 
 
@@ -301,37 +308,46 @@ def cdc_resumable_capture(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_capture(spark, f"{base}/out")
 
 
-def run_capture(spark: SparkSession, data_dir: str, out: str, checkpoint: str) -> None:
-    """Process all available snapshot and feed files into ``out``; resumable from ``checkpoint``."""
-    runner.to_files(tags_capture(spark, data_dir, stream=True), out, checkpoint)
+def run_capture(
+    spark: SparkSession, data_dir: str, out: str, checkpoint: str, files_per_trigger: int = FILES_PER_TRIGGER,
+    replay_horizon: str | None = REPLAY_HORIZON,
+) -> None:
+    """Process all available snapshot files, then all feed files, into ``out``; resumable from ``checkpoint``."""
+    for phase, stream in tags_streams(spark, data_dir, "position", files_per_trigger, replay_horizon).items():
+        runner.to_files(stream, f"{out}/{phase}", f"{checkpoint}/{phase}")
 
 
 def start_capture(spark: SparkSession, data_dir: str, out: str, checkpoint: str, interval: str = CHECKPOINT_INTERVAL):
-    """Start the capture as a long-running query that commits a micro-batch every ``interval``.
+    """Finish the snapshot, then follow the feed in an endless query that commits a micro-batch every ``interval``.
 
     Each trigger records the source position and the replay-removal state in the
     checkpoint before the file sink commits, so stopping the returned query at any point
     and starting it again with the same folders neither loses nor repeats a row.
     """
+    streams = tags_streams(spark, data_dir)
+    runner.to_files(streams["snapshot"], f"{out}/snapshot", f"{checkpoint}/snapshot")
     return (
-        tags_capture(spark, data_dir, stream=True)
-        .writeStream.format("parquet")
-        .option("path", out)
-        .option("checkpointLocation", checkpoint)
+        streams["log"].writeStream.format("parquet")
+        .option("path", f"{out}/log")
+        .option("checkpointLocation", f"{checkpoint}/log")
         .trigger(processingTime=interval)
         .start()
     )
 
 
 def read_capture(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(out).orderBy(cdc.change_order(), "after_id")
+    snapshot, log = (spark.read.parquet(f"{out}/{phase}") for phase in ("snapshot", "log"))
+    return snapshot.unionByName(log).orderBy(cdc.change_order(), "after_id")
 
 
-def cdc_relay_to_topic(spark: SparkSession, data_dir: str, topic: str = RELAY_TOPIC, folder: str | None = None) -> DataFrame:
+def cdc_relay_to_topic(
+    spark: SparkSession, data_dir: str, topic: str = RELAY_TOPIC, folder: str | None = None,
+    files_per_trigger: int = FILES_PER_TRIGGER, replay_horizon: str | None = REPLAY_HORIZON,
+) -> DataFrame:
     """``shop.tags`` envelopes, byte for byte, to a topic; each key's messages in log order."""
-    envelopes = tables.stream_table(spark, data_dir, "cdc_envelopes")
+    envelopes = tables.stream_table(spark, data_dir, "cdc_envelopes", files_per_trigger)
     wanted = (F.col("db") == "shop") & (F.col("table_name") == "tags")
-    changes = cdc.decode(envelopes, dedupe="position", wanted=wanted)
+    changes = cdc.decode(envelopes, dedupe="position", replay_horizon=replay_horizon, wanted=wanted)
     typed = cdc.typed_changes(changes, cdc.TABLE_SCHEMAS["shop.tags"])
     key_id = F.coalesce(F.col("after_id"), F.col("before_id"))
     msgs = typed.select(
@@ -340,23 +356,26 @@ def cdc_relay_to_topic(spark: SparkSession, data_dir: str, topic: str = RELAY_TO
         F.lit(topic).alias("topic"),
         "file", "pos", "row",
     )
-    return _deliver(spark, msgs, folder or work_dir(spark, "cdc_relay_to_topic"), topic, ["file", "pos", "row"])
+    return _deliver(spark, {"log": msgs}, folder or work_dir(spark, "cdc_relay_to_topic"), topic, cdc.change_order())
 
 
-def cdc_tags_upsert_sync(spark: SparkSession, data_dir: str, topic: str = UPSERT_TOPIC, folder: str | None = None) -> DataFrame:
-    """``shop.tags`` kept in step with an upsert topic, as one checkpointed streaming job."""
-    changes = tags_capture(spark, data_dir, stream=True)
-    msgs = cdc.upsert_messages(changes, "id", TAG_FIELDS).withColumn("topic", F.lit(topic))
-    return _deliver(spark, msgs, folder or work_dir(spark, "cdc_tags_upsert_sync"), topic, ["file", "pos", "row", "step"])
+def cdc_tags_upsert_sync(
+    spark: SparkSession, data_dir: str, topic: str = UPSERT_TOPIC, folder: str | None = None,
+    files_per_trigger: int = FILES_PER_TRIGGER, replay_horizon: str | None = REPLAY_HORIZON,
+) -> DataFrame:
+    """``shop.tags`` kept in step with an upsert topic: all of its snapshot, then its changes in log order per key."""
+    streams = tags_streams(spark, data_dir, "position", files_per_trigger, replay_horizon)
+    msgs = {phase: cdc.upsert_messages(s, "id", TAG_FIELDS).withColumn("topic", F.lit(topic)) for phase, s in streams.items()}
+    return _deliver(spark, msgs, folder or work_dir(spark, "cdc_tags_upsert_sync"), topic, cdc.changelog_order())
 
 
-def _deliver(spark: SparkSession, msgs: DataFrame, folder: str, topic: str, order: list[str]) -> DataFrame:
-    """Send messages to a topic target; a run with an earlier run's folder sends only what is new."""
-    target = topic_sink.TopicTarget(topic, folder=f"{folder}/topic")
-    sort = [F.col("key"), cdc.change_order() if "step" not in order else cdc.changelog_order()]
+def _deliver(spark: SparkSession, phases: dict[str, DataFrame], folder: str, topic: str, order: Column) -> DataFrame:
+    """Send messages to a topic target, one phase after another; with an earlier run's folder, only what is new."""
+    for phase, msgs in phases.items():
+        target = topic_sink.TopicTarget(topic, folder=f"{folder}/topic/phase={phase}")
 
-    def deliver(batch: DataFrame, batch_id: int) -> None:
-        topic_sink.write_batch(topic_sink.in_key_order(batch, F.col("key"), sort), target, batch_id)
+        def deliver(batch: DataFrame, batch_id: int) -> None:
+            topic_sink.write_batch(topic_sink.in_key_order(batch, F.col("key"), [F.col("key"), order]), target, batch_id)
 
-    runner.each_batch(msgs, deliver, f"{folder}/checkpoint")
-    return spark.read.parquet(target.folder).select("key", "value", "topic")
+        runner.each_batch(msgs, deliver, f"{folder}/checkpoint/{phase}")
+    return spark.read.parquet(f"{folder}/topic").select("key", "value", "topic")

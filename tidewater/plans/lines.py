@@ -18,6 +18,8 @@ from tidewater.streaming import runner
 LINE_POSITION = ["file_name", "line_no"]
 ROUTES = ["s1", "s2"]
 LINES_TOPIC = "ws-lines-out"
+#: Bounds a micro-batch, and with it what one task orders for a hot key.
+FILES_PER_TRIGGER = 100
 
 _VALID_LINE_SQL = """
   WITH f AS (SELECT *, string_split(value, ',') AS p FROM sensor_lines)
@@ -200,14 +202,14 @@ def sensor_ws_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_by_key(current, staged, "id", ["ts", "vc"])
 
 
-def _deliver_lines(spark: SparkSession, data_dir: str, folder: str, keyed: bool) -> DataFrame:
+def _deliver_lines(spark: SparkSession, data_dir: str, folder: str, keyed: bool, files_per_trigger: int) -> DataFrame:
     """Stream the landed lines to a topic target with a checkpoint; returns what was delivered.
 
     Keyed messages are clustered by key and sorted by landing order within each
     micro-batch, so each key's messages are written in input order.  A run with an earlier
     run's folder sends only what is new.
     """
-    stream = tables.stream_table(spark, data_dir, "sensor_lines")
+    stream = tables.stream_table(spark, data_dir, "sensor_lines", files_per_trigger)
     key = topic_sink.key_before_comma(F.col("value")) if keyed else None
     msgs = topic_sink.messages(stream, LINES_TOPIC, F.col("value"), key, carry=["landed_at", "file_name", "line_no"])
     target = topic_sink.TopicTarget(LINES_TOPIC, folder=f"{folder}/topic")
@@ -221,21 +223,26 @@ def _deliver_lines(spark: SparkSession, data_dir: str, folder: str, keyed: bool)
     return spark.read.parquet(target.folder).select("key", "value", "topic")
 
 
-def sensor_lines_to_topic(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def sensor_lines_to_topic(
+    spark: SparkSession, data_dir: str, folder: str | None = None, files_per_trigger: int = FILES_PER_TRIGGER
+) -> DataFrame:
     """Every landed line as a keyless message, delivered with a checkpoint."""
-    return _deliver_lines(spark, data_dir, folder or work_dir(spark, "sensor_lines_to_topic"), keyed=False)
+    return _deliver_lines(spark, data_dir, folder or work_dir(spark, "sensor_lines_to_topic"), False, files_per_trigger)
 
 
-def sensor_lines_to_keyed_topic(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def sensor_lines_to_keyed_topic(
+    spark: SparkSession, data_dir: str, folder: str | None = None, files_per_trigger: int = FILES_PER_TRIGGER
+) -> DataFrame:
     """Every landed line keyed by its text before the first comma, in order per key."""
-    return _deliver_lines(spark, data_dir, folder or work_dir(spark, "sensor_lines_to_keyed_topic"), keyed=True)
+    return _deliver_lines(spark, data_dir, folder or work_dir(spark, "sensor_lines_to_keyed_topic"), True, files_per_trigger)
 
 
 def sensor_custom_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed lines handed to a per-task writer; returns what the writers wrote."""
     lines = tables.sensor_lines(spark, data_dir).select("file_name", "line_no", "value")
     out = work_dir(spark, "sensor_custom_sink")
-    custom.deliver(lines, lambda: custom.FolderWriter(out))
+    writer = custom.FolderWriter(out).share()
+    custom.deliver(lines, lambda: writer)
     return spark.read.schema("file_name string, line_no int, value string, task int").json(out)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidewater.operators import words
 from tidewater.sources import landing, tables
 from tidewater.streaming import runner
-from tidewater.streaming.word_counts import running_counts_stream
+from tidewater.streaming.word_counts import read_counts, run_counts
 
 TOKENIZE_LINES_SQL = """
 WITH t AS (
@@ -50,8 +50,8 @@ def word_count_batch(spark: SparkSession, landing_dir: str, out: str) -> DataFra
 def word_count_running(spark: SparkSession, landing_dir: str, out: str, checkpoint: str) -> DataFrame:
     """Bounded stream: landed files read once as a stream; ``(word, count so far)`` per occurrence."""
     lines = landing.read_landed_lines(spark, landing_dir, stream=True)
-    runner.to_files(running_counts_stream(lines), out, checkpoint)
-    return spark.read.schema("word string, cnt bigint").parquet(out)
+    run_counts(lines, out, checkpoint)
+    return read_counts(spark, out)
 
 
 def word_count_landing_stream(
@@ -61,11 +61,11 @@ def word_count_landing_stream(
 
     Processes what has landed, a bounded number of files per micro-batch, and stops;
     calling it again with the same ``checkpoint`` continues with files landed since,
-    counts carried over in the per-word state.
+    each word's count carried over.
     """
     lines = landing.read_landed_lines(spark, landing_dir, stream=True, max_files_per_trigger=files_per_trigger)
-    runner.to_files(running_counts_stream(lines), out, checkpoint)
-    return spark.read.schema("word string, cnt bigint").parquet(out)
+    run_counts(lines, out, checkpoint)
+    return read_counts(spark, out)
 
 
 def line_stream(

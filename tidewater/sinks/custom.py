@@ -23,15 +23,26 @@ from tidewater.session import ship_package
 class FolderWriter:
     """Example writer: each task writes JSON lines to its own file under a shared folder.
 
-    The folder must be mounted on every worker (a ``file:`` URI or a plain path).
+    The folder must be mounted on every worker (a ``file:`` URI or a plain path).  The driver leaves a mark in it, and a
+    worker that doesn't find the mark fails instead of writing where nobody reads.
     """
 
     def __init__(self, folder: str):
         self.folder = re.sub(r"^file:(//)?", "", folder)
+        if "://" in self.folder:
+            raise ValueError(f"not a mounted folder: {folder}")
+        self.mark = os.path.join(self.folder, "_shared")
         self.handle = None
 
-    def open(self, partition_id: int, epoch_id: int) -> bool:
+    def share(self) -> FolderWriter:
+        """Create the folder and its mark; to be called on the driver."""
         os.makedirs(self.folder, exist_ok=True)
+        open(self.mark, "w").close()
+        return self
+
+    def open(self, partition_id: int, epoch_id: int) -> bool:
+        if not os.path.exists(self.mark):
+            raise RuntimeError(f"{self.folder} is not shared with this worker")
         self.task = partition_id
         self.path = os.path.join(self.folder, f"part-{epoch_id:06d}-{partition_id:06d}.jsonl")
         self.handle = open(self.path, "w", encoding="utf-8")

@@ -1,58 +1,28 @@
-"""Running word counts over an unbounded stream of lines, with checkpointed state.
-
-Each micro-batch's tokens are counted map-side (one row per word and Arrow batch),
-then shuffled to a stateful processor.  The state is sharded into ``buckets`` keys
-(a hash of the word): each bucket holds the totals of its words and, per micro-batch,
-merges the batch's counts with one vectorized pandas operation and emits the range
-of new counts ``(word, lo, hi)`` for every word it saw.  The ranges are expanded into
-one row per occurrence in bounded pieces spread over all tasks.
-
-Sharding by bucket rather than by word keeps the per-call Python overhead
-proportional to the number of buckets instead of the vocabulary; a bucket's state is
-about ``vocabulary / buckets`` entries, so raise ``buckets`` with the vocabulary.  The
-state is checkpointed, so a stopped job resumes without losing or repeating a row.
+"""Running word counts over an unbounded stream of lines.
+
+Spark's streaming aggregation keeps one total per word in the checkpoint, adds up each task's
+tokens before the shuffle, and hands on the totals that a micro-batch changed.  These are stored per
+micro-batch.  A word's occurrences in a micro-batch are those between its total before and its
+total now, so one row per occurrence is made when the result is read, not while the stream runs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tidewater.operators import words
-from tidewater.session import ship_package
-
-BUCKETS = 256
-
-
-def _advance(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    parts = [b[["word", "n"]] for b in batches]
-    counts = pd.concat(parts).groupby("word", sort=False)["n"].sum() if parts else pd.Series(dtype="int64")
-    if state.exists:
-        known, totals = state.get
-        prev = pd.Series(list(totals), index=list(known), dtype="int64")
-    else:
-        prev = pd.Series(dtype="int64")
-    before = prev.reindex(counts.index, fill_value=0).to_numpy(dtype="int64")
-    n = counts.to_numpy(dtype="int64")
-    merged = prev.add(counts, fill_value=0).astype("int64")
-    state.update((merged.index.tolist(), merged.to_numpy().tolist()))
-    yield pd.DataFrame({"word": counts.index.astype(object), "lo": before + 1, "hi": before + n})
-
-
-def running_counts_stream(lines: DataFrame, value: str = "value", buckets: int = BUCKETS) -> DataFrame:
-    """A stream of ``(word, cnt)``: one row per token occurrence with its count so far."""
-    ship_package(lines.sparkSession)
-    tokens = words.tokenize(lines, [], value)
-    counted = words.partial_counts(tokens).withColumn("bucket", F.pmod(F.xxhash64("word"), F.lit(buckets)))
-    ranges = counted.groupBy("bucket").applyInPandasWithState(
-        _advance,
-        outputStructType="word string, lo bigint, hi bigint",
-        stateStructType="words array<string>, totals array<bigint>",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
-    return words.expand_ranges(ranges)
+from tidewater.streaming import runner
+
+
+def run_counts(lines: DataFrame, out: str, checkpoint: str, value: str = "value") -> None:
+    """Count the words of everything that has arrived; goes on from the checkpoint of an earlier run."""
+    totals = words.word_totals(words.tokenize(lines, [], value))
+    runner.each_batch(totals, lambda batch, batch_id: runner.overwrite_batch(batch, out, batch_id), checkpoint, "update")
+
+
+def read_counts(spark: SparkSession, out: str) -> DataFrame:
+    """``(word, cnt)``: one row per occurrence of a word, with its count so far."""
+    changed = spark.read.schema("word string, cnt bigint, batch_id bigint").parquet(out)
+    before = F.lag("cnt", 1, 0).over(Window.partitionBy("word").orderBy("batch_id"))
+    return words.expand_ranges(changed.select("word", (before + 1).alias("lo"), F.col("cnt").alias("hi")))
