@@ -45,6 +45,32 @@ def test_landed_lines_keep_every_byte(spark, scratch):
     assert got == sorted([("gw/a.csv", 1, "﻿s1,1,2\r"), ("gw/a.csv", 2, ""), ("gw/a.csv", 3, "s2,3,4")] * 2)
 
 
+def test_large_files_are_read_in_blocks_byte_for_byte(spark, scratch):
+    import random
+
+    rng = random.Random(2)
+    scratch, out = f"{scratch}/in", f"{scratch}/out"
+    lines = ["\ufeffs1,1,2\r", ""] + ["é" * rng.randint(0, 60) + "\r" * (i % 3 == 0) for i in range(3000)]
+    land(scratch, "d1", "gw/a b+c.csv", lines, 1_000_000)
+    land(scratch, "d1", "gw/plain.csv", lines[1:], 1_000_000)
+    with open(f"{scratch}/d1/gw/plain.csv", "ab") as fh:
+        fh.write(b"no line end")
+    land(scratch, "d2", "gw/small.csv", lines[:3], 1_000_000)
+    whole = landing.split_lines(landing.landed_files(spark, scratch))
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        mixed = landing.read_landed_lines(spark, scratch, whole_up_to=1000)
+        large = landing.lines_of_large_files(spark, scratch, 1000)
+        assert large.select(F.spark_partition_id()).distinct().count() > 3
+        want = sorted(map(tuple, whole.collect()))
+        assert sorted(map(tuple, mixed.collect())) == want
+        landing.each_landed(spark, scratch, lambda rows, n: rows.write.parquet(f"{out}/{n}"), f"{out}-c", 10, 1000)
+        assert sorted(map(tuple, spark.read.parquet(f"{out}/0").collect())) == want
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
 def test_word_count_stream_resumes(spark, scratch):
     landing_dir, out, ckpt = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ckpt"
     land(landing_dir, "d1", "t/one.txt", FIRST, 1_000_000)
@@ -62,7 +88,7 @@ def test_line_stream_resumes(spark, scratch):
     landing_dir, out, ckpt = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ckpt"
     land(landing_dir, "d1", "a.csv", ["s1,1,2", "s1,1,2\r"], 1_000_000)
     word_jobs.line_stream(spark, landing_dir, out, ckpt, files_per_trigger=1)
-    land(landing_dir, "d1", "b.csv", ["", "x"], 1_000_100)
+    land(landing_dir, "d1", "b [1]{2}*é+.csv", ["", "x"], 1_000_100)
     result = word_jobs.line_stream(spark, landing_dir, out, ckpt, files_per_trigger=1)
     assert sorted(r.value for r in result.collect()) == sorted(["s1,1,2", "s1,1,2\r", "", "x"])
 

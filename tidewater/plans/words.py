@@ -49,7 +49,7 @@ def word_count_batch(spark: SparkSession, landing_dir: str, out: str) -> DataFra
 
 def word_count_running(spark: SparkSession, landing_dir: str, out: str, checkpoint: str) -> DataFrame:
     """Bounded stream: landed files read once as a stream; ``(word, count so far)`` per occurrence."""
-    lines = landing.read_landed_lines(spark, landing_dir, stream=True)
+    lines = landing.stream_landed_lines(spark, landing_dir)
     run_counts(lines, out, checkpoint)
     return read_counts(spark, out)
 
@@ -63,7 +63,7 @@ def word_count_landing_stream(
     calling it again with the same ``checkpoint`` continues with files landed since,
     each word's count carried over.
     """
-    lines = landing.read_landed_lines(spark, landing_dir, stream=True, max_files_per_trigger=files_per_trigger)
+    lines = landing.stream_landed_lines(spark, landing_dir, files_per_trigger)
     run_counts(lines, out, checkpoint)
     return read_counts(spark, out)
 
@@ -76,6 +76,6 @@ def line_stream(
     The checkpoint records which files were processed, so a restart neither skips nor
     repeats a file.
     """
-    lines = landing.read_landed_lines(spark, landing_dir, stream=True, max_files_per_trigger=files_per_trigger)
-    runner.to_files(lines, out, checkpoint)
+    landing.each_landed(
+        spark, landing_dir, lambda lines, batch_id: runner.overwrite_batch(lines, out, batch_id), checkpoint, files_per_trigger)
     return spark.read.schema("file_name string, line_no int, landed_at timestamp, value string").parquet(out)

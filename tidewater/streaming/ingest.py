@@ -19,10 +19,9 @@ POSITION = ["file_name", "line_no"]
 
 
 def run_ingest(
-    spark: SparkSession, landing_dir: str, out: str, checkpoint: str, files_per_trigger: int | None = None
+    spark: SparkSession, landing_dir: str, out: str, checkpoint: str, files_per_trigger: int = 1000
 ) -> tuple[str, str]:
     """Ingest everything landed so far; returns the readings and rejects table paths."""
-    lines = landing.read_landed_lines(spark, landing_dir, stream=True, max_files_per_trigger=files_per_trigger)
     readings_path, rejects_path = f"{out}/readings", f"{out}/rejects"
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -35,7 +34,7 @@ def run_ingest(
         finally:
             parsed.unpersist()
 
-    runner.each_batch(lines, write, checkpoint)
+    landing.each_landed(spark, landing_dir, write, checkpoint, files_per_trigger)
     return readings_path, rejects_path
 
 
