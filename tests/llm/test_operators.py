@@ -6,6 +6,7 @@ import os
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -138,6 +139,36 @@ def test_long_quotations_from_long_items_are_found(spark):
     assert found == {0: (50, 449), 1: (50, 89)}
 
 
+def test_copies_equal_an_alignment_of_every_document_with_every_item(spark):
+    """Made-up passages, edited at random, with a word added after every second one, or with every third one replaced."""
+    rng = np.random.default_rng(11)
+    draw = lambda n: [f"w{int(x)}" for x in rng.zipf(1.3, n) % 500]
+    items = [draw(n) for n in (30, 30, 12, 40, 90)]
+    texts = []
+    for i in range(200):
+        words = list(items[i % 5])
+        if i % 4 == 0:
+            words = [x for k, w in enumerate(words) for x in ([w, "added"] if k % 2 else [w])]
+        elif i % 4 == 1:
+            words = ["other" if k % 3 == 2 else w for k, w in enumerate(words)]
+        elif i % 4 == 2:
+            words = [x for w in words for x in {0: [], 1: ["new"], 2: [w, "new"]}.get(int(rng.integers(0, 9)), [w])]
+        else:
+            words = draw(30)
+        texts.append(" ".join(draw(int(rng.integers(0, 60))) + words + draw(int(rng.integers(0, 60)))))
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    table = spark.createDataFrame([(k, " ".join(w)) for k, w in enumerate(items)], "item_id bigint, text string")
+    got = {(r["doc_id"], r["item_id"]): r["score"] for r in decontamination.find_copies(rows, table).collect()}
+    hashed = lambda column: (lambda w, at: [w[a:b] for a, b in zip(at[:-1], at[1:])])(*decontamination.plain_words(pa.array(column)))
+    own, want = hashed([" ".join(w) for w in items]), {}
+    for i, words in enumerate(hashed(texts)):
+        for k, item in enumerate(own):
+            score = decontamination.align(item, words)[0]
+            if score >= min(0.5, decontamination.QUOTE / len(item)):
+                want[i, k] = score
+    assert got == want and {i for i, _ in want} >= {i for i in range(200) if i % 4 < 2}
+
+
 def test_no_alignment_scores_more_than_its_bound():
     """Random words from small vocabularies."""
     rng = np.random.default_rng(1)
@@ -227,3 +258,23 @@ def test_templates_see_the_whole_of_long_conversations(spark):
     text = "".join(r["text"] for r in chat_format.format_conversations(rows, greeted).collect())
     assert text.count("<system>") == 1 and text.count("<user>") == 150
     assert chat_format.format_conversations(rows).count() == 3
+
+
+@pytest.mark.parametrize("name", list(secrets.ALPHABETS))
+def test_random_tokens_pass_the_tests_of_their_alphabet(name):
+    """Made-up random tokens."""
+    rng = np.random.default_rng(7)
+    for size in (20, 40, 64):
+        tokens = ["".join(rng.choice(list(secrets.ALPHABETS[name]), size)) for _ in range(200)]
+        assert sum(secrets.evidence(t) is not None for t in tokens) >= 180
+    assert secrets.evidence("user_profile_picture_12345") is None
+
+
+def test_every_tested_candidate_raises_the_limit(spark):
+    """A made-up token whose evidence is enough among few candidates, not among many."""
+    token = "8ntmpxfrf2fvoytc"
+    long_words = " ".join(f"internationalisation{chr(97 + i % 26)}committee" for i in range(20_000))
+    assert 3 < secrets.evidence(token) < 5
+    for text, found in ((token, 1), (f"{token} {long_words}", 0)):
+        row = secrets.find_secrets(spark.createDataFrame([(1, text)], "doc_id bigint, text string"), "doc_id").first()
+        assert len(row["spans"]) == found

@@ -1,9 +1,9 @@
 """Training documents that hold copies of benchmark items, edited ones included.
 
-Runs of three words that an item shares with a document are seeds, however common they are.  Around
-them, Smith-Waterman alignment on words scores the best local match, so that replaced, dropped and
-added words cost a little instead of hiding the copy.  Places whose words cannot reach the least score
-are passed over without an alignment.
+Two words that stand next to each other in an item, or one apart, are a seed, and so they are in a document.
+Smith-Waterman alignment on words scores the best local match, so that replaced, dropped and added words cost a little instead
+of hiding the copy.  A match gains only where one seed follows another, so one with enough score has a certain number of
+seeds close together.  Every place that has them is aligned, however common its words are; no other place can match.
 
 A match counts if it scores ``least`` of what the whole item would, or as much as ``QUOTE`` words quoted
 word for word.  So a long quotation is found however long its item is.
@@ -25,13 +25,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm.tables import documents, prepare, table
-from tidewater.llm.words import Lookup, hash_spans, pieces, shingles, text_bytes, word_spans
+from tidewater.llm.words import Lookup, distinct, hash_spans, mix, pieces, text_bytes, word_spans
 from tidewater.session import work_dir
 
-SEED = 3
+#: Distances between the two words of a seed.
+APART = (1, 2)
 #: A local match that scores as much as this many equal words is a copy by itself; unrelated texts reach about 9.
 QUOTE = 30
 BLOCK = 5_000
+LEAST_WORDS = 3
+_FIRST = np.uint64(0x9E3779B97F4A7C15)
 #: Document ids that may be broadcast: 8 MB.
 BROADCAST_ROWS = 1_000_000
 MATCH, MISMATCH, GAP = 2, -1, -1
@@ -74,64 +77,87 @@ def align(item: np.ndarray, words: np.ndarray) -> tuple[float, int, int]:
     return best[0] / (MATCH * max(1, len(item))), best[1], best[2]
 
 
+def _pairs(words: np.ndarray, apart: int) -> np.ndarray:
+    """A hash for each word and the one so many places on."""
+    return mix(words[:-apart] * _FIRST + words[apart:])
+
+
 def most_score(item: np.ndarray, words: np.ndarray) -> float:
-    """No alignment scores more: words of the item match, others cost, and so does each pair of words it does not have."""
-    inside = np.isin(words, item)
-    gain = np.where(inside, MATCH, MISMATCH)
-    apart = ~np.isin(shingles(words, 2), shingles(item, 2))
-    gain[1:][inside[1:] & inside[:-1] & apart] += GAP
-    total = np.append(0, gain.cumsum())
-    return int((total - np.minimum.accumulate(total)).max()) / (MATCH * max(1, len(item)))
+    """No alignment scores more: from one equal word to the next, it gains only where the text has the item's seed."""
+    seeds = np.concatenate([_pairs(words, d) for d in APART])
+    begins = np.zeros(len(item), bool)
+    for apart in APART:
+        begins[: max(0, len(item) - apart)] |= np.isin(_pairs(item, apart), seeds)
+    return (1 + int(begins.sum())) / max(1, len(item))
 
 
 @dataclass(frozen=True)
 class Items:
-    """A block of items: ids, word hashes, and their runs as ascending hashes with owners."""
+    """A block of items: ids, word hashes, and their seeds as ascending hashes, each with a stretch of ``owners``."""
 
     ids: list
     words: list[np.ndarray]
     seeds: np.ndarray
+    first: np.ndarray
     owners: np.ndarray
 
     @classmethod
     def of(cls, rows: list) -> Items:
         words, at = plain_words(pa.array([r["text"] or "" for r in rows], pa.string()))
         own = [words[a:b] for a, b in zip(at[:-1], at[1:])]
-        runs = [shingles(w, SEED) if len(w) >= SEED else w[:0] for w in own]
-        seeds = np.concatenate([*runs, np.zeros(0, np.uint64)])
-        pairs = np.unique(np.stack([seeds, np.repeat(np.arange(len(runs)), [len(r) for r in runs]).astype(np.uint64)]), axis=1)
-        return cls([r["item_id"] for r in rows], own, pairs[0], pairs[1].astype(np.int64))
-
-
-def _runs(piece: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Words of a batch, where texts begin, and hashes of the runs that begin at each word."""
-    words, at = plain_words(piece.column(1))
-    return words, at, shingles(words, SEED) if len(words) >= SEED else words[:0]
+        seeds = [np.concatenate([_pairs(w, d) for d in APART]) if len(w) >= LEAST_WORDS else w[:0] for w in own]
+        every = np.concatenate([*seeds, np.zeros(0, np.uint64)])
+        pairs = np.unique(np.stack([every, np.repeat(np.arange(len(own)), [len(s) for s in seeds]).astype(np.uint64)]), axis=1)
+        keys, first = np.unique(pairs[0], return_index=True)
+        return cls([r["item_id"] for r in rows], own, keys, np.append(first, pairs.shape[1]), pairs[1].astype(np.int64))
+
+
+def _hits(words: np.ndarray, at: np.ndarray, items: Items, lookup: Lookup) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Texts, items and word places at which a text has a seed of an item, in this order and each once."""
+    codes = []
+    for apart in APART:
+        if len(words) <= apart:
+            continue
+        place, which = lookup.find(_pairs(words, apart))
+        row = np.searchsorted(at, place, side="right") - 1
+        inside = place + apart < at[row + 1]
+        place, which, row = place[inside], which[inside], row[inside]
+        counts = items.first[which + 1] - items.first[which]
+        stops = np.cumsum(counts)
+        owner = items.owners[np.repeat(items.first[which] - stops + counts, counts) + np.arange(stops[-1] if len(stops) else 0)]
+        codes.append((np.repeat(row, counts) * len(items.ids) + owner) * len(words) + np.repeat(place, counts))
+    code = distinct(np.concatenate([*codes, np.zeros(0, np.int64)]))
+    pair = code // max(1, len(words))
+    return pair // max(1, len(items.ids)), pair % max(1, len(items.ids)), code % max(1, len(words))
 
 
 def matches(docs: DataFrame, items: Items, least: float) -> DataFrame:
     """Documents and items whose best alignment scores at least ``least``, or as much as ``QUOTE`` words."""
-    owners: dict[int, list[int]] = {}
-    for h, owner in zip(items.seeds.tolist(), items.owners.tolist()):
-        owners.setdefault(h, []).append(owner)
+    sizes = np.array([len(w) for w in items.words], np.int64)
+    score = np.minimum(MATCH * sizes * least, MATCH * QUOTE)
+    # Each equal word gains 2, and loses as much unless it begins or ends a seed with the next one that is equal.
+    needed = np.maximum(np.ceil(score / MATCH).astype(np.int64) - 1, 1)
+    # Each word that isn't equal costs 1, so a long match has too many of them.
+    longest = np.ceil(3 * sizes - score).astype(np.int64)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lookup = Lookup(items.seeds)
         for batch in batches:
             for piece in pieces(batch, "text"):
-                words, at, runs = _runs(piece)
-                place, _ = lookup.find(runs)
-                row = np.searchsorted(at, place, side="right") - 1
-                inside = place + SEED <= at[row + 1]
+                words, at = plain_words(piece.column(1))
+                rows, owners, places = _hits(words, at, items, lookup)
+                k = np.arange(len(rows))
+                last = np.minimum(k + needed[owners] - 1, len(rows) - 1)
+                dense = (k + needed[owners] - 1 < len(rows)) & (rows[last] == rows) & (owners[last] == owners)
+                dense &= places[last] - places <= longest[owners]
                 near: dict[tuple[int, int], list[int]] = {}
-                for p, r in zip(place[inside].tolist(), row[inside].tolist()):
-                    for owner in owners[int(runs[p])]:
-                        near.setdefault((r, owner), []).append(p)
+                for r, owner, p in zip(rows[dense].tolist(), owners[dense].tolist(), places[dense].tolist()):
+                    near.setdefault((r, owner), []).append(p)
                 out = []
-                for (r, owner), places in near.items():
+                for (r, owner), starts in near.items():
                     item, found = items.words[owner], (0.0, 0, 0)
                     margin, enough = 3 * len(item), min(least, QUOTE / len(item))
-                    groups = np.split(np.array(places), np.flatnonzero(np.diff(places) > 2 * margin) + 1)
+                    groups = np.split(np.array(starts), np.flatnonzero(np.diff(starts) > 2 * margin) + 1)
                     for group in groups:
                         a, b = max(at[r], group[0] - margin), min(at[r + 1], group[-1] + margin)
                         if most_score(item, words[a:b]) < enough:

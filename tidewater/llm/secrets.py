@@ -1,12 +1,13 @@
 """Secrets in texts: known forms by pattern, unknown ones by tests of randomness.
 
 Every run of at least 16 letters, digits and ``+/_-`` is a candidate, with the ``=`` that pad its end; in
-``NAME=value`` the value is one by itself.  Its encoding is inferred from its characters (decimal, hexadecimal, base 32, base 64), and three tests ask whether it could be
+``NAME=value`` the value is one by itself.  Its encoding is inferred as the likeliest one, which is the smallest alphabet
+with all of its characters, and three tests ask whether it could be
 uniformly random in that alphabet: chi-squared over the symbols, a runs test about the median
 and the serial correlation of neighbours.  A candidate that passes them has an e-value: its
-likelihood as random symbols over its likelihood as prose, which grows with its length.  Over the
-whole corpus, the e-Benjamini-Hochberg rule then keeps as many candidates as hold the share of
-false discoveries under ``fdr``.
+likelihood as random symbols over its likelihood as words, numbers and names, which grows with its
+length.  The others have none.  Over all candidates of the corpus, those without evidence included, the
+e-Benjamini-Hochberg rule then keeps as many as hold the share of false discoveries under ``fdr``.
 
 Null and empty texts have no spans; repeated rows get equal spans.  Positions are code points, ends
 exclusive.
@@ -37,18 +38,31 @@ _HEX = re.compile(r"[0-9a-f]{16,}")
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{16,}(?:={1,6}(?![A-Za-z0-9+/_=-]))?")
 KINDS = ("assign", "access", "hex", "random")
 
+_UPPER, _DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
+_LOWER = _UPPER.lower()
+#: From the smallest to the largest.
 ALPHABETS = {
-    "decimal": "0123456789",
-    "hex": "0123456789abcdef",
-    "HEX": "0123456789ABCDEF",
-    "base32": "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
-    "base64": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",
-    "base64url": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789-_",
+    "decimal": _DIGITS,
+    "hex": _DIGITS + "abcdef",
+    "HEX": _DIGITS + "ABCDEF",
+    "base32": _UPPER + "234567",
+    "lower case": _LOWER + _DIGITS,
+    "upper case": _UPPER + _DIGITS,
+    "alphanumeric": _UPPER + _LOWER + _DIGITS,
+    "base64": _UPPER + _LOWER + _DIGITS + "+/",
+    "base64url": _UPPER + _LOWER + _DIGITS + "-_",
 }
 #: Per mille of the letters a to z in English prose.
 _LETTERS = (82, 15, 28, 43, 127, 22, 20, 61, 70, 2, 8, 40, 24, 67, 75, 19, 1, 60, 63, 91, 28, 10, 24, 2, 20, 1)
+#: How often one kind of character follows another in written words, numbers, names and paths, generously for rare cases.
+_FOLLOWS = {
+    "lower": {"lower": 0.85, "upper": 0.05, "digit": 0.04, "other": 0.06},
+    "upper": {"lower": 0.45, "upper": 0.45, "digit": 0.05, "other": 0.05},
+    "digit": {"lower": 0.1, "upper": 0.05, "digit": 0.7, "other": 0.15},
+    "other": {"lower": 0.45, "upper": 0.25, "digit": 0.25, "other": 0.05},
+}
 SCHEMA = (
-    "row bigint, spans array<struct<start: int, end: int, kind: int>>, "
+    "row bigint, tested int, spans array<struct<start: int, end: int, kind: int>>, "
     "candidates array<struct<start: int, end: int, log_e: double>>"
 )
 
@@ -92,12 +106,19 @@ def encoding(token: str) -> str | None:
     return next((name for name, letters in ALPHABETS.items() if used <= set(letters)), None)
 
 
-def _prose(char: str) -> float:
-    """A bound on the probability of a character in prose, words joined by - or _ included."""
-    low = char.lower()
-    if "a" <= low <= "z":
-        return _LETTERS[ord(low) - 97] / 1000 * (0.9 if char == low else 0.1)
-    return 0.02
+def _kind(char: str) -> str:
+    return "lower" if char in _LOWER else "upper" if char in _UPPER else "digit" if char in _DIGITS else "other"
+
+
+def _prose(text: str) -> float:
+    """log10 of the probability of a piece of ordinary text."""
+    total, before = 0.0, "other"
+    for char in text:
+        kind = _kind(char)
+        share = 0.1 if kind == "digit" else 0.25 if kind == "other" else _LETTERS[ord(char.lower()) - 97] / 1000
+        total += math.log10(_FOLLOWS[before][kind] * share)
+        before = kind
+    return total
 
 
 def evidence(token: str, least_p: float = 0.001) -> float | None:
@@ -111,12 +132,12 @@ def evidence(token: str, least_p: float = 0.001) -> float | None:
         return None
     if name not in ("decimal",) and not (re.search("[0-9]", body) and re.search("[A-Za-z]", body)):
         return None
-    likelier = sum(math.log10(1 / len(letters) / _prose(c)) for c in body)
+    likelier = -len(body) * math.log10(len(letters)) - _prose(body)
     return likelier if likelier > 0 else None
 
 
 def scan(df: DataFrame, row: str, text: str = "text") -> DataFrame:
-    """For each row: spans of known forms, and the candidates that look random with their evidence."""
+    """For each row: spans of known forms, how many candidates were tested, and the random ones with their evidence."""
     prepare(df.sparkSession)
     schema = to_arrow_schema(StructType.fromDDL(SCHEMA))
 
@@ -126,11 +147,12 @@ def scan(df: DataFrame, row: str, text: str = "text") -> DataFrame:
             for key, body in zip(batch.column(0).to_pylist(), batch.column(1)):
                 value = body.as_py() or ""
                 spans = known_spans(value)
-                found = []
+                found, tested = [], 0
                 for m in _CANDIDATE.finditer(value):
+                    tested += 1
                     if (e := evidence(m[0])) is not None:
                         found.append({"start": m.start(), "end": m.end(), "log_e": e})
-                out.append({"row": key, "spans": [dict(zip(("start", "end", "kind"), s)) for s in spans], "candidates": found})
+                out.append({"row": key, "tested": tested, "spans": [dict(zip(("start", "end", "kind"), s)) for s in spans], "candidates": found})
             yield pa.RecordBatch.from_pylist(out, schema)
 
     return df.select(F.col(row).cast("bigint"), text).mapInArrow(run, SCHEMA)
@@ -139,12 +161,12 @@ def scan(df: DataFrame, row: str, text: str = "text") -> DataFrame:
 def least_evidence(scanned: DataFrame, fdr: float) -> float:
     """The e-Benjamini-Hochberg limit over all candidates, in steps of a tenth of log10.
 
-    A limit holds if the candidates at or above it are at least (number of candidates) /
+    A limit holds if the candidates at or above it are at least (number of all that were tested) /
     (limit * fdr).  Only counts for each step come to the driver, at most 1,000 of them.
     """
     step = F.least(F.floor(F.col("c.log_e") * 10), F.lit(999)).alias("step")
     counts = scanned.select(F.explode("candidates").alias("c")).groupBy(step).count().orderBy(F.desc("step")).collect()
-    total, above, limit = sum(r["count"] for r in counts), 0, math.inf
+    total, above, limit = scanned.agg(F.sum("tested")).first()[0] or 0, 0, math.inf
     for r in counts:
         above += r["count"]
         if above >= total / (fdr * 10 ** (r["step"] / 10)):
