@@ -20,10 +20,12 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidewater.llm.tables import documents, prepare
+from tidewater.llm.tables import aside, documents, prepare
 from tidewater.session import work_dir
 
 CHUNKS = 4096
+#: Columns that the steps add.
+OWN = {"_source", "_reads", "_full", "_stop", "_s", "_chunk", "reads", "full", "budget", "tokens", "at", "chunk", "before", "block", "position"}
 #: Sources that may be broadcast, at about 100 bytes each.
 BROADCAST_SOURCES = 100_000
 
@@ -40,9 +42,19 @@ def place(seed: Column) -> Column:
 
 
 def exponent(totals: DataFrame, most_repeats: float, most_entropy: float | None = None) -> float:
-    """The smallest exponent that meets the limits; ``totals`` has a row with ``tokens`` for each source."""
+    """The smallest exponent that meets the limits; ``totals`` has a row with ``tokens`` for each source.
+
+    Fails if not even the sources as they are have an entropy as low as ``most_entropy``: that would take leaving out
+    documents.
+    """
     whole, high, low = totals.agg(F.sum("tokens"), F.max("tokens"), F.min("tokens")).first()
-    if not whole or high == low:
+    if not whole:
+        return 1.0
+    share = F.col("tokens") / F.lit(float(whole))
+    natural = -totals.agg(F.sum(share * F.log(share))).first()[0]
+    if most_entropy is not None and natural > most_entropy + 1e-9:
+        raise ValueError(f"the sources' own entropy, {natural:.4f}, is above {most_entropy}")
+    if high == low:
         return 1.0
     a, b = 0.0, 1.0
     for _ in range(3):
@@ -53,16 +65,20 @@ def exponent(totals: DataFrame, most_repeats: float, most_entropy: float | None
         for x, z, plogp in zip(grid, sums[:17], sums[17:]):
             entropy = math.log(z) - plogp / z
             repeats = (high / low) ** (1 - x)
-            fits.append(repeats <= most_repeats * (1 + 1e-9) and (most_entropy is None or entropy <= most_entropy))
+            fits.append(repeats <= most_repeats * (1 + 1e-9) and (most_entropy is None or entropy <= most_entropy + 1e-9))
         k = fits.index(True) if True in fits else 16
         a, b = grid[max(0, k - 1)], grid[k]
     return b
 
 
 def mixture(docs: DataFrame, most_repeats: float = 2.0, most_entropy: float | None = None) -> DataFrame:
-    """The rows of ``docs`` as often as the weights ask for, with ``block`` and ``position``."""
+    """The rows of ``docs`` as often as the weights ask for, with ``block`` and ``position``.
+
+    Columns of ``docs`` with these two names are replaced.
+    """
     spark = prepare(docs.sparkSession)
     path = work_dir(spark, "mixture")
+    docs, back = aside(docs.drop("block", "position"), OWN)
     docs.select("source", tokens_of().alias("tokens")).groupBy("source").agg(F.sum("tokens").alias("tokens")).write.parquet(f"{path}/totals")
     totals = spark.read.parquet(f"{path}/totals")
     power = exponent(totals, most_repeats, most_entropy)
@@ -93,10 +109,8 @@ def mixture(docs: DataFrame, most_repeats: float = 2.0, most_entropy: float | No
         "_source", F.col("reads").alias("_reads"), F.col("full").alias("_full"), F.col("stop").alias("_stop"))
 
     copies = F.col("_full") + F.when(place(F.col("_full")) < F.col("_stop"), 1).otherwise(0)
-    out = docs.drop("block", "position").join(near(plan), same)
-    out = out.withColumn("block", F.explode(F.sequence(F.lit(0).cast("bigint"), copies - 1)))
-    position = (F.col("block") + place(F.col("block"))) / F.col("_reads")
-    return out.withColumn("position", position).drop("_source", "_reads", "_full", "_stop")
+    out = docs.join(near(plan), same).withColumn("block", F.explode(F.sequence(F.lit(0).cast("bigint"), copies - 1)))
+    return back(out.withColumn("position", (F.col("block") + place(F.col("block"))) / F.col("_reads")), "block", "position")
 
 
 def document_mixture(spark: SparkSession, data_dir: str) -> DataFrame:

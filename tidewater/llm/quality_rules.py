@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.tables import documents
+from tidewater.llm.tables import aside, documents
 
 WINDOW = 5
 
@@ -34,6 +34,8 @@ POLICIES = {
 }
 CURRENT_POLICY = "2026-10"
 
+#: Columns that the steps add for a while.
+OWN = {"_words", "_lines", "_body", "_hashes", "_windows", "_measured"}
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_exclamations")
 SYMBOLS = "#*$%&|<>"
 _BLANKS = " \t\n\x0b\f\r"
@@ -117,7 +119,8 @@ def ledger(df: DataFrame, text: str = "text") -> DataFrame:
     total = bits[0]
     for bit in bits[1:]:
         total = total.bitwiseOR(bit)
-    return measure(df, text).withColumn("failed_rules", total.cast("bigint"))
+    df, back = aside(df.drop(*MEASURES, "failed_rules"), OWN)
+    return back(measure(df, text).withColumn("failed_rules", total.cast("bigint")), *MEASURES, "failed_rules")
 
 
 def passes(policy: str | tuple[str, ...] = CURRENT_POLICY) -> Column:

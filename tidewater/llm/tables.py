@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidewater.session import configure, ship_package
 
@@ -26,3 +29,20 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents: doc_id, text, lang, source, n_chars."""
     return table(spark, data_dir, "documents")
+
+
+def aside(df: DataFrame, names: set[str]) -> tuple[DataFrame, Callable[..., DataFrame]]:
+    """``df`` with its columns of the given names renamed, so that steps may use those names for their own.
+
+    The function returned along with it gives a result its columns of ``df`` back under their old names, and further
+    columns by name.
+    """
+    free = "_"
+    while any(c.startswith(free) for c in [*df.columns, *names]):
+        free += "_"
+    moved = {c: f"{free}{i}" for i, c in enumerate(df.columns) if c.lower() in names}
+
+    def back(result: DataFrame, *more: str) -> DataFrame:
+        return result.select(*[F.col(moved.get(c, c)).alias(c) for c in df.columns], *more)
+
+    return df.withColumnsRenamed(moved) if moved else df, back

@@ -1,6 +1,6 @@
 """Tokenised documents as flat files of unsigned integers, with 64-bit document offsets.
 
-Documents are sorted by id over all files.  A part has three files: ``.ids`` (one unsigned
+Documents are sorted by id over all files, or shuffled.  A part has three files: ``.ids`` (one unsigned
 integer for each token, 16 bits wide if the vocabulary fits, else 32), ``.offsets`` (signed 64-bit:
 where each document begins, and the end of the last) and ``.docs`` (signed 64-bit document ids).  All are
 little-endian, without a header, so they can be memory-mapped.  The manifest has a row for each
@@ -158,10 +158,11 @@ def encoder(path: str) -> Encoder:
 
 
 def write_tokens(df: DataFrame, path: str, tokenizer: str, doc_id: str = "doc_id", text: str = "text",
-                 end_id: int = END_ID) -> DataFrame:
+                 end_id: int = END_ID, shuffled: int | None = None) -> DataFrame:
     """Write all texts under ``path``, each followed by ``end_id``, and return the manifest.
 
-    ``tokenizer`` is a file that every worker can read.
+    ``tokenizer`` is a file that every worker can read.  Documents are in ascending order of id, or with ``shuffled``, a
+    seed, in a random one: then copies lie apart, and any stretch of the files has about the same mixture as the whole.
     """
     spark = prepare(df.sparkSession)
 
@@ -197,7 +198,11 @@ def write_tokens(df: DataFrame, path: str, tokenizer: str, doc_id: str = "doc_id
                 names=["part", "name", "width", "n_docs", "n_tokens"])
 
     rows = df.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.coalesce(text, F.lit("")).alias("text"))
-    dealt = rows.repartitionByRange("doc_id", F.xxhash64("text")).sortWithinPartitions("doc_id", "text")
+    if shuffled is None:
+        dealt = rows.repartitionByRange("doc_id", F.xxhash64("text")).sortWithinPartitions("doc_id", "text")
+    else:
+        placed = rows.withColumn("place", F.rand(shuffled))
+        dealt = placed.repartitionByRange("place").sortWithinPartitions("place").drop("place")
     dealt.mapInArrow(run, PARTS).write.parquet(f"{path}/parts")
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = spark.read.parquet(f"{path}/parts")
@@ -234,10 +239,10 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     return manifest.repartition(max(1, manifest.count())).mapInArrow(run, DOCS)
 
 
-def tokenise(df: DataFrame, tokenizer: str) -> DataFrame:
+def tokenise(df: DataFrame, tokenizer: str, shuffled: int | None = None) -> DataFrame:
     """Write documents to a new folder of token files and read their places and checksums back."""
     path = work_dir(df.sparkSession, "tokens")
-    write_tokens(df, path, tokenizer)
+    write_tokens(df, path, tokenizer, shuffled=shuffled)
     return read_tokens(df.sparkSession, path)
 
 

@@ -97,7 +97,8 @@ def fit(rows: list, penalty: float, most_features: int = 2_000, steps: int = 200
     own = [np.frombuffer(r["features"], np.uint64) for r in rows]
     if not 0 < labels.sum() < len(labels):
         return Model(np.zeros(0, np.uint64), np.zeros(0), prior)
-    every = distinct(np.concatenate(own))
+    # Texts share most of their features, so some at a time take far less memory than all at once.
+    every = distinct(np.concatenate([distinct(np.concatenate(own[i : i + 500])) for i in range(0, len(own), 500)]))
     good, bad = np.zeros(len(every)), np.zeros(len(every))
     for label, x in zip(labels, own):
         (bad if label else good)[np.searchsorted(every, x)] += 1

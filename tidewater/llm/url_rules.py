@@ -19,7 +19,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.tables import table
+from tidewater.llm.tables import aside, table
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -134,16 +134,16 @@ def judge(
     """Add ``host``, ``path``, ``rule``, ``verdict`` and ``mined_rule`` to rows with a ``url``."""
     name, verdict = explicit_rule(rules)
     added = ("host", "path", "rule", "verdict", "mined_rule")
-    pages = pages.drop(*added)
+    pages, back = aside(pages.drop(*added), {"_said", "tokens", "mined_verdict"})
     parts = with_parts(pages).withColumns({"rule": name, "_said": verdict, "tokens": tokens()})
     judged = parts.select("tokens", F.col("_said").alias("verdict"))
     open_urls = parts.where(F.col("_said").isNull() & (F.size("tokens") > 0))
     found = judge_by_mined(open_urls, mine(judged, min_support, min_confidence))
-    return parts.join(found, "url", "left").select(
-        *pages.columns, "host", "path", "rule",
-        F.coalesce("_said", "mined_verdict", F.lit(default)).alias("verdict"),
-        F.when(F.col("_said").isNull(), F.col("mined_rule")).alias("mined_rule"),
-    )
+    judged = parts.join(found, "url", "left").withColumns({
+        "verdict": F.coalesce("_said", "mined_verdict", F.lit(default)),
+        "mined_rule": F.when(F.col("_said").isNull(), F.col("mined_rule")),
+    })
+    return back(judged, *added)
 
 
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
