@@ -12,13 +12,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.llm import decontamination, mixing, quality_rules, similarity_join, token_files
-from tidewater.llm.tables import documents, table
+from tidewater.llm.tables import aside, documents, table
 from tidewater.session import work_dir
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the current policy of quality rules."""
-    return quality_rules.ledger(docs).where(quality_rules.passes()).select(*docs.columns)
+    own, back = aside(docs, {*quality_rules.MEASURES, "failed_rules"})
+    return back(quality_rules.ledger(own).where(quality_rules.passes()))
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,12 +34,13 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every document at least once, those of small sources up to twice."""
-    return mixing.mixture(docs).select(*docs.columns)
+    own, back = aside(docs, {"block", "position"})
+    return back(mixing.mixture(own))
 
 
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token files; a row for each document in them."""
-    return token_files.tokenise(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    """Token files in which the mixture is the same throughout; a row for each document in them."""
+    return token_files.tokenise(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), shuffled=0)
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
