@@ -179,7 +179,7 @@ def cdc_compact_json(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.select("file", "pos", "row", cdc.compact_json(changes).alias("change_json"))
 
 
-def capture(
+def capture_parts(
     snapshot: DataFrame,
     envelopes: DataFrame,
     databases: list[str],
@@ -197,12 +197,19 @@ def capture(
     return cdc.snapshot_changes(snapshot, fields).select(*cols), typed.select(*cols)
 
 
+def capture(
+    snapshot: DataFrame, envelopes: DataFrame, databases: list[str], captured: list[str], schema: str, fields: list[str], dedupe: str
+) -> DataFrame:
+    """The rows of :func:`capture_parts` in one frame."""
+    rows, changes = capture_parts(snapshot, envelopes, databases, captured, schema, fields, dedupe)
+    return rows.unionByName(changes)
+
+
 def tags_capture(spark: SparkSession, data_dir: str, dedupe: str = "text") -> DataFrame:
     """``shop.tags`` snapshot rows and changes; replays are removed by text unless ``dedupe`` says otherwise."""
-    snapshot, changes = capture(
+    return capture(
         tables.read_table(spark, data_dir, "tag_snapshot"), _envelopes(spark, data_dir), DATABASES, CAPTURED_TABLES,
         cdc.TABLE_SCHEMAS["shop.tags"], TAG_FIELDS, dedupe)
-    return snapshot.unionByName(changes)
 
 
 def tags_streams(
@@ -211,7 +218,7 @@ def tags_streams(
 ) -> dict[str, DataFrame]:
     """The same as two streams, ``snapshot`` and ``log``, the first to be finished before the second begins."""
     read = [tables.stream_table(spark, data_dir, name, files_per_trigger) for name in ("tag_snapshot", "cdc_envelopes")]
-    snapshot, changes = capture(
+    snapshot, changes = capture_parts(
         *read, DATABASES, CAPTURED_TABLES, cdc.TABLE_SCHEMAS["shop.tags"], TAG_FIELDS, dedupe, replay_horizon)
     return {"snapshot": snapshot, "log": changes}
 
