@@ -83,6 +83,16 @@ def test_the_upsert_topic_ends_with_the_current_rows(spark, feed, scratch):
     assert {k: v for k, v in last.items() if v is not KeyError} == current
 
 
+def test_tag_counts_over_small_batches_and_a_restart(spark, feed, scratch):
+    first = cdc.cdc_tag_counts_stream(spark, feed, scratch, files_per_trigger=1).collect()
+    again = cdc.cdc_tag_counts_stream(spark, feed, scratch, files_per_trigger=1).collect()
+    want = {}
+    for r in cdc.cdc_current_tags(spark, feed).collect():
+        for tag in {t.strip(" ") for t in (r.tags or "").split(",")} - {""}:
+            want[tag] = want.get(tag, 0) + 1
+    assert {r.tag: r.row_count for r in first} == {r.tag: r.row_count for r in again} == want
+
+
 def test_each_line_is_stamped_with_a_time_of_the_run(spark, data_root):
     began = time.time()
     got = lines.with_arrival_time(spark, f"{data_root}/odd").collect()

@@ -56,6 +56,7 @@ CASES = [
     (cdc.cdc_current_ws, cdc.CDC_CURRENT_WS_SQL),
     (cdc.cdc_current_tags_stream, cdc.CDC_CURRENT_TAGS_STREAM_SQL),
     (cdc.cdc_current_ws_stream, cdc.CDC_CURRENT_WS_STREAM_SQL),
+    (cdc.cdc_tag_counts_stream, cdc.CDC_TAG_COUNTS_STREAM_SQL),
     (cdc.cdc_resumable_capture, cdc.CDC_RESUMABLE_CAPTURE_SQL),
     (cdc.cdc_ws_reconcile, cdc.CDC_WS_RECONCILE_SQL),
     (topics.tags_topic_current, topics.TAGS_TOPIC_CURRENT_SQL),

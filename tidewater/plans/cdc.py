@@ -17,6 +17,7 @@ from tidewater.session import work_dir
 from tidewater.sinks import topics as topic_sink
 from tidewater.sources import tables
 from tidewater.streaming import runner
+from tidewater.streaming.tag_counts import carried_changes
 
 DATABASES = ["shop"]
 CAPTURED_TABLES = ["shop.tags"]
@@ -83,6 +84,10 @@ last AS (
 )
 SELECT id, l.t AS tags FROM last WHERE l.k IN ('+I', '+U')
 """
+CDC_TAG_COUNTS_STREAM_SQL = f"""
+WITH held AS (SELECT id, trim(unnest(string_split(tags, ',')), ' ') AS tag FROM ({CDC_CURRENT_TAGS_SQL}))
+SELECT tag, count(DISTINCT id) AS row_count FROM held WHERE tag <> '' GROUP BY tag
+"""
 CDC_CURRENT_TAGS_STREAM_SQL = f"""
 WITH log AS ({CDC_CHANGELOG_ROWS_SQL}),
 last AS (
@@ -303,6 +308,23 @@ def latest_updates(updates: DataFrame, key: str, fields: list[str]) -> DataFrame
     return updates.groupBy(key).agg(last.alias("__l")).select(key, *[F.col(f"__l.{f}").alias(f) for f in fields])
 
 
+def cdc_tag_counts_stream(
+    spark: SparkSession, data_dir: str, folder: str | None = None, files_per_trigger: int = FILES_PER_TRIGGER
+) -> DataFrame:
+    """How many rows of ``shop.tags`` carry each tag now, kept up to date by a stream of its changes.
+
+    A run with an earlier run's ``folder`` goes on from its counts.
+    """
+    streams = tags_streams(spark, data_dir, "none", files_per_trigger)
+    log = cdc.changelog(streams["snapshot"].unionByName(streams["log"]), TAG_FIELDS)
+    tags = F.transform(F.split("tags", ","), lambda t: F.btrim(t, F.lit(" ")))
+    folder = folder or work_dir(spark, "cdc_tag_counts_stream")
+    changes = carried_changes(log, "id", F.array_distinct(F.filter(tags, lambda t: t != "")))
+    runner.to_files(changes, f"{folder}/changes", f"{folder}/checkpoint")
+    changes = spark.read.schema("value string, change bigint").parquet(f"{folder}/changes")
+    return changes.groupBy(F.col("value").alias("tag")).agg(F.sum("change").alias("row_count")).where("row_count > 0")
+
+
 def cdc_resumable_capture(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``shop.tags`` capture as a checkpointed stream into a file table.
 
