@@ -2,6 +2,7 @@
 
 import collections
 import itertools
+import math
 import os
 import re
 
@@ -193,6 +194,32 @@ def test_language_model_beats_word_frequencies(spark, empty):
     assert context_mixing.score_texts(empty, F.lit(True)).count() == 0
 
 
+def test_language_model_counts_all_training_texts_and_knows_copies(spark, monkeypatch):
+    """Base scores equal counting by hand; texts met twice cost far fewer bits, whichever chunks their copies are in."""
+    texts = [*(t for _, t, _ in ROWS), *(prose(i, 150) for i in range(20, 60)), *(prose(i, 150) for i in range(20, 30))]
+    texts += ["q" * 5, "q" * 500]
+    monkeypatch.setattr(context_mixing, "CHUNK_BYTES", 5000)
+    monkeypatch.setattr(context_mixing, "NEIGHBOURS", 2)
+    monkeypatch.setattr(context_mixing, "TUNED", 2)
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    got = {r["doc_id"]: r for r in context_mixing.score_texts(df, F.col("doc_id") % 5 != 1).collect()}
+    split = [[*(w.translate({c: c + 32 for c in range(65, 91)}) for w in WORD.findall(t or "")), None] for t in texts]
+    known = collections.Counter(w for i, t in enumerate(split) if i % 5 != 1 for w in t)
+    total = sum(known.values())
+    for i, words in enumerate(split):
+        base = sum(math.log10((known[w] + 0.5) / (total + 0.5 * (len(known) + 1))) for w in words)
+        assert (got[i]["n_tokens"], got[i]["n_known"], got[i]["train_tokens"]) == (len(words), sum(w in known for w in words), total)
+        assert math.isclose(got[i]["base_score"], base, rel_tol=1e-9) and got[i]["score"] < 0
+    first = len(ROWS)
+    # A copy that is held out teaches nothing to its twin.
+    twice = [i for i in range(first, first + 10) if (i + 40) % 5 != 1]
+    once = range(first + 10, first + 40)
+    assert max(got[i]["bits_per_byte"] for i in twice) < 0.5 * min(got[i]["bits_per_byte"] for i in once)
+    # A word that no other text has costs by its length.
+    short, long = len(texts) - 2, len(texts) - 1
+    assert got[long]["bits_per_byte"] * 501 > 10 * got[short]["bits_per_byte"] * 6
+
+
 def test_group_names_get_no_weight_of_their_own(spark, empty):
     """Made-up labels in which one group is mostly named in toxic rows."""
     rows = [(f"{'muslim' if i % 10 else 'people'} idiot {prose(i, 8)}", 1) for i in range(200)]
