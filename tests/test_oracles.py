@@ -54,6 +54,7 @@ CASES = [
     (cdc.cdc_current_tags, cdc.CDC_CURRENT_TAGS_SQL),
     (cdc.cdc_tags_history, cdc.CDC_TAGS_HISTORY_SQL),
     (cdc.cdc_current_ws, cdc.CDC_CURRENT_WS_SQL),
+    (cdc.cdc_database_copy, cdc.CDC_DATABASE_COPY_SQL),
     (cdc.cdc_current_tags_stream, cdc.CDC_CURRENT_TAGS_STREAM_SQL),
     (cdc.cdc_current_ws_stream, cdc.CDC_CURRENT_WS_STREAM_SQL),
     (cdc.cdc_tag_counts_stream, cdc.CDC_TAG_COUNTS_STREAM_SQL),
@@ -64,7 +65,7 @@ CASES = [
     (words.tokenize_lines, words.TOKENIZE_LINES_SQL),
 ]
 
-JSON_COLUMNS = {cdc.cdc_envelope_decode: [3, 4]}
+JSON_COLUMNS = {cdc.cdc_envelope_decode: [3, 4], cdc.cdc_database_copy: [2]}
 
 
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd"])

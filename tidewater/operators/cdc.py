@@ -139,6 +139,14 @@ def snapshot_changes(snapshot: DataFrame, fields: list[str]) -> DataFrame:
     )
 
 
+def snapshot_images(snapshot: DataFrame, table: str) -> DataFrame:
+    """The same with whole rows as JSON images, whatever their columns, for changes of many tables."""
+    return snapshot.select(
+        F.lit(table).alias("table_name"), F.lit("r").alias("op"), F.lit(None).cast("string").alias("file"),
+        F.lit(None).cast("bigint").alias("pos"), F.lit(None).cast("int").alias("row"), F.lit(None).cast("string").alias("before"),
+        F.to_json(F.struct(*snapshot.columns), {"ignoreNullFields": "false"}).alias("after"))
+
+
 def change_order(is_snapshot: Column | None = None) -> Column:
     """Sort key of a change: snapshot rows first, then ``(file, pos, row)``."""
     snap = is_snapshot if is_snapshot is not None else F.col("file").isNull()
@@ -254,6 +262,26 @@ def history(
     return before.unionByName(after).unionByName(untouched)
 
 
+def current_rows(changes: DataFrame, keys: dict[str, str], default_key: str = "id") -> DataFrame:
+    """The rows that any number of tables hold after their changes: table_name, row_key, row_json.
+
+    ``changes`` have ``table_name``, ``op``, ``file``, ``pos``, ``row`` and the images as JSON, so tables and columns
+    need no declaration; those without a position are rows of a snapshot and come first.  ``keys`` names the key column
+    of tables whose key isn't ``default_key``.  A change concerns the keys of both its images, and the last one that
+    concerns a key decides: its after image is the row if it has that key, otherwise the row is gone.  A null key names
+    no row.  Changes that arrive again change nothing.
+    """
+    named = F.create_map(*[F.lit(x) for pair in keys.items() for x in pair])[F.col("table_name")] if keys else F.lit(None)
+    keyed = changes.where("table_name is not null").withColumn("__k", F.concat(F.lit("$['"), F.coalesce(named, F.lit(default_key)), F.lit("']")))
+    keyed = keyed.withColumn("__old", F.expr("get_json_object(before, __k)")).withColumn("__new", F.expr("get_json_object(after, __k)"))
+    events = keyed.select(
+        "table_name", "after", "__new", F.explode(F.array_distinct(F.array_compact(F.array("__old", "__new")))).alias("row_key"),
+        F.struct(change_order().alias("at"), (F.col("op") != "r").alias("later")).alias("__at"))
+    row = F.struct(F.when(F.col("__new") == F.col("row_key"), F.col("after")).alias("json"))
+    last = events.groupBy("table_name", "row_key").agg(F.max_by(row, "__at").alias("__l"))
+    return last.where("__l.json is not null").select("table_name", "row_key", F.col("__l.json").alias("row_json"))
+
+
 def differences(source: DataFrame, replica: DataFrame, key: str, fields: list[str]) -> DataFrame:
     """Keys whose rows differ, with a ``finding`` and both sides' values.
 

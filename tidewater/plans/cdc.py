@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tidewater.operators import cdc
 from tidewater.session import work_dir
+from tidewater.sinks import captured as captured_sink
 from tidewater.sinks import topics as topic_sink
 from tidewater.sources import tables
 from tidewater.streaming import runner
@@ -21,6 +22,8 @@ from tidewater.streaming.tag_counts import carried_changes
 
 DATABASES = ["shop"]
 CAPTURED_TABLES = ["shop.tags"]
+#: Key columns of tables whose key isn't ``id``.
+KEY_COLUMNS = {"audit_log": "log_id"}
 TAG_FIELDS = ["id", "tags"]
 WS_FIELDS = ["id", "ts", "vc"]
 RELAY_TOPIC = "shop-tags-changes"
@@ -146,6 +149,23 @@ SELECT coalesce(s.id, r.id) AS id,
 FROM source s FULL JOIN ws_rows r ON s.id = r.id
 WHERE s.id IS NULL OR r.id IS NULL OR s.ts IS DISTINCT FROM r.ts OR s.vc IS DISTINCT FROM r.vc
 """
+CDC_DATABASE_COPY_SQL = f"""
+WITH ch AS (
+  SELECT table_name AS t, op, (1, file, pos, "row", CAST(op <> 'r' AS INTEGER)) AS o, after,
+         json_extract_string(before, CASE table_name WHEN 'audit_log' THEN '$.log_id' ELSE '$.id' END) AS old,
+         json_extract_string(after, CASE table_name WHEN 'audit_log' THEN '$.log_id' ELSE '$.id' END) AS new
+  FROM ({_DECODED_SQL}) WHERE db = 'shop'
+  UNION ALL
+  SELECT 'tags', 'r', (0, '', 0, 0, 0), json_object('id', id, 'tags', tags), NULL, CAST(id AS VARCHAR) FROM tag_snapshot
+), ev AS (
+  SELECT t, new AS k, o, after AS r FROM ch WHERE new IS NOT NULL
+  UNION ALL
+  SELECT t, old, o, NULL FROM ch WHERE old IS NOT NULL AND old IS DISTINCT FROM new
+), last AS (
+  SELECT t, k, arg_max({{'r': r}}, o) AS l FROM ev GROUP BY t, k
+)
+SELECT t AS table_name, k AS row_key, CAST(l.r AS VARCHAR) AS row_json FROM last WHERE l.r IS NOT NULL
+"""
 CDC_CURRENT_WS_STREAM_SQL = f"""
 WITH ch AS (
   SELECT op, file, pos, "row",
@@ -262,6 +282,18 @@ def cdc_current_ws(spark: SparkSession, data_dir: str) -> DataFrame:
     return cdc.current_table(log, "id", WS_FIELDS)
 
 
+def cdc_database_copy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A copy of every table of the captured database, each written as a table of its own; all their rows as JSON."""
+    changes = cdc.decode(_envelopes(spark, data_dir), dedupe="none", wanted=F.col("db").isin(*DATABASES))
+    snapshot = cdc.snapshot_images(tables.read_table(spark, data_dir, "tag_snapshot"), "tags")
+    rows = cdc.current_rows(changes.select(*snapshot.columns).unionByName(snapshot), KEY_COLUMNS)
+    root = work_dir(spark, "database_copy")
+    rows.write.partitionBy("table_name").parquet(f"{root}/rows")
+    rows = spark.read.schema(rows.schema).parquet(f"{root}/rows").select(*rows.columns)
+    captured_sink.write_tables(rows, f"{root}/tables")
+    return rows
+
+
 def cdc_ws_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows in which the replica ``ws_rows`` differs from ``shop.ws`` as its change feed gives it."""
     replica = tables.read_table(spark, data_dir, "ws_rows")
