@@ -199,7 +199,6 @@ def test_language_model_counts_all_training_texts_and_knows_copies(spark, monkey
     texts = [*(t for _, t, _ in ROWS), *(prose(i, 150) for i in range(20, 60)), *(prose(i, 150) for i in range(20, 30))]
     texts += ["q" * 5, "q" * 500]
     monkeypatch.setattr(context_mixing, "CHUNK_BYTES", 5000)
-    monkeypatch.setattr(context_mixing, "NEIGHBOURS", 2)
     monkeypatch.setattr(context_mixing, "TUNED", 2)
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
     got = {r["doc_id"]: r for r in context_mixing.score_texts(df, F.col("doc_id") % 5 != 1).collect()}
