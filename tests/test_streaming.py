@@ -208,6 +208,24 @@ def test_running_stream_equals_batch_across_micro_batches(spark, sf01, scratch):
         assert by_seq[r.seq].vc_min == r.vc_min
 
 
+def test_running_sum_stream_splits_a_hot_key_and_goes_on(spark, scratch):
+    from tidewater.plans import windows
+
+    rows = [(i, None if i % 11 == 0 else "hot" if i % 3 else "rare", None if i < 5 else 100 + i, None if i % 7 == 0 or i < 9 else i) for i in range(300)]
+    table = f"{scratch}/data/sensor_readings.parquet"
+    for lo, hi in ((0, 4), (4, 150), (150, 300)):
+        df = spark.createDataFrame(rows[lo:hi], "seq bigint, id string, ts bigint, vc int").withColumn("arrived_at", F.lit(None).cast("timestamp"))
+        df.coalesce(1).write.mode("append").parquet(table)
+        got = windows.sensor_running_sum_stream(spark, f"{scratch}/data", 1, f"{scratch}/job", rows_per_chunk=10)
+    first, total, want = {}, {}, []
+    for seq, key, ts, vc in rows:
+        first.setdefault(key, ts)
+        if vc is not None:
+            total[key] = total.get(key, 0) + vc
+        want.append((seq, key, first[key], total.get(key)))
+    assert sorted(tuple(r) for r in got.collect()) == want
+
+
 def test_count_window_streams_equal_batch_across_micro_batches(spark, sf01, scratch):
     from tidewater.plans import windows
 

@@ -518,21 +518,29 @@ def sensor_clock_windows_stream(spark: SparkSession, data_dir: str, folder: str
     return run_windows(spark, stream, 10, folder or work_dir(spark, "sensor_clock_windows_stream"))
 
 
-def sensor_running_sum_stream(spark: SparkSession, data_dir: str, files_per_trigger: int | None = None) -> DataFrame:
-    """The running vc sum per sensor computed by a stateful stream, one row per reading.
+def sensor_running_sum_stream(
+    spark: SparkSession, data_dir: str, files_per_trigger: int | None = None, folder: str | None = None,
+    rows_per_chunk: int = run.DEFAULT_ROWS_PER_CHUNK,
+) -> DataFrame:
+    """The running vc sum per sensor computed by a stream, one row per reading.
 
     Same result as :func:`sensor_running_sum` when ``seq`` rises per sensor from one
-    micro-batch to the next (readings delivered in arrival order).
+    micro-batch to the next (readings delivered in arrival order).  Between micro-batches
+    each sensor is carried on as one reading: its first ts, the sum so far and its last seq.
     """
     from tidewater.session import work_dir
-    from tidewater.streaming import runner
-    from tidewater.streaming.running import running_readings
+    from tidewater.streaming.carried import run_carried
+
+    def compute(rows: DataFrame) -> DataFrame:
+        sums = run.running(rows, KEY, "seq", [run.key_first("first_ts", "ts"), run.run_sum("vc_sum", "vc")], rows_per_chunk=rows_per_chunk)
+        return sums.where("not carried").select("seq", "id", F.col("first_ts").alias("ts"), "vc_sum")
+
+    def carry(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("id").agg(F.min_by("ts", "seq").alias("ts"), F.sum("vc").alias("vc"), F.max("seq").alias("seq"))
 
     stream = tables.stream_table(spark, data_dir, "sensor_readings", files_per_trigger)
-    out = running_readings(stream).select("seq", "id", "ts", "vc_sum")
-    base = work_dir(spark, "sensor_running_sum_stream")
-    runner.to_files(out, f"{base}/out", f"{base}/checkpoint")
-    return spark.read.schema("seq bigint, id string, ts bigint, vc_sum bigint").parquet(f"{base}/out")
+    readings = stream.select("seq", "id", "ts", F.col("vc").cast("bigint").alias("vc"))
+    return run_carried(readings, compute, carry, "carried", folder or work_dir(spark, "sensor_running_sum_stream"))
 
 
 def _count_windows_stream(spark: SparkSession, data_dir: str, name: str, size: int, slide: int | None,
