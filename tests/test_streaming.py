@@ -226,6 +226,24 @@ def test_running_sum_stream_splits_a_hot_key_and_goes_on(spark, scratch):
     assert sorted(tuple(r) for r in got.collect()) == want
 
 
+def test_thinned_stream_goes_on_from_the_last_reading_kept(spark, scratch):
+    from tidewater.plans import windows
+
+    rows = [(i, "a" if i % 3 else None, i, None if i % 7 == 0 else i * 37 % 61) for i in range(90)]
+    table = f"{scratch}/data/sensor_readings.parquet"
+    for lo, hi in ((0, 1), (1, 50), (50, 90)):
+        df = spark.createDataFrame(rows[lo:hi], "seq bigint, id string, ts bigint, vc int").withColumn("arrived_at", F.lit(None).cast("timestamp"))
+        df.coalesce(1).write.mode("append").parquet(table)
+        got = windows.sensor_readings_thinned_stream(spark, f"{scratch}/data", 1, f"{scratch}/job")
+    kept, want = {}, []
+    for seq, key, _, vc in rows:
+        if vc is not None and (key not in kept or abs(vc - kept[key]) >= 20):
+            kept[key] = vc
+            want.append(seq)
+    assert sorted(r.seq for r in got.collect()) == want
+    assert got.columns == windows.sensor_readings_thinned(spark, f"{scratch}/data").columns
+
+
 def test_count_window_streams_equal_batch_across_micro_batches(spark, sf01, scratch):
     from tidewater.plans import windows
 

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from tidewater.functions.batches import runs
 from tidewater.operators import running
@@ -41,7 +41,8 @@ _CHUNK, _START, _END = "__fc", "__fs", "__fe"
 
 def _fold_sorted(df: DataFrame, keys: list[str], order: str, step: Step, columns: list[str], emits: str) -> DataFrame:
     """Fold each key and chunk from its ``__fs`` state; adds ``emits`` and a row per chunk with its last state."""
-    own = df.schema.fields
+    # A chunk's last row fills only a few columns.
+    own = [StructField(f.name, f.dataType) for f in df.schema.fields]
     schema = StructType(own + StructType.fromDDL(emits).fields).add(_END, "binary")
     arrow = to_arrow_schema(schema)
     place = [*keys, _CHUNK]

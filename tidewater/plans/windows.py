@@ -543,6 +543,27 @@ def sensor_running_sum_stream(
     return run_carried(readings, compute, carry, "carried", folder or work_dir(spark, "sensor_running_sum_stream"))
 
 
+def sensor_readings_thinned_stream(
+    spark: SparkSession, data_dir: str, files_per_trigger: int | None = None, folder: str | None = None
+) -> DataFrame:
+    """The readings of a stream that are 20 or more away from the last one kept, per sensor.
+
+    Same result as :func:`sensor_readings_thinned` when ``seq`` rises per sensor from one micro-batch to the next.
+    Between micro-batches each sensor is carried on as its last reading kept.
+    """
+    from tidewater.session import work_dir
+    from tidewater.streaming.carried import run_carried
+
+    def compute(rows: DataFrame) -> DataFrame:
+        return thinned(rows, 20).where("not carried").drop("carried")
+
+    def carry(rows: DataFrame) -> DataFrame:
+        return thinned(rows, 20).groupBy("id").agg(F.max_by(F.struct("*"), "seq").alias("kept")).select("kept.*")
+
+    stream = tables.stream_table(spark, data_dir, "sensor_readings", files_per_trigger)
+    return run_carried(stream, compute, carry, "carried", folder or work_dir(spark, "sensor_readings_thinned_stream"))
+
+
 def _count_windows_stream(spark: SparkSession, data_dir: str, name: str, size: int, slide: int | None,
                           files_per_trigger: int | None) -> DataFrame:
     from tidewater.session import work_dir
