@@ -88,6 +88,34 @@ def test_links_between_parts_that_were_largest_in_turn_are_kept():
         assert len(set(label)) == 1
 
 
+def test_regions_hold_all_sets_with_a_first_shingle_in_common_and_take_little_room(spark):
+    """Made-up texts, some of which differ in a few words; half of what a row for each shingle and set would take."""
+    texts = [prose(i % 200, 300) + f" end {i}" * (i // 200 * 5) for i in range(400)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").coalesce(2)
+    firsts = similarity_join.first_shingles(df, np.zeros(similarity_join.CELLS, np.uint8), 3).cache()
+    sets = list(similarity_join.shingle_sets(pa.array(texts)))
+    owners = collections.defaultdict(set)
+    for own in sets:
+        for shingle in sorted(own.tolist(), key=lambda x: x >> 8)[: len(own) - (4 * len(own) + 4) // 5 + 1]:
+            owners[shingle].add(similarity_join._signature(own))
+    want = {(min(sigs), sig) for sigs in owners.values() for sig in sigs if sig != min(sigs)}
+    assert len(want) > 100 and {tuple(r) for r in similarity_join.regions(firsts).collect()} == want
+    rows = firsts.collect()
+    size = sum(r["size"] for r in rows)
+    assert size == sum(map(len, owners.values()))
+    assert sum(len(r["shingles"]) + len(r["owners"]) + len(r["sigs"]) for r in rows) < 8 * size
+
+
+def test_counts_above_a_byte_lose_no_link():
+    """Made-up sets with very many members in one part, described by 16 and by 32 counts."""
+    many = np.arange(900, dtype=np.uint64) << np.uint64(30)
+    sets = [many, np.append(many, np.uint64(1 << 20)), np.arange(900, dtype=np.uint64) << np.uint64(20)]
+    label = similarity_join.near_by_counts(np.array([len(s) for s in sets]), [similarity_join._counts(s).tobytes() for s in sets])
+    assert label[0] == label[1] != label[2]
+    twice = [np.array([255] + [0] * 15, np.uint8), np.array([200] + [0] * 15 + [200] + [0] * 15, np.uint8)]
+    assert len(set(similarity_join.near_by_counts(np.array([400, 400]), [h.tobytes() for h in twice]))) == 1
+
+
 def test_near_copies_leave_one_row_of_each_group(docs):
     kept = sorted(r["doc_id"] for r in similarity_join.one_of_each(docs).collect())
     assert kept == [1, 4, 5, 6, 7, 9, 10, 11, 12, 13, 13, 14]
