@@ -227,7 +227,6 @@ def test_language_model_counts_all_training_texts_and_knows_copies(spark, monkey
     texts = [*(t for _, t, _ in ROWS), *(prose(i, 150) for i in range(20, 60)), *(prose(i, 150) for i in range(20, 30))]
     texts += ["q" * 5, "q" * 500]
     monkeypatch.setattr(context_mixing, "CHUNK_BYTES", 5000)
-    monkeypatch.setattr(context_mixing, "TUNED", 2)
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
     got = {r["doc_id"]: r for r in context_mixing.score_texts(df, F.col("doc_id") % 5 != 1).collect()}
     split = [[*(w.translate({c: c + 32 for c in range(65, 91)}) for w in WORD.findall(t or "")), None] for t in texts]
@@ -247,6 +246,19 @@ def test_language_model_counts_all_training_texts_and_knows_copies(spark, monkey
     assert got[long]["bits_per_byte"] * 501 > 10 * got[short]["bits_per_byte"] * 6
 
 
+def test_language_model_learns_weights_from_every_training_token(spark, monkeypatch):
+    """Whichever of many small chunks a text is in, its tokens come into the last map once."""
+    monkeypatch.setattr(context_mixing, "CHUNK_BYTES", 5000)
+    seen = []
+    trained = context_mixing.trained
+    monkeypatch.setattr(context_mixing, "trained", lambda *args: seen.append(trained(*args)) or seen[-1])
+    texts = [None, *(prose(i % 50, 150) for i in range(80))]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    context_mixing.score_texts(df, F.col("doc_id") % 5 != 1).count()
+    tokens = sum(len(words(t)) + 1 for i, t in enumerate(texts) if i % 5 != 1)
+    assert seen[0].total == tokens and (seen[0].true.sum(axis=1) == tokens).all()
+
+
 def test_group_names_get_no_weight_of_their_own(spark, empty):
     """Made-up labels in which one group is mostly named in toxic rows."""
     rows = [(f"{'muslim' if i % 10 else 'people'} idiot {prose(i, 8)}", 1) for i in range(200)]
