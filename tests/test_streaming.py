@@ -9,6 +9,7 @@ from tidewater.operators import cdc, ingest, words
 from tidewater.plans import cdc as cdc_plans
 from tidewater.plans import words as word_jobs
 from tidewater.sources import landing
+from tidewater.streaming import count_windows
 from tidewater.streaming import ingest as ingest_job
 
 
@@ -345,3 +346,22 @@ def test_continuous_capture_stops_and_resumes(spark, sf01, scratch):
         query.stop()
     got = Counter(tuple(r) for r in cdc_plans.read_capture(spark, out).collect())
     assert got == Counter(tuple(r) for r in cdc_plans.cdc_snapshot_and_changes(spark, sf01).collect())
+
+
+def test_count_window_stream_splits_a_hot_sensor_and_goes_on_where_it_stopped(spark, scratch):
+    """Made-up readings, mostly of one sensor, some without one; later files hold earlier numbers too."""
+    ids = ["hot", "hot", "hot", None, "few"]
+    batches = [[(1000 * b + i, ids[i * i % 5], None if i % 7 == 0 else i) for i in range(n)] for b, n in ((3, 41), (1, 3), (2, 57))]
+    schema = "seq bigint, id string, vc int"
+    want, seen = set(), {}
+    for n, batch in enumerate(batches):
+        spark.createDataFrame(batch, schema).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+        got = count_windows.count_windows_stream(spark.readStream.schema(schema).parquet(f"{scratch}/in"), 5, 2, f"{scratch}/run", 10)
+        for seq, key, vc in batch:
+            rows = seen.setdefault(key, [])
+            rows.append((seq, vc))
+            if len(rows) % 2 == 0:
+                known = [v for _, v in rows[-5:] if v is not None]
+                want.add((key, len(rows), len(rows[-5:]), sum(known) if known else None, rows[-5:][0][0], seq))
+        rows = [tuple(r) for r in got.collect()]
+        assert len(rows) == len(want) and set(rows) == want

@@ -204,7 +204,11 @@ def sliding_count_windows(
     is an ordinary grouped aggregate.  Returns the keys, ``rn`` (the firing row's
     number), ``last_seq`` (its ``order`` value), ``row_count`` and the aggregates.
     """
-    numbered = run.row_numbers(df, keys, order, "__rn", rows_per_chunk=rows_per_chunk)
+    return numbered_count_windows(run.row_numbers(df, keys, order, "__rn", rows_per_chunk=rows_per_chunk), keys, order, size, slide, aggs)
+
+
+def numbered_count_windows(numbered: DataFrame, keys: list[str], order: str, size: int, slide: int, aggs: list[Column]) -> DataFrame:
+    """The same windows for rows that have their number per key in ``__rn``."""
     rn = F.col("__rn")
     first_fire = F.ceil(rn / slide) * slide
     fires = F.sequence(first_fire.cast("bigint"), (rn + (size - 1)).cast("bigint"), F.lit(slide).cast("bigint"))

@@ -567,17 +567,14 @@ def sensor_readings_thinned_stream(
 def _count_windows_stream(spark: SparkSession, data_dir: str, name: str, size: int, slide: int | None,
                           files_per_trigger: int | None) -> DataFrame:
     from tidewater.session import work_dir
-    from tidewater.streaming import runner
-    from tidewater.streaming.count_windows import OUTPUT, count_windows_stream
+    from tidewater.streaming.count_windows import count_windows_stream
 
     stream = tables.stream_table(spark, data_dir, "sensor_readings", files_per_trigger)
-    base = work_dir(spark, name)
-    runner.to_files(count_windows_stream(stream, size, slide), f"{base}/out", f"{base}/checkpoint")
-    return spark.read.schema(OUTPUT).parquet(f"{base}/out")
+    return count_windows_stream(stream, size, slide, work_dir(spark, name))
 
 
 def sensor_count_window_stream(spark: SparkSession, data_dir: str, files_per_trigger: int | None = None) -> DataFrame:
-    """Consecutive 5-reading windows per sensor kept by a stateful stream; equals :func:`count_window`."""
+    """Consecutive 5-reading windows per sensor kept by a stream; equals :func:`count_window`."""
     out = _count_windows_stream(spark, data_dir, "sensor_count_window_stream", 5, None, files_per_trigger)
     return out.select("id", (F.col("rn") / 5 - 1).cast("bigint").alias("window_no"), "first_seq", "last_seq", "vc_sum")
 
@@ -585,7 +582,7 @@ def sensor_count_window_stream(spark: SparkSession, data_dir: str, files_per_tri
 def sensor_sliding_count_window_stream(
     spark: SparkSession, data_dir: str, files_per_trigger: int | None = None
 ) -> DataFrame:
-    """The last 5 readings fired every 2nd reading, by a stateful stream; equals the batch job."""
+    """The last 5 readings fired every 2nd reading, by a stream; equals the batch job."""
     out = _count_windows_stream(spark, data_dir, "sensor_sliding_count_window_stream", 5, 2, files_per_trigger)
     return out.select("id", "rn", "row_count", "vc_sum", "last_seq")
 

@@ -1,82 +1,49 @@
 """Count windows over a stream: the last ``size`` readings of a key, fired every ``slide``.
 
-A tumbling count window is the case ``slide == size``.  A stateful processor per key
-keeps the number of readings seen and the last ``size - 1`` of them; in each
-micro-batch it numbers the key's new readings by ``seq`` and emits every window that
-fires, with vectorized prefix sums over the kept and new readings.  Readings that do
-not complete a window stay in state until later micro-batches fill it, so an
-unfinished tail is never emitted.
+A tumbling count window is the case ``slide == size``.  Each micro-batch numbers its readings per key by ``seq``,
+going on from those before it, and emits every window that fires.  What is carried on are the last ``size - 1``
+readings of each key with their numbers.  A hot key's readings are split over many tasks, and none holds them all.
+Readings that do not complete a window wait until later micro-batches fill it, so an unfinished tail is never emitted.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from tidewater.session import ship_package
-
-OUTPUT = "id string, rn bigint, row_count bigint, vc_sum bigint, first_seq bigint, last_seq bigint"
-STATE = "seen bigint, seqs array<bigint>, vcs array<bigint>"
-
-
-def _processor(size: int, slide: int):
-    keep = size - 1
-
-    def advance(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        parts = [p for p in batches if len(p)]
-        if not parts:
-            return
-        rows = pd.concat(parts).sort_values("seq", kind="stable")
-        seen, old_seqs, old_vcs = state.get if state.exists else (0, [], [])
-        seqs = np.concatenate([np.asarray(old_seqs, dtype="int64"), rows["seq"].to_numpy(dtype="int64")])
-        old_vc = np.array([np.nan if v is None else float(v) for v in old_vcs], dtype="float64")
-        new_vc = rows["vc"].astype("Float64").to_numpy(dtype="float64", na_value=np.nan)
-        vcs = np.concatenate([old_vc, new_vc])
-        first_rn = seen - len(old_seqs) + 1
-        rns = np.arange(first_rn, first_rn + len(seqs), dtype="int64")
-        has = ~np.isnan(vcs)
-        csum = np.concatenate([[0], np.cumsum(np.where(has, vcs, 0).astype("int64"))])
-        ccnt = np.concatenate([[0], np.cumsum(has)])
-        fire = (rns > seen) & (rns % slide == 0)
-        end = np.nonzero(fire)[0]
-        start = np.maximum(end - size + 1, np.maximum(0, (end - (rns[end] - 1))))
-        total = csum[end + 1] - csum[start]
-        known = (ccnt[end + 1] - ccnt[start]) > 0
-        out = pd.DataFrame(
-            {
-                "id": key[0],
-                "rn": rns[end],
-                "row_count": (end - start + 1).astype("int64"),
-                "vc_sum": pd.array(np.where(known, total, 0).astype("int64"), dtype="Int64"),
-                "first_seq": seqs[start],
-                "last_seq": seqs[end],
-            }
-        )
-        out.loc[~known, "vc_sum"] = pd.NA
-        tail = slice(max(0, len(seqs) - keep), len(seqs)) if keep else slice(0, 0)
-        state.update(
-            (
-                int(rns[-1]),
-                seqs[tail].tolist(),
-                [None if np.isnan(v) else int(v) for v in vcs[tail]],
-            )
-        )
-        yield out
-
-    return advance
-
-
-def count_windows_stream(readings: DataFrame, size: int, slide: int | None = None, key: str = "id") -> DataFrame:
-    """Fired count windows of a streaming readings frame (``slide`` None: tumbling)."""
-    ship_package(readings.sparkSession)
-    return readings.select(key, "seq", "vc").groupBy(key).applyInPandasWithState(
-        _processor(size, slide or size),
-        outputStructType=OUTPUT,
-        stateStructType=STATE,
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from tidewater.operators import running as run
+from tidewater.operators import windows as win
+from tidewater.streaming.carried import run_carried
+
+
+def count_windows_stream(
+    readings: DataFrame, size: int, slide: int | None, folder: str, rows_per_chunk: int = run.DEFAULT_ROWS_PER_CHUNK
+) -> DataFrame:
+    """Fired count windows of a streaming readings frame so far (``slide`` None: tumbling).
+
+    Columns: ``id``, ``rn`` (the firing reading's number), ``row_count``, ``vc_sum``, ``first_seq`` and ``last_seq``.
+    """
+    keep = max(1, size - 1)
+
+    def compute(rows: DataFrame) -> DataFrame:
+        new = rows.where("NOT carried")
+        # One row before a key's new readings stands for all earlier ones.
+        earlier = rows.groupBy("id").agg(F.min(F.when(~F.col("carried"), F.col("seq") - 1)).alias("seq"), F.max("__rn").alias("n"))
+        earlier = earlier.where("seq IS NOT NULL AND n IS NOT NULL").selectExpr("seq", "id", "CAST(NULL AS INT) AS vc", "n", "true AS carried")
+        counted = new.selectExpr("seq", "id", "vc", "1L AS n", "carried").unionByName(earlier)
+        counted = run.running(counted, ["id"], "seq", [run.run_sum("__rn", "n")], rows_per_chunk=rows_per_chunk).where("NOT carried")
+        numbered = counted.select("seq", "id", "vc", F.col("__rn").cast("bigint").alias("__rn"), "carried")
+        numbered = numbered.unionByName(rows.where("carried").select(*numbered.columns))
+        fired = win.numbered_count_windows(numbered, ["id"], "seq", size, slide or size, [
+            win.sum_long("vc").alias("vc_sum"), F.min_by("seq", "__rn").alias("first_seq"), F.max_by("carried", "__rn").alias("before")])
+        return fired.where("NOT before").select("id", "rn", "row_count", "vc_sum", "first_seq", "last_seq")
+
+    def carry(rows: DataFrame) -> DataFrame:
+        latest = Window.partitionBy("id").orderBy("carried", F.desc("__rn"), F.desc("seq"))
+        last = rows.withColumn("nth", F.row_number().over(latest)).where(F.col("nth") <= keep)
+        seen = rows.groupBy("id").agg((F.count_if(~F.col("carried")) + F.coalesce(F.max("__rn"), F.lit(0))).alias("seen"))
+        last = last.join(seen.withColumnRenamed("id", "_id"), F.col("id").eqNullSafe(F.col("_id")))
+        return last.withColumn("__rn", F.col("seen") - F.col("nth") + 1)
+
+    stream = readings.selectExpr("seq", "id", "vc", "CAST(NULL AS BIGINT) AS __rn")
+    return run_carried(stream, compute, carry, "carried", folder)
