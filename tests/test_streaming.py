@@ -9,7 +9,7 @@ from tidewater.operators import cdc, ingest, words
 from tidewater.plans import cdc as cdc_plans
 from tidewater.plans import words as word_jobs
 from tidewater.sources import landing
-from tidewater.streaming import count_windows
+from tidewater.streaming import count_windows, runner
 from tidewater.streaming import ingest as ingest_job
 
 
@@ -365,3 +365,17 @@ def test_count_window_stream_splits_a_hot_sensor_and_goes_on_where_it_stopped(sp
                 want.add((key, len(rows), len(rows[-5:]), sum(known) if known else None, rows[-5:][0][0], seq))
         rows = [tuple(r) for r in got.collect()]
         assert len(rows) == len(want) and set(rows) == want
+
+
+def test_files_of_a_micro_batch_are_looked_up_by_few_tasks(spark, scratch):
+    """Made-up files of one line each."""
+    for i in range(40):
+        land(f"{scratch}/in", "d1", f"gw/{i}.csv", [f"s1,{i},1"], 1_000_000 + i)
+    seen = []
+
+    def each(rows, n):
+        seen.append((rows.count(), spark.conf.get(runner.LISTING_TASKS)))
+
+    before = spark.conf.get(runner.LISTING_TASKS, None)
+    landing.each_landed(spark, f"{scratch}/in", each, f"{scratch}/checkpoint", 40)
+    assert seen == [(40, "32")] and spark.conf.get(runner.LISTING_TASKS, None) == before
