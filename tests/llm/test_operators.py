@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidewater.llm import (
-    chat_format, context_mixing, decontamination, mixing, quality_rules, secrets, similarity_join, token_files, toxicity,
+    chat_format, context_mixing, decontamination, mixing, quality_rules, secrets, similarity_join, tables, token_files, toxicity,
     url_rules,
 )
 
@@ -121,6 +121,26 @@ def test_near_copies_leave_one_row_of_each_group(docs):
     assert kept == [1, 4, 5, 6, 7, 9, 10, 11, 12, 13, 13, 14]
 
 
+def test_rows_are_told_apart_by_id_without_a_shuffle_of_texts(spark, monkeypatch):
+    monkeypatch.setattr(tables, "BROADCAST_ROWS", 10)
+    ids = [None, -65, -64, -1, 0, 63, 64, 2**63 - 1, -(2**63), *range(100, 500)]
+    df = spark.createDataFrame([(i, f"text {i}", "place", 1) for i in [*ids, 0]], "doc_id bigint, text string, place string, bits int")
+    listed = {-65, -1, 63, 2**63 - 1, *range(101, 500, 2)}
+    some = spark.createDataFrame([(i,) for i in [None, *listed, *listed]], "doc_id bigint")
+    for how, want in (("left_semi", [i for i in ids if i in listed]), ("left_anti", [0, *(i for i in ids if i not in listed)])):
+        got = tables.by_id(df, some, how)
+        assert got.columns == df.columns and sorted(map(str, want)) == sorted(str(r["doc_id"]) for r in got.collect())
+        assert "BroadcastHashJoin" in (plan := got._jdf.queryExecution().executedPlan().toString()) and "hashpartitioning" not in plan
+
+
+def test_near_copies_in_more_groups_than_are_broadcast(docs, monkeypatch):
+    want = sorted(map(tuple, similarity_join.similar_documents(docs).collect()))
+    for module in (tables, similarity_join):
+        monkeypatch.setattr(module, "BROADCAST_ROWS", 0)
+    assert sorted(map(tuple, similarity_join.similar_documents(docs).collect())) == want
+    assert similarity_join.one_of_each(docs).count() == 12
+
+
 def test_token_files_equal_direct_encoding(docs, empty):
     from tokenizers import Tokenizer
 

@@ -24,9 +24,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.tables import documents, prepare, table
+from tidewater.llm.tables import by_id, documents, prepare, table
 from tidewater.llm.words import Lookup, distinct, hash_spans, mix, pieces, text_bytes, word_spans
-from tidewater.session import work_dir
 
 #: Distances between the two words of a seed.
 APART = (1, 2)
@@ -35,8 +34,6 @@ QUOTE = 30
 BLOCK = 5_000
 LEAST_WORDS = 3
 _FIRST = np.uint64(0x9E3779B97F4A7C15)
-#: Document ids that may be broadcast: 8 MB.
-BROADCAST_ROWS = 1_000_000
 MATCH, MISMATCH, GAP = 2, -1, -1
 MATCHES = "doc_id bigint, item_id bigint, score double, first_word bigint, last_word bigint"
 
@@ -198,8 +195,4 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_documents(docs: DataFrame, items: DataFrame, least: float = 0.5) -> DataFrame:
     """The rows of ``docs`` that hold no copy of an item; rows without a doc_id stay."""
-    path = work_dir(docs.sparkSession, "benchmark_copies")
-    find_copies(docs, items, least).select("doc_id").distinct().write.parquet(path)
-    found = docs.sparkSession.read.parquet(path)
-    near = F.broadcast(found) if found.count() <= BROADCAST_ROWS else found
-    return docs.join(near, "doc_id", "left_anti").select(*docs.columns)
+    return by_id(docs, find_copies(docs, items, least), "left_anti")
