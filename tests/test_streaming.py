@@ -379,3 +379,19 @@ def test_files_of_a_micro_batch_are_looked_up_by_few_tasks(spark, scratch):
     before = spark.conf.get(runner.LISTING_TASKS, None)
     landing.each_landed(spark, f"{scratch}/in", each, f"{scratch}/checkpoint", 40)
     assert seen == [(40, "32")] and spark.conf.get(runner.LISTING_TASKS, None) == before
+
+
+def test_looking_up_the_files_of_a_micro_batch_takes_no_tasks(spark, scratch):
+    """Made-up files of one line each."""
+    for i in range(40):
+        land(f"{scratch}/in", "d1", f"gw/{i}.csv", [f"s1,{i},1"], 1_000_000 + i)
+    groups = []
+
+    def each(rows, n):
+        assert rows.count() == 40
+        groups.append(spark.sparkContext.getLocalProperty("spark.jobGroup.id"))
+
+    landing.each_landed(spark, f"{scratch}/in", each, f"{scratch}/checkpoint", 40)
+    status = spark.sparkContext.statusTracker()
+    stages = [status.getStageInfo(s) for j in status.getJobIdsForGroup(groups[0]) for s in status.getJobInfo(j).stageIds]
+    assert stages and max(s.numTasks for s in stages if s) < 32
