@@ -1,5 +1,6 @@
 """Order of delivered messages, one file per micro-batch, and the time stamped on lines."""
 
+import datetime
 import glob
 import json
 import os
@@ -10,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tidewater.plans import cdc, lines
+from tidewater.sources import tables
 
 
 def in_files(source, folder, parts, order):
@@ -93,6 +95,35 @@ def test_tag_counts_over_small_batches_and_a_restart(spark, feed, scratch):
     assert {r.tag: r.row_count for r in first} == {r.tag: r.row_count for r in again} == want
 
 
+def test_tag_counts_of_odd_changes(spark, scratch):
+    """The first of two rows with one id or one place in the log holds; a null id is a row; the counts need no Python in tasks."""
+    def arrive(name, *rows):
+        spark.createDataFrame(rows, tables.SCHEMAS[name]).coalesce(1).write.mode("append").parquet(f"{scratch}/{name}.parquet")
+
+    def change(op, before, after, pos):  # made up for this test
+        source = {"db": "shop", "table": "tags", "file": "bin.1", "pos": pos, "row": 0}
+        envelope = json.dumps({"before": before, "after": after, "op": op, "source": source})
+        arrive("cdc_envelopes", ("x.shop.tags", datetime.datetime(2026, 1, 1), envelope))
+
+    def counts():
+        return {r.tag: r.row_count for r in cdc.cdc_tag_counts_stream(spark, scratch, f"{scratch}/run").collect()}
+
+    arrive("tag_snapshot")
+    arrive("cdc_envelopes", ("x.shop.tags", datetime.datetime(2026, 1, 1), None))
+    assert counts() == {}
+    arrive("tag_snapshot", (1, "a, b,a"), (2, None))
+    assert counts() == {"a": 1, "b": 1}
+    arrive("tag_snapshot", (1, "c"))
+    change("c", None, {"id": None, "tags": "a,n"}, 4)
+    change("u", {"id": 2, "tags": None}, {"id": 2, "tags": "b,d"}, 5)
+    assert counts() == {"a": 2, "b": 2, "n": 1, "d": 1}
+    change("u", {"id": 2, "tags": None}, {"id": 2, "tags": "z"}, 5)
+    change("d", {"id": 1, "tags": "a, b,a"}, None, 6)
+    assert counts() == {"a": 1, "b": 1, "n": 1, "d": 1}
+    state = spark.read.format("state-metadata").load(f"{scratch}/run/carried_checkpoint")
+    assert {r.operatorName for r in state.collect()} == {"stateStoreSave"}
+
+
 def test_each_line_is_stamped_with_a_time_of_the_run(spark, data_root):
     began = time.time()
     got = lines.with_arrival_time(spark, f"{data_root}/odd").collect()

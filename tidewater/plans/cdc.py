cdc_tag_counts_stream: keep each row's tags in Spark's own streaming state

Symptom: cdc_tag_counts_stream spent 19236 task seconds per input GB over 7 MB of changes and snapshot, nearly all of them in Python.
Evidence: a Python function with its own state was called once for every row of the table, each time with new pandas frames: 16888 of the seconds were Python CPU, 1517 JVM CPU and 48 GC.
Fix: a streaming aggregation keeps what each row carried last and stores the rows that a micro-batch changed; the differences between a row's micro-batches, whose sums are the counts, are taken when the result is read. A folder of an earlier version is read once from the start.
Effect: at 1 GB of input CPU 1648 -> 357 s, shuffle 0.08 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 35 -> 101 MB; at 6 GB of input CPU 8853 -> 884 s, shuffle 0.48 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.45 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 35 -> 102 MB; with hot keys, at 1 GB of input CPU 1599 -> 350 s, shuffle 0.08 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 35 -> 101 MB.

@@ -351,9 +351,7 @@ def cdc_tag_counts_stream(
     log = cdc.changelog(streams["snapshot"].unionByName(streams["log"]), TAG_FIELDS)
     tags = F.transform(F.split("tags", ","), lambda t: F.btrim(t, F.lit(" ")))
     folder = folder or work_dir(spark, "cdc_tag_counts_stream")
-    changes = carried_changes(log, "id", F.array_distinct(F.filter(tags, lambda t: t != "")))
-    runner.to_files(changes, f"{folder}/changes", f"{folder}/checkpoint")
-    changes = spark.read.schema("value string, change bigint").parquet(f"{folder}/changes")
+    changes = carried_changes(log, "id", F.array_distinct(F.filter(tags, lambda t: t != "")), folder)
     return changes.groupBy(F.col("value").alias("tag")).agg(F.sum("change").alias("row_count")).where("row_count > 0")
 
 

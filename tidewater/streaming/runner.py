@@ -54,9 +54,16 @@ def run_available(writer: DataStreamWriter, checkpoint: str, timeout_s: float |
 
 
 def to_files(
-    stream: DataFrame, path: str, checkpoint: str, fmt: str = "parquet", partition_by: list[str] | None = None
+    stream: DataFrame, path: str, checkpoint: str, fmt: str = "parquet", partition_by: list[str] | None = None, mode: str = "append"
 ) -> None:
-    """Append a stream to a file table; Spark's file sink commits each batch exactly once."""
+    """Append a stream to a file table; Spark's file sink commits each batch exactly once.
+
+    The file sink takes no updates: with ``mode="update"`` each micro-batch is written with its ``batch_id`` instead.
+    """
+    if mode == "update":
+        # An empty part, so that the table can be read before anything has arrived.
+        overwrite_batch(stream.sparkSession.createDataFrame([], stream.schema), path, -1, fmt)
+        return each_batch(stream, lambda batch, batch_id: overwrite_batch(batch, path, batch_id, fmt), checkpoint, mode)
     writer = stream.writeStream.format(fmt).outputMode("append").option("path", path)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
